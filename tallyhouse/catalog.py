@@ -1,0 +1,24 @@
+"""All ready-made queries by name, and the SQL that states their results."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+from tallyhouse import streaming
+from tallyhouse.plans import college, customers, dimensions, orders, products, sales, staff, upkeep
+
+Query = Callable[..., DataFrame]
+
+AREAS = (sales, customers, products, staff, college, orders, dimensions, upkeep, streaming)
+
+QUERIES: dict[str, Query] = {name: getattr(area, name) for area in AREAS for name in area.__all__}
+
+
+def equivalent_sql(query: Query) -> str | None:
+    """DuckDB SQL for what ``query`` returns with its default arguments, if SQL can state that."""
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None
