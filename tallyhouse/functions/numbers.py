@@ -31,9 +31,11 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     0.0049996 into 0.01. Cutting the quotient off one place further down keeps the deciding digit
     intact. Operands may have up to four decimal places.
     """
-    kept = places + 1
-    whole, _ = _divide(as_column(numerator).cast(MONEY_TOTAL) * 10**kept, as_column(denominator))
-    return F.round(whole.cast(f"decimal({37 - kept},0)") * F.lit(Decimal(1).scaleb(-kept)), places)
+    kept, denominator = places + 1, as_column(denominator)
+    whole, rest = _divide(as_column(numerator).cast(MONEY_TOTAL), denominator)
+    digits, _ = _divide(rest * 10**kept, denominator)
+    fraction = digits.cast(f"decimal({kept},0)") * F.lit(Decimal(1).scaleb(-kept))
+    return whole.cast(f"decimal({36 - places},0)") + F.round(fraction, places)
 
 
 def ceiling_ratio(numerator: Column | str, denominator: Column | str) -> Column:

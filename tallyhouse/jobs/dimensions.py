@@ -29,7 +29,7 @@ PERSON = DimensionSpec(
     tracked=("email_promotion",),
     descriptive=("first_name", "last_name"),
     as_of="extracted_at",
-    null_stand_in=-1,
+    null_stand_ins={"email_promotion": -1},
 )
 
 

@@ -27,7 +27,7 @@ def load_text_files(
     schema: StructType | str,
     partition_by: Sequence[str] = (),
     separator: str = ",",
-    line_end: str = "\n",
+    escaped: bool = False,
 ) -> None:
     """Create ``table`` from a batch of text files under ``schema``, or append them to it.
 
@@ -39,7 +39,7 @@ def load_text_files(
         return
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    records = read_delimited(warehouse.spark, path, schema.names, separator, line_end)
+    records = read_delimited(warehouse.spark, path, schema.names, separator, escaped)
     reason = F.when(F.col(MALFORMED).isNotNull(), "wrong number of fields").when(
         F.size("misfits") > 0, F.concat(F.lit("wrong type: "), F.array_join("misfits", ", "))
     )

@@ -9,8 +9,8 @@ dimension once. A key that leaves the source is neither removed nor expired.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 from typing import ClassVar, NamedTuple
@@ -33,7 +33,7 @@ class DimensionSpec:
     A change of any ``tracked`` column is a change of the row; ``descriptive`` columns are only
     copied along. ``as_of`` tells extracts apart. When all tracked columns are null the value is
     unknown, and a move to or from it is no change, unless ``null_safe`` is set. Type 4 does
-    replace an unknown value, by anything other than ``null_stand_in``.
+    replace an unknown value, comparing each column as if it held its ``null_stand_ins`` entry.
     """
 
     name: str
@@ -42,7 +42,7 @@ class DimensionSpec:
     descriptive: Sequence[str]
     as_of: str
     null_safe: bool = False
-    null_stand_in: object = None
+    null_stand_ins: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -76,8 +76,8 @@ def classify(
     seen_at = F.max(as_of).over(before)
     latest = F.coalesce(F.last(value, ignorenulls=True).over(before), "stored_value")
     if fill_unknown:
-        stand_in = F.struct(*(F.lit(spec.null_stand_in).alias(name) for name in spec.tracked))
-        differs = value != F.coalesce(latest, stand_in)
+        stand_ins = (F.lit(spec.null_stand_ins.get(name)).alias(name) for name in spec.tracked)
+        differs = value != F.coalesce(latest, F.struct(*stand_ins))
     else:
         opening = F.when(F.col("_known"), F.col("stored_value"))
         differs = opening.otherwise(F.first(value).over(before)).isNotNull() & (value != latest)

@@ -18,7 +18,7 @@ from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ordering import with_next_keys
 from tallyhouse.operators.slices import with_last_before
-from tallyhouse.operators.stock import admit_inserts, settle_events
+from tallyhouse.operators.stock import ADD, RESIZE, TOUCH, admit_inserts, settle_events
 from tallyhouse.session import checkpoint
 
 INSERT, UPDATE, DELETE, DELETE_ORDER, GET = "insert", "update", "delete", "delete_order", "get"
@@ -162,9 +162,10 @@ def _line_events(requests: DataFrame, lines: DataFrame) -> DataFrame:
     events = with_last_before(events, PAIR, "seq", F.when(of_type(DELETE), seq), "_pair_emptied")
     emptied = F.greatest("_order_emptied", "_pair_emptied")
     stored = _pair_sizes(lines, requests.where(of_type(UPDATE, DELETE)))
+    action = F.when(of_type(INSERT), ADD).when(of_type(UPDATE) & F.col("qty").isNotNull(), RESIZE)
     return join_summary(events, stored, PAIR, "left").select(
         *requests.columns,
-        of_type(INSERT).alias("is_insert"),
+        action.otherwise(TOUCH).alias("action"),
         F.concat_ws(":", "order_id", emptied).alias("line_set"),
         or_zero(F.when(emptied.isNull(), F.col("stored_lines"))).alias("stored_lines"),
         or_zero(F.when(emptied.isNull(), F.col("stored_units"))).alias("stored_units"),

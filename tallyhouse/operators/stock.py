@@ -26,21 +26,21 @@ from tallyhouse.operators.slices import SLICE, earlier, slice_groups
 from tallyhouse.session import stage
 
 # What an event does to the lines that it names.
-_ADD, _RESIZE, _TOUCH = 0, 1, 2
+ADD, RESIZE, TOUCH = 0, 1, 2
 _UNLIMITED = 2**62
 
 _IN_SLICE = ["product_id", SLICE]
 _IN_LINE_SET = [*_IN_SLICE, "line_set"]
 _START = ["_stock", "_lines", "_units"]
-_WALK_INPUTS = [*_IN_LINE_SET, *_START, "_action", "_qty"]
+_WALK_INPUTS = [*_IN_LINE_SET, *_START, "action", "_qty"]
 _WALK_OUTPUTS = ["lines_affected", "units_taken", "stock_after"]
 
 
 def admit_inserts(inserts: DataFrame) -> DataFrame:
     """:func:`settle_events` for inserts alone, given as ``product_id, seq, qty, stock_qty``."""
-    unrelated = {"line_set": F.lit(""), "stored_lines": F.lit(0), "stored_units": F.lit(0)}
-    events = inserts.withColumns({"is_insert": F.lit(True), **unrelated})
-    return settle_events(events).drop("is_insert", *unrelated)
+    constants = {"action": ADD, "line_set": "", "stored_lines": 0, "stored_units": 0}
+    events = inserts.withColumns({name: F.lit(value) for name, value in constants.items()})
+    return settle_events(events).drop(*constants)
 
 
 def settle_events(events: DataFrame) -> DataFrame:
@@ -52,14 +52,12 @@ def settle_events(events: DataFrame) -> DataFrame:
     * ``seq``, the order of events.
     * ``line_set``, text that is equal for events of a product that concern the same lines, with
       ``stored_lines`` and ``stored_units``, the size of that set before the first event.
-    * ``is_insert`` and ``qty``. An insert adds a line to its set if the stock covers ``qty``. Any
-      other event affects all lines of its set, and gives each the quantity ``qty`` unless that is
-      null; stock pays for the difference without a check.
+    * ``action`` and ``qty``. ``ADD`` adds a line to the set if the stock covers ``qty``. ``RESIZE``
+      gives each line of the set that quantity, and stock pays for the difference without a check.
+      ``TOUCH`` only counts the lines of the set.
     """
-    action = F.when(F.col("is_insert"), _ADD).when(F.col("qty").isNotNull(), _RESIZE)
     prepared = events.withColumns(
         {
-            "_action": action.otherwise(_TOUCH),
             "_qty": or_zero("qty"),
             "_stock": F.coalesce("stock_qty", F.lit(_UNLIMITED)),
             "_lines": F.col("stored_lines").cast("long"),
@@ -88,11 +86,11 @@ def _walk(rows: DataFrame) -> DataFrame:
                 if (product, piece) != current:
                     current, stock, sizes = (product, piece), opening, {}
                 lines, units = sizes.get(line_set) or (lines, units)
-                if action == _ADD:
+                if action == ADD:
                     affected = 1 if qty <= stock else 0
                     lines, taken = lines + affected, affected * qty
                 else:
-                    affected, taken = lines, (lines * qty - units if action == _RESIZE else 0)
+                    affected, taken = lines, (lines * qty - units if action == RESIZE else 0)
                 stock -= taken
                 sizes[line_set] = (lines, units + taken)
                 all_affected.append(affected)
@@ -129,7 +127,7 @@ def _first_guess(hot: DataFrame) -> DataFrame:
     """Assume that earlier slices got all they asked for, until the stock was gone."""
     asked = (
         hot.groupBy(*_IN_SLICE)
-        .agg(F.sum(F.when(F.col("_action") == _ADD, F.col("_qty"))).alias("_asked"))
+        .agg(F.sum(F.when(F.col("action") == ADD, F.col("_qty"))).alias("_asked"))
         .withColumn("_asked", or_zero(F.sum("_asked").over(earlier(["product_id"], SLICE))))
     )
     left = F.greatest(F.col("_stock") - F.col("_asked"), F.least("_stock", F.lit(0)))
@@ -138,7 +136,7 @@ def _first_guess(hot: DataFrame) -> DataFrame:
 
 def _effects(walked: DataFrame) -> DataFrame:
     """What each slice did to each of its line sets, and the state that it assumed."""
-    adds, resizes = F.col("_action") == _ADD, F.col("_action") == _RESIZE
+    adds, resizes = F.col("action") == ADD, F.col("action") == RESIZE
     return walked.groupBy(*_IN_LINE_SET, *_START).agg(
         F.count_if(adds & (F.col("lines_affected") == 1)).alias("_added"),
         F.count_if(adds & (F.col("lines_affected") == 0)).alias("_refused"),

@@ -1,15 +1,21 @@
-"""Comma-separated text that carries every value without loss.
+r"""Comma-separated text in UTF-8, with a header line and quotes as in RFC 4180.
 
-The dialect is RFC 4180 in UTF-8 with a header line. A quote inside a value is doubled, and a
-backslash is an ordinary character. An empty field is null, whereas ``""`` is empty text.
+An empty field is null, whereas ``""`` is empty text. There are two forms:
+
+* Plain files, as other tools write them, may have line breaks inside quotes. Such a file cannot
+  be split, so one task reads it whole. Inside quotes, Spark's parser may drop NUL characters, and
+  reads the file's own line ending as a line feed.
+* Escaped files spell line breaks, NUL, the byte order mark and the backslash with a backslash.
+  Each record is one line, so a file of any size is read in parallel, and all text survives.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 MALFORMED = "malformed_record"
@@ -20,13 +26,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SPELLINGS = {"\n": r"\n", "\r": r"\r", "\0": r"\0", "﻿": r"﻿"}
+_ESCAPE = {"\\": r"\\", **_SPELLINGS}
+# A doubled backslash is parked as \b, so that its second half cannot start another escape.
+_UNESCAPE = {r"\\": r"\b", **{spelt: char for char, spelt in _SPELLINGS.items()}, r"\b": "\\"}
 
 
-def write_delimited(df: DataFrame, path: str, separator: str = ",", line_end: str = "\n") -> None:
-    """Export ``df`` to a new folder of text files that :func:`read_delimited` reads back."""
-    df.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
-        path, sep=separator, lineSep=line_end
-    )
+def write_delimited(df: DataFrame, path: str, separator: str = ",", escaped: bool = False) -> None:
+    """Export ``df`` to a new folder of text files."""
+    if escaped:
+        texts = [name for name, kind in df.dtypes if kind == "string"]
+        df = df.withColumns({name: _replace_in_turn(name, _ESCAPE) for name in texts})
+    writer = df.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.csv(path, sep=separator, lineSep="\n")
 
 
 def read_delimited(
@@ -34,23 +46,30 @@ def read_delimited(
     path: str,
     columns: Sequence[str],
     separator: str = ",",
-    line_end: str = "\n",
+    escaped: bool = False,
 ) -> DataFrame:
     """Read ``columns`` as text, and in ``malformed_record`` any record with other fields.
 
-    A header that names other columns fails the read. Values may hold line breaks, so one task
-    reads each file: export a large table as many files.
+    A header that names other columns fails the read.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*columns, MALFORMED)])
-    return spark.read.options(**_DIALECT).csv(
+    records = spark.read.options(**_DIALECT).csv(
         path,
-        schema=schema,
+        schema=StructType([StructField(name, StringType()) for name in (*columns, MALFORMED)]),
         sep=separator,
-        lineSep=line_end,
-        multiLine=True,
+        multiLine=not escaped,
         enforceSchema=False,
         columnNameOfCorruptRecord=MALFORMED,
         # Spark turns empty fields into this marker and the marker into null. The default
         # marker is the empty text, which would turn "" into null as well.
         nullValue=uuid.uuid4().hex,
     )
+    if escaped:
+        return records.withColumns({name: _replace_in_turn(name, _UNESCAPE) for name in columns})
+    return records
+
+
+def _replace_in_turn(name: str, replacements: Mapping[str, str]) -> Column:
+    text = F.col(name)
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
