@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
+from itertools import starmap
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal
@@ -18,9 +19,8 @@ from tallyhouse.operators.dimensions import (
     Dimension,
     DimensionSpec,
     DimensionTables,
-    only_changes,
 )
-from tallyhouse.session import checkpoint, run_together
+from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
 
 PERSON = DimensionSpec(
@@ -112,15 +112,14 @@ def _load(
     stored = {each: read_dimension(warehouse, spec, each.scd_type) for each in dimensions}
     # Type 0 knows the keys but not their latest values, so it sets the labels only if alone.
     lead = max(dimensions, key=lambda each: each.replaces_values)
-    classified = checkpoint(lead.classify(stored[lead], extracts))
+    changes = lead.changes(stored[lead], extracts)
 
     # A dimension that never replaces a value is only appended to.
     merges = [
-        partial(each.merge, stored[each] if each.replaces_values else None, only_changes(classified))
+        partial(each.merge, stored[each] if each.replaces_values else None, changes)
         for each in dimensions
     ]
-    log = (_log_rows(classified, each, stored[each]) for each in dimensions)
-    replace, append, marks = {}, {load_log_table(spec): reduce(DataFrame.union, log)}, {}
+    replace, append, marks = {}, {load_log_table(spec): _log_rows(extracts, changes, stored)}, {}
     progress = {"through": through and through.isoformat(), "load": uuid.uuid4().hex}
     for dimension, tables in zip(dimensions, run_together(warehouse.spark, merges)):
         name = dimension_table(spec, dimension.scd_type)
@@ -132,27 +131,40 @@ def _load(
 
 
 def _log_rows(
-    classified: DataFrame, dimension: Dimension, stored: DimensionTables | None
+    extracts: DataFrame, changes: DataFrame, stored: Mapping[Dimension, DimensionTables | None]
 ) -> DataFrame:
-    """One row per extract, saying what it did to the dimension."""
-    as_of, change_type = dimension.spec.as_of, F.col("change_type")
-    counts = classified.groupBy(as_of).agg(
-        F.count_if(change_type == NEW).alias("new"),
-        F.count_if(change_type == CHANGED).alias("changed"),
-        F.count("*").alias("keys"),
-    )
-    nothing = F.lit(0).cast("long")
-    changed = F.col("changed") if dimension.replaces_values else nothing
-    growth = F.col("new") + (changed if dimension.keeps_versions else nothing)
-    size_before = nothing
-    if stored is not None:
-        versions = stored.main if stored.history is None else stored.history
-        size_before = versions.select(F.count("*")).scalar()
-    return counts.select(
-        as_of,
-        F.lit(dimension.scd_type).alias("scd_type"),
-        F.col("new").alias("new_keys"),
-        changed.alias("changed_keys"),
-        (F.col("keys") - F.col("new") - changed).alias("unchanged_keys"),
-        (F.sum(growth).over(Window.orderBy(as_of)) + size_before).alias("total_rows"),
+    """One row per extract and dimension, saying what the one did to the other."""
+    spec = next(iter(stored)).spec
+    change_type, nothing = F.col("change_type"), F.lit(0).cast("long")
+    labels = changes.select(F.col("start_date").alias(spec.as_of), change_type)
+    # This window has one row per extract.
+    so_far = Window.orderBy(spec.as_of)
+    counts = (
+        extracts.select(spec.as_of, *spec.key)
+        .distinct()
+        .unionByName(labels, allowMissingColumns=True)
+        .groupBy(spec.as_of)
+        .agg(
+            F.count_if(change_type.isNull()).alias("keys"),
+            F.count_if(change_type == NEW).alias("new"),
+            F.count_if(change_type == CHANGED).alias("changed"),
+        )
+        .withColumns({f"all_{name}": F.sum(name).over(so_far) for name in ("new", "changed")})
     )
+
+    def entry(dimension: Dimension, tables: DimensionTables | None) -> Column:
+        changed = F.col("changed") if dimension.replaces_values else nothing
+        size = F.col("all_new") + (F.col("all_changed") if dimension.keeps_versions else nothing)
+        if tables is not None:
+            versions = tables.main if tables.history is None else tables.history
+            size += versions.select(F.count("*")).scalar()
+        return F.struct(
+            F.lit(dimension.scd_type).alias("scd_type"),
+            F.col("new").alias("new_keys"),
+            changed.alias("changed_keys"),
+            (F.col("keys") - F.col("new") - changed).alias("unchanged_keys"),
+            size.alias("total_rows"),
+        )
+
+    entries = F.array(*starmap(entry, stored.items()))
+    return counts.withColumn("entries", entries).select(spec.as_of, F.inline("entries"))

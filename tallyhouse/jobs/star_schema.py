@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key, day_literal, day_of
 from tallyhouse.functions.logic import holds
 from tallyhouse.operators.calendar_days import days_of_years
+from tallyhouse.session import stage
 from tallyhouse.sources.warehouse import Warehouse
 
 DIM_DATE = "dim_date"
@@ -75,5 +76,16 @@ def load_sales_facts(
         "qty",
         "line_total",
     )
-    orphans = lines.join(headers, "order_id", "left_anti").withColumn("reason", F.lit("no_header"))
+    orphans = _without_header(lines, headers).withColumn("reason", F.lit("no_header"))
     warehouse.commit(append={FACT_SALES: facts}, replace={LINES_WITHOUT_HEADER: orphans})
+
+
+def _without_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Find the missing orders by id alone. They are usually so few that lines need no shuffle."""
+    missing = (
+        lines.select("order_id")
+        .distinct()
+        .join(headers.select("order_id", F.lit(True).alias("has_header")), "order_id", "left")
+        .where(F.col("has_header").isNull())
+    )
+    return lines.join(stage(missing), "order_id", "left_semi")

@@ -41,7 +41,7 @@ def load_text_files(
         schema = StructType.fromDDL(schema)
     records = read_delimited(warehouse.spark, path, schema.names, separator, escaped)
     reason = F.when(F.col(MALFORMED).isNotNull(), "wrong number of fields").when(
-        F.size("misfits") > 0, F.concat(F.lit("wrong type: "), F.array_join("misfits", ", "))
+        F.col("misfits") != "", F.concat(F.lit("wrong type: "), "misfits")
     )
     text = F.coalesce(MALFORMED, F.to_json(F.struct(*schema.names)))
     checked = checkpoint(

@@ -77,7 +77,9 @@ def seat_usage(allotments: DataFrame, subjects: DataFrame) -> DataFrame:
 def _choice_lists(entries: DataFrame) -> DataFrame:
     """One row per student, with their own choices from best to worst."""
     choice = F.struct("preference", "subject_id", "seats", SLICE)
-    return entries.groupBy(*_PRIORITY).agg(F.sort_array(F.collect_set(choice)).alias("_choices"))
+    in_order = F.sort_array(F.collect_list(choice)).alias("_choices")
+    # Lists do not shrink when built before the shuffle, so they are built after it.
+    return entries.repartition("student_id").groupBy(*_PRIORITY).agg(in_order)
 
 
 def _apply(applicants: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
-from tallyhouse.session import checkpoint
-
 # A cast alone would take "2020" for a date, and would ignore a time zone or trailing text.
 _TEXT_FORMS = {
     DateType(): r"\A\s*[+-]?\d{4,}-\d\d-\d\d\s*\z",
@@ -25,9 +23,9 @@ def has_null(columns: Sequence[str]) -> Column:
 
 
 def with_declared_types(df: DataFrame, schema: StructType) -> DataFrame:
-    """Add the struct ``typed``, the row under ``schema``, and the names of its ``misfits``.
+    """Add the struct ``typed``, the row under ``schema``, and text that lists its ``misfits``.
 
-    A misfit is a column whose value is not null but cannot be read as the declared type.
+    A misfit is a column whose value cannot be read as the declared type, or is a forbidden null.
     """
     given = df.schema
 
@@ -42,7 +40,7 @@ def with_declared_types(df: DataFrame, schema: StructType) -> DataFrame:
         return F.when(must_have_value & F.col("typed")[field.name].isNull(), field.name)
 
     rows = df.withColumn("typed", F.struct(*map(typed, schema)))
-    return rows.withColumn("misfits", F.array_compact(F.array(*map(misfit, schema))))
+    return rows.withColumn("misfits", F.concat_ws(", ", *map(misfit, schema)))
 
 
 def rows_with_new_keys(source: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -77,17 +75,18 @@ def audit_keys(df: DataFrame, key: Sequence[str], parents: Mapping[str, DataFram
     its values. A problem is ``null_key``, ``duplicate_key``, or ``orphan_<i>`` for the i-th key
     column. Values are reported as text, and ``n`` counts the rows concerned.
     """
-    counts = checkpoint(df.groupBy(*key).agg(F.count("*").alias("n")))
+    counts = df.groupBy(*key).agg(F.count("*").alias("n"))
     as_text = {name: F.col(name).cast("string").alias(f"key_{i}") for i, name in enumerate(key, 1)}
     problem = F.when(has_null(key), "null_key").when(F.col("n") > 1, "duplicate_key")
     found = counts.where(problem.isNotNull()).select(
         problem.alias("problem"), *as_text.values(), "n"
     )
     for name, parent in parents.items():
+        # Not an anti join, which Spark may move below the count and so run on every row.
         orphans = (
-            counts.where(F.col(name).isNotNull())
+            df.where(F.col(name).isNotNull())
             .groupBy(name)
-            .agg(F.sum("n").alias("n"))
+            .agg(F.count("*").alias("n"))
             .join(parent.select(name, F.lit(True).alias("_known")), name, "left")
             .where(F.col("_known").isNull())
             .select(F.lit(f"orphan_{key.index(name) + 1}").alias("problem"), as_text[name], "n")

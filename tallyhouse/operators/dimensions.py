@@ -60,42 +60,45 @@ class DimensionTables(NamedTuple):
 def classify(
     extracts: DataFrame, stored: DataFrame | None, spec: DimensionSpec, fill_unknown: bool = False
 ) -> DataFrame:
-    """Label each distinct row of ``extracts`` with its ``change_type``.
+    """Label each distinct row of ``extracts`` with its ``change_type`` and ``previous`` value.
 
-    ``stored`` has one row per known key, with its ``stored_value``. New and Changed rows also get
-    the ``previous`` tracked values, and the span from ``start_date`` to ``end_date`` in which they
-    hold. Copies are dropped before any window, so a key has at most one row per extract there.
+    ``stored`` has a row for each known key with its ``tracked_value``; further rows of that key
+    must hold null there. These rows go before the extracts in each key's window. Copies are
+    dropped first, so a window has at most one row per extract.
     """
-    key, as_of, value = list(spec.key), F.col(spec.as_of), _tracked_value(spec)
+    key, as_of, value = list(spec.key), F.col(spec.as_of), F.col("tracked_value")
     rows = extracts.select(*spec.columns, spec.as_of).distinct()
-    if stored is None:
-        stored = rows.limit(0).select(*key, value.alias("stored_value"))
-    rows = rows.join(stored.withColumn("_known", F.lit(True)), key, "left")
-
-    before = earlier(key, as_of)
-    seen_at = F.max(as_of).over(before)
-    latest = F.coalesce(F.last(value, ignorenulls=True).over(before), "stored_value")
+    rows = rows.withColumn("tracked_value", _tracked_value(spec))
+    if stored is not None:
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+
+    rows = rows.withColumn("is_unknown", value.isNull())
+    in_order = Window.partitionBy(*key).orderBy(as_of, "is_unknown")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(value, ignorenulls=True).over(before)
     if fill_unknown:
         stand_ins = (F.lit(spec.null_stand_ins.get(name)).alias(name) for name in spec.tracked)
-        differs = value != F.coalesce(latest, F.struct(*stand_ins))
+        differs = value != F.coalesce(previous, F.struct(*stand_ins))
     else:
-        opening = F.when(F.col("_known"), F.col("stored_value"))
-        differs = opening.otherwise(F.first(value).over(before)).isNotNull() & (value != latest)
+        differs = ~F.first("is_unknown").over(before) & (value != previous)
     conflict = F.concat_ws(" ", F.lit("One extract has different rows for the key"), *key)
     change_type = (
-        F.when(seen_at == as_of, F.raise_error(conflict))
-        .when(F.col("_known").isNull() & seen_at.isNull(), NEW)
+        F.when(F.count("*").over(before) == 0, NEW)
+        .when(F.max(as_of).over(before) == as_of, F.raise_error(conflict))
         .when(differs, CHANGED)
         .otherwise(NO_CHANGE)
     )
-    labelled = rows.withColumns({"change_type": change_type, "previous": latest})
-    next_change = F.min(F.when(_is_change(), as_of)).over(earlier(key, as_of.desc()))
-    return labelled.withColumns({"start_date": as_of, "end_date": next_change})
+    labelled = rows.select(
+        *spec.columns, as_of, change_type.alias("change_type"), previous.alias("previous")
+    )
+    return labelled.where(as_of.isNotNull())
 
 
-def only_changes(classified: DataFrame) -> DataFrame:
-    """The New and Changed rows."""
-    return classified.where(_is_change())
+def only_changes(classified: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The New and Changed rows, with the span from ``start_date`` to ``end_date`` they hold in."""
+    next_change = F.lead(spec.as_of).over(Window.partitionBy(*spec.key).orderBy(spec.as_of))
+    changes = classified.where(F.col("change_type") != NO_CHANGE)
+    return changes.withColumn("end_date", next_change).withColumnRenamed(spec.as_of, "start_date")
 
 
 def current_rows(versions: DataFrame) -> DataFrame:
@@ -107,9 +110,11 @@ def extend_versions(
     versions: DataFrame | None, extracts: DataFrame, spec: DimensionSpec
 ) -> DataFrame:
     """A type 2 load without surrogate keys, for versions that late data may still revise."""
+    stored = None if versions is None else _open_values(versions, spec)
+    changes = only_changes(classify(extracts, stored, spec), spec)
     if versions is None:
-        return _as_versions(only_changes(classify(extracts, None, spec)), spec.columns)
-    changes = checkpoint(only_changes(classify(extracts, _open_values(versions, spec), spec)))
+        return _as_versions(changes, spec.columns)
+    changes = checkpoint(changes)
     return _close(versions, changes, spec).unionByName(_as_versions(changes, spec.columns))
 
 
@@ -126,7 +131,11 @@ class Dimension(ABC):
 
     def load(self, tables: DimensionTables | None, extracts: DataFrame) -> DimensionTables:
         """The tables after loading ``extracts``, which must be newer than all loaded so far."""
-        return self.merge(tables, checkpoint(only_changes(self.classify(tables, extracts))))
+        return self.merge(tables, self.changes(tables, extracts))
+
+    def changes(self, tables: DimensionTables | None, extracts: DataFrame) -> DataFrame:
+        """The New and Changed rows of ``extracts``, computed once for the merge to reread."""
+        return checkpoint(only_changes(self.classify(tables, extracts), self.spec))
 
     def classify(self, tables: DimensionTables | None, extracts: DataFrame) -> DataFrame:
         """Label the rows of ``extracts`` against the stored tables; see :func:`classify`."""
@@ -134,8 +143,8 @@ class Dimension(ABC):
         return classify(extracts, stored, self.spec, self.fills_unknown)
 
     def stored_values(self, tables: DimensionTables) -> DataFrame:
-        """One row per known key, with the ``stored_value`` that extracts are compared with."""
-        return tables.main.select(*self.spec.key, _tracked_value(self.spec).alias("stored_value"))
+        """The known keys, with the ``tracked_value`` that extracts are compared with."""
+        return tables.main.select(*self.spec.key, _tracked_value(self.spec).alias("tracked_value"))
 
     @abstractmethod
     def merge(self, tables: DimensionTables | None, changes: DataFrame) -> DimensionTables:
@@ -184,7 +193,7 @@ class Type3(Dimension):
 
     def stored_values(self, tables: DimensionTables) -> DataFrame:
         value = _tracked_value(self.spec, "current_")
-        return tables.main.select(*self.spec.key, value.alias("stored_value"))
+        return tables.main.select(*self.spec.key, value.alias("tracked_value"))
 
     def merge(self, tables: DimensionTables | None, changes: DataFrame) -> DimensionTables:
         spec, paired = self.spec, _current_and_previous(self.spec)
@@ -201,14 +210,7 @@ class Type4(Dimension):
     keeps_versions = True
 
     def stored_values(self, tables: DimensionTables) -> DataFrame:
-        key = list(self.spec.key)
-        newest_first = Window.partitionBy(*key).orderBy(F.desc("start_date"))
-        latest = (
-            tables.history.withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .select(*key, _tracked_value(self.spec).alias("stored_value"))
-        )
-        return tables.main.select(*key).join(latest, key, "left")
+        return _open_values(tables.history, self.spec)
 
     def merge(self, tables: DimensionTables | None, changes: DataFrame) -> DimensionTables:
         spec = self.spec
@@ -241,10 +243,6 @@ class Type6(Dimension):
 SCD_TYPES = {kind.scd_type: kind for kind in (Type0, Type1, Type2, Type3, Type4, Type6)}
 
 
-def _is_change() -> Column:
-    return F.col("change_type") != NO_CHANGE
-
-
 def _tracked_value(spec: DimensionSpec, prefix: str = "") -> Column:
     """The tracked columns as one value, which is null if it is unknown."""
     value = F.struct(*(F.col(prefix + name).alias(name) for name in spec.tracked))
@@ -259,8 +257,8 @@ def _current_and_previous(spec: DimensionSpec) -> dict[str, Column]:
 
 def _open_values(versions: DataFrame, spec: DimensionSpec, prefix: str = "") -> DataFrame:
     """Each key's current value. A key whose versions have all expired is never reopened."""
-    current = F.when(F.col("is_current"), _tracked_value(spec, prefix))
-    return versions.groupBy(*spec.key).agg(F.max(current).alias("stored_value"))
+    current = F.when(F.col("end_date").isNull(), _tracked_value(spec, prefix))
+    return versions.select(*spec.key, current.alias("tracked_value"))
 
 
 def _as_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.ordering import with_next_keys
 from tallyhouse.operators.slices import with_last_before
 from tallyhouse.operators.stock import ADD, RESIZE, TOUCH, admit_inserts, settle_events
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, stage
 
 INSERT, UPDATE, DELETE, DELETE_ORDER, GET = "insert", "update", "delete", "delete_order", "get"
 
@@ -72,7 +72,7 @@ def insert_lines(lines: DataFrame, products: DataFrame, requests: DataFrame) ->
 
 def update_lines(lines: DataFrame, products: DataFrame, requests: DataFrame) -> OrderChanges:
     """Set each request's non-null values on its lines; stock pays for added units, unchecked."""
-    patches = checkpoint(_latest_patches(requests).join(_pair_sizes(lines, requests), PAIR))
+    patches = stage(_latest_patches(requests).join(_pair_sizes(lines, requests, PAIR), PAIR))
     added_units = F.col("stored_lines") * F.col("_new_qty") - F.col("stored_units")
     matches = patches.select(*PAIR, F.col("stored_lines").alias("lines_affected"))
     return OrderChanges(
@@ -85,7 +85,7 @@ def update_lines(lines: DataFrame, products: DataFrame, requests: DataFrame) ->
 def delete_lines(lines: DataFrame, requests: DataFrame) -> OrderChanges:
     """Remove the lines of each requested pair. Only the first request for a pair finds any."""
     firsts = requests.groupBy(*PAIR).agg(F.min("seq").alias("seq"))
-    deleted = checkpoint(firsts.join(_pair_sizes(lines, requests), PAIR))
+    deleted = stage(firsts.join(_pair_sizes(lines, requests, PAIR), PAIR))
     matches = deleted.select("seq", F.col("stored_lines").alias("lines_affected"))
     return OrderChanges(
         outcomes=_refuse_unmatched(requests.join(matches, "seq", "left"), "no_such_line"),
@@ -96,7 +96,7 @@ def delete_lines(lines: DataFrame, requests: DataFrame) -> OrderChanges:
 def delete_orders(headers: DataFrame, lines: DataFrame, requests: DataFrame) -> OrderChanges:
     """Remove each requested order with all its lines. Lines without a header are left alone."""
     firsts = requests.groupBy("order_id").agg(F.min("seq").alias("seq"))
-    deleted = checkpoint(firsts.join(headers.select("order_id"), "order_id"))
+    deleted = stage(firsts.join(headers.select("order_id"), "order_id"))
     sizes = lines.join(deleted, "order_id").groupBy("seq").agg(F.count("*").alias("_lines"))
     matches = deleted.join(sizes, "seq", "left").select(
         "seq", or_zero("_lines").alias("lines_affected")
@@ -135,25 +135,28 @@ def replay_requests(lines: DataFrame, products: DataFrame, requests: DataFrame)
         )
     )
     valid = checked.where(F.col("reason").isNull())
-    settled = checkpoint(_with_verdict(settle_events(_line_events(valid, lines))))
-
-    patches = checkpoint(_latest_patches(valid.where(of_type(UPDATE, DELETE))))
-    order_deletes = valid.where(of_type(DELETE_ORDER))
-    emptied = order_deletes.groupBy("order_id").agg(F.max("seq").alias("_emptied_at"))
-    kept = join_summary(lines, emptied, ["order_id"], "left_anti")
-    added = join_summary(_accepted_inserts(settled), emptied, ["order_id"], "left").where(
-        ~holds(F.col("_emptied_at") > F.col("seq"))
+    stored = stage(_pair_sizes(lines, valid.where(~of_type(INSERT)), on=["order_id"]))
+    settled = checkpoint(_with_verdict(settle_events(checkpoint(_line_events(valid, stored)))))
+
+    added, order_deletes = _accepted_inserts(settled), valid.where(of_type(DELETE_ORDER))
+    # Spelling order deletes out per pair lets the lines, the largest table, be joined only once.
+    last_deletes = order_deletes.groupBy("order_id").agg(F.max("seq").alias("seq"))
+    pairs = stored.select(*PAIR).union(added.select(*PAIR))
+    spelt_out = join_summary(pairs, last_deletes, ["order_id"]).withColumn(
+        "request_type", F.lit(DELETE)
     )
+    edits = valid.where(of_type(UPDATE, DELETE)).unionByName(spelt_out, allowMissingColumns=True)
+    patches = stage(_latest_patches(edits))
     outcomes = _with_invalid(settled, checked)
     return OrderChanges(
         outcomes=outcomes.unionByName(order_deletes, allowMissingColumns=True),
-        kept_lines=_patched(kept, patches),
+        kept_lines=_patched(lines, patches),
         new_lines=_new_lines(_patched(added, patches, born=F.col("seq")), lines),
         stock=_stock_after(products, settled),
     )
 
 
-def _line_events(requests: DataFrame, lines: DataFrame) -> DataFrame:
+def _line_events(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Tie each request to its set of lines: those of its pair since the pair was last emptied."""
     seq = F.col("seq")
     events = with_last_before(
@@ -161,7 +164,6 @@ def _line_events(requests: DataFrame, lines: DataFrame) -> DataFrame:
     ).where(~of_type(DELETE_ORDER))
     events = with_last_before(events, PAIR, "seq", F.when(of_type(DELETE), seq), "_pair_emptied")
     emptied = F.greatest("_order_emptied", "_pair_emptied")
-    stored = _pair_sizes(lines, requests.where(of_type(UPDATE, DELETE)))
     action = F.when(of_type(INSERT), ADD).when(of_type(UPDATE) & F.col("qty").isNotNull(), RESIZE)
     return join_summary(events, stored, PAIR, "left").select(
         *requests.columns,
@@ -172,10 +174,10 @@ def _line_events(requests: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _pair_sizes(lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """The number of lines and units stored for each pair that a request names."""
+def _pair_sizes(lines: DataFrame, requests: DataFrame, on: list[str]) -> DataFrame:
+    """The number of lines and units stored for each pair that matches a request ``on`` columns."""
     return (
-        lines.join(requests.select(*PAIR), PAIR, "left_semi")
+        join_summary(lines, requests.select(*on).distinct(), on, "left_semi")
         .groupBy(*PAIR)
         .agg(F.count("*").alias("stored_lines"), F.sum("qty").alias("stored_units"))
     )

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import or_zero
-from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.operators.ordering import Order, number_rows
-from tallyhouse.session import checkpoint, stage
+from tallyhouse.session import stage
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.tallyhouse.sliceRows"
@@ -36,15 +35,17 @@ class SlicedGroups(NamedTuple):
 
 
 def slice_groups(df: DataFrame, by: Sequence[str], order: Order) -> SlicedGroups:
-    """Cut groups so that no slice has more rows than ``spark.tallyhouse.sliceRows``."""
+    """Cut groups so that no slice has more rows than ``spark.tallyhouse.sliceRows``.
+
+    ``df`` is read more than once: checkpoint it first if it is costly to compute.
+    """
     size = int(df.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     unsliced = F.lit(0).cast("long")
     hot_keys = df.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > size)
-    hot_count = hot_keys.count()
-    if hot_count == 0:
+    if hot_keys.isEmpty():
         return SlicedGroups(df.withColumn(SLICE, unsliced), None)
 
-    hot_keys = broadcast_if_few(checkpoint(hot_keys.select(*by)), hot_count)
+    hot_keys = stage(hot_keys.select(*by))
     numbered = number_rows(df.join(hot_keys, list(by), "left_semi"), [*by, *order], SLICE)
     return SlicedGroups(
         df.join(hot_keys, list(by), "left_anti").withColumn(SLICE, unsliced),

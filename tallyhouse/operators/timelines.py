@@ -77,29 +77,20 @@ def value_at_period_prices(periods: DataFrame, sales: DataFrame, key: str) -> Da
     """Per key with a period: the ``units`` sold within its periods, and their ``value``.
 
     ``periods`` has non-null ``start_date, end_date, price``; ``sales`` has ``day, units``. A sale
-    counts once for every period that covers its day. Rather than pairing each sale with each
-    period, one sweep over the days keeps the number and the price sum of the open periods.
+    counts once for every period that covers its day. Rather than pairing sales with periods, a
+    period's units are read off a running total: that at its end, less that before its start.
     """
-    weight = (F.col("start_date") <= F.col("end_date")).cast("int")
-
-    def edge(day, sign):
-        step = weight * sign
-        return F.struct(day.alias("day"), step.alias("open"), (step * F.col("price")).alias("price"))
-
-    opening, closing = edge(F.col("start_date"), 1), edge(F.date_add("end_date", 1), -1)
-    edges = periods.select(key, F.inline(F.array(opening, closing)))
-    so_far = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counts = (F.col("start_date") <= F.col("end_date")).cast("int")
+    ends = F.stack(F.lit(2), F.date_sub("start_date", 1), -counts, "end_date", counts)
+    edges = periods.select(key, "price", ends.alias("day", "sign"))
+    daily = sales.groupBy(key, "day").agg(F.sum("units").alias("units"))
+    sold_by_then = F.sum("units").over(Window.partitionBy(key).orderBy("day"))
     return (
-        edges.unionByName(sales.select(key, "day", "units"), allowMissingColumns=True)
-        .groupBy(key, "day")
-        .agg(*(F.sum(name).alias(name) for name in ("open", "price", "units")))
-        .withColumns({name: F.sum(name).over(so_far) for name in ("open", "price")})
-        .where(F.col("open").isNotNull())
+        daily.unionByName(edges, allowMissingColumns=True)
+        .withColumn("units", F.col("sign") * or_zero(sold_by_then))
+        .where(F.col("sign").isNotNull())
         .groupBy(key)
-        .agg(
-            or_zero(F.sum(F.col("units") * F.col("open"))).alias("units"),
-            F.sum(F.col("units") * F.col("price")).alias("value"),
-        )
+        .agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("price")).alias("value"))
     )
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sort of a join when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -69,14 +72,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back.
+    """Write ``df`` as Parquet to a new shared folder, which lasts as long as the session.
 
-    Loops use this rather than :func:`checkpoint`. A checkpoint inherits the size estimate of its
-    plan, which multiplies with every self-join, whereas files tell the planner their true size.
+    A checkpoint inherits the size estimate of its plan, which multiplies with every join, whereas
+    files tell the planner their true size. So this is used in loops, and for tables that Spark
+    should broadcast if they turn out small enough.
     """
-    folder = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "stage")
+    df.write.parquet(folder, mode="errorifexists")
+    file_system, path = locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path for ``path``, under the session's own credentials."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

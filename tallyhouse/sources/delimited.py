@@ -26,7 +26,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_SPELLINGS = {"\n": r"\n", "\r": r"\r", "\0": r"\0", "﻿": r"﻿"}
+_SPELLINGS = {"\n": r"\n", "\r": r"\r", "\0": r"\0", "\N{BYTE ORDER MARK}": r"\m"}
 _ESCAPE = {"\\": r"\\", **_SPELLINGS}
 # A doubled backslash is parked as \b, so that its second half cannot start another escape.
 _UNESCAPE = {r"\\": r"\b", **{spelt: char for char, spelt in _SPELLINGS.items()}, r"\b": "\\"}
@@ -63,9 +63,12 @@ def read_delimited(
         # marker is the empty text, which would turn "" into null as well.
         nullValue=uuid.uuid4().hex,
     )
-    if escaped:
-        return records.withColumns({name: _replace_in_turn(name, _UNESCAPE) for name in columns})
-    return records
+    return records.withColumns({name: _unescaped(name) for name in columns}) if escaped else records
+
+
+def _unescaped(name: str) -> Column:
+    text = F.col(name)
+    return F.when(text.contains("\\"), _replace_in_turn(name, _UNESCAPE)).otherwise(text)
 
 
 def _replace_in_turn(name: str, replacements: Mapping[str, str]) -> Column:

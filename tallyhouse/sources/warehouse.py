@@ -13,10 +13,11 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import run_together, scratch_folder
+from tallyhouse.session import locate, run_together, scratch_folder
 
 
 class CommitConflict(RuntimeError):
@@ -152,12 +153,10 @@ class _CommitFiles:
     """Numbered JSON files, reached through the same file system connectors as the data."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs, self._folder = locate(spark, folder)
 
     def latest(self) -> int:
-        in_name_order = self._fs.globStatus(self._path(self._folder, "*.json"))
+        in_name_order = self._fs.globStatus(self._folder.suffix("/*.json"))
         if not in_name_order:
             return 0
         return int(in_name_order[-1].getPath().getName().removesuffix(".json"))
@@ -170,7 +169,7 @@ class _CommitFiles:
             stream.close()
 
     def create(self, version: int, content: dict) -> None:
-        draft, target = self._path(self._folder, f"{uuid.uuid4().hex}.draft"), self._file(version)
+        draft, target = self._folder.suffix(f"/{uuid.uuid4().hex}.draft"), self._file(version)
         stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -179,5 +178,5 @@ class _CommitFiles:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise CommitConflict(f"{target.toString()} was published by another job.")
 
-    def _file(self, version: int):
-        return self._path(self._folder, f"{version:012d}.json")
+    def _file(self, version: int) -> JavaObject:
+        return self._folder.suffix(f"/{version:012d}.json")
