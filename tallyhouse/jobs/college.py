@@ -52,7 +52,10 @@ def load_enrolment(warehouse: Warehouse, students: DataFrame, subjects: DataFram
         {"copies": F.col("copies") - 1, "reason": F.lit("duplicate_key")}
     )
     tables = {STUDENTS: students, SUBJECTS: subjects, PREFERENCES: accepted}
-    typed = {name: df.to(StructType.fromDDL(ENROLMENT_SCHEMAS[name])) for name, df in tables.items()}
+    typed = {
+        name: tables[name].to(StructType.fromDDL(schema))
+        for name, schema in ENROLMENT_SCHEMAS.items()
+    }
     refused = candidates.where(F.col("reason").isNotNull()).unionByName(surplus)
     warehouse.commit(replace={**typed, REFUSED_PREFERENCES: refused})
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import in_range_of
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -26,9 +27,7 @@ class RequestLog:
         pending = requests.distinct()
         if self.applied not in warehouse:
             return pending
-        # A literal bound lets the scan skip the files of old batches.
-        first = requests.select(F.min("seq")).first()[0]
-        seen = self.read(warehouse).where(F.col("seq") >= first).select("seq")
+        seen = self.read(warehouse).where(in_range_of(requests, "seq")).select("seq")
         return pending.join(seen, "seq", "left_anti")
 
     def entries(self, outcomes: DataFrame) -> dict[str, DataFrame]:

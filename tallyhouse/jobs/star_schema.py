@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_key, day_literal, day_of
 from tallyhouse.functions.logic import holds
 from tallyhouse.operators.calendar_days import days_of_years
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.session import stage
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -49,21 +50,14 @@ def load_sales_facts(
         lines = lines.join(warehouse.read(FACT_SALES), "line_id", "left_anti")
 
     versions = person_versions.select(
-        F.col("person_id").alias("version_of"),
-        F.col("start_date").alias("version_start"),
-        F.col("end_date").alias("version_end"),
-        "email_promotion",
+        "person_id", F.col("start_date").alias("version_start"), "end_date", "email_promotion"
     )
-    in_force = [
-        F.col("version_of") == F.col("person_id"),
-        F.col("version_start") <= F.col("order_date"),
-        ~holds(F.col("version_end") <= F.col("order_date")),
-    ]
-    orders = (
-        headers.select("order_id", "customer_id", "order_date")
-        .join(customers.select("customer_id", "person_id"), "customer_id", "left")
-        .join(versions, in_force, "left")
+    placed = F.col("order_date")
+    in_force = [F.col("version_start") <= placed, ~holds(F.col("end_date") <= placed)]
+    buyers = headers.select("order_id", "customer_id", "order_date").join(
+        customers.select("customer_id", "person_id"), "customer_id", "left"
     )
+    orders = join_summary(buyers, versions, ["person_id"], "left", in_force)
     facts = lines.join(orders, "order_id").select(
         "line_id",
         "order_id",

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import holds
 from tallyhouse.operators.ordering import number_rows, with_next_keys
-from tallyhouse.operators.slices import earlier
 from tallyhouse.session import checkpoint
 
 NEW, CHANGED, NO_CHANGE = "New", "Changed", "NoChange"

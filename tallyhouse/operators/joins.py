@@ -16,7 +16,11 @@ def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    conditions: Sequence[Column] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` that was grouped by ``on``. Null keys match each other.
 
@@ -26,7 +30,20 @@ def join_summary(
     """
     renamed = {key: f"_summary_{key}" for key in on}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    joined = rows.join(summary.withColumnsRenamed(renamed), [*same_group, *conditions], how)
+    return joined.drop(*renamed.values())
+
+
+def literal_bounds(rows: DataFrame, key: str) -> tuple[Column, Column]:
+    """The least and greatest ``key`` in ``rows`` as literals, by which a scan can skip files."""
+    low, high = rows.select(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    kind = rows.schema[key].dataType
+    return F.lit(low).cast(kind), F.lit(high).cast(kind)
+
+
+def in_range_of(rows: DataFrame, key: str) -> Column:
+    """A test for the span that ``key`` has in ``rows``, to narrow the other side of their join."""
+    return F.col(key).between(*literal_bounds(rows, key))
 
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:

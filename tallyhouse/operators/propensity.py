@@ -28,7 +28,7 @@ def repeat_order_scores(orders: DataFrame, cutoff: date, horizon_days: int) -> D
 
     ``orders`` has ``customer_id`` and ``order_date``. ``score`` is the chance of an order within
     ``horizon_days`` from the cutoff. ``ordered_again`` says whether there was one; it serves to
-    judge the model and plays no part in it.
+    evaluate the model and plays no part in it.
     """
     horizon = timedelta(days=horizon_days)
     history = checkpoint(

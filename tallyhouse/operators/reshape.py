@@ -54,9 +54,8 @@ def repeat_per_value(df: DataFrame, values: DataFrame, name: str) -> DataFrame:
 
 def count_bands(df: DataFrame, bands: Mapping[str, Column], label: str, count: str) -> DataFrame:
     """Count the rows that meet each band's condition, in one scan. Empty bands give 0."""
-    counts = df.agg(*(F.count_if(test).alias(f"_band_{i}") for i, test in enumerate(bands.values())))
     rows = (
-        F.struct(F.lit(band).alias(label), F.col(f"_band_{i}").alias(count))
-        for i, band in enumerate(bands)
+        F.struct(F.lit(band).alias(label), F.count_if(test).alias(count))
+        for band, test in bands.items()
     )
-    return counts.select(F.inline(F.array(*rows)))
+    return df.agg(F.array(*rows).alias("_bands")).select(F.inline("_bands"))

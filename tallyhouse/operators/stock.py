@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -137,9 +137,11 @@ def _first_guess(hot: DataFrame) -> DataFrame:
 def _effects(walked: DataFrame) -> DataFrame:
     """What each slice did to each of its line sets, and the state that it assumed."""
     adds, resizes = F.col("action") == ADD, F.col("action") == RESIZE
+    passed = F.col("lines_affected") == 1
     return walked.groupBy(*_IN_LINE_SET, *_START).agg(
-        F.count_if(adds & (F.col("lines_affected") == 1)).alias("_added"),
-        F.count_if(adds & (F.col("lines_affected") == 0)).alias("_refused"),
+        F.count_if(adds & passed).alias("_added"),
+        F.sum(F.when(adds & passed, F.col("_qty"))).alias("_granted"),
+        F.sum(F.when(adds & ~passed, F.col("_qty"))).alias("_refused"),
         F.sum("units_taken").alias("_taken"),
         F.max_by("_qty", F.when(resizes, F.col("seq"))).alias("_resized_to"),
     )
@@ -147,30 +149,37 @@ def _effects(walked: DataFrame) -> DataFrame:
 
 def _corrected(effects: DataFrame) -> DataFrame:
     """Replace each assumed start by what earlier slices imply, and flag the slices that moved."""
-    sets = _with_implied_sizes(effects)
-    resized = (F.col("_new_lines") != F.col("_lines")) | (F.col("_new_units") != F.col("_units"))
-    slices = sets.groupBy(*_IN_SLICE, "_stock").agg(
-        F.sum("_taken").alias("_taken"),
-        ((F.sum("_added") > 0) & (F.sum("_refused") > 0)).alias("_ran_out"),
-        F.bool_or(resized).alias("_resized"),
-    )
-    # A slice in which stock ran out is expected to end at the same level from any start, so the
-    # stock of later slices is counted from there. Otherwise it is counted from the first slice.
-    before = earlier(["product_id"], SLICE)
-    baseline = F.col("_stock") + F.col("_taken_before")
-    counted_from = F.coalesce(
-        F.last(F.when(F.col("_ran_out"), baseline), ignorenulls=True).over(before),
-        F.first("_stock").over(before),
-        "_stock",
-    )
-    verdicts = (
-        slices.withColumn("_taken_before", or_zero(F.sum("_taken").over(before)))
-        .withColumn("_new_stock", counted_from - F.col("_taken_before"))
-        .withColumn("_stale", F.col("_resized") | (F.col("_new_stock") != F.col("_stock")))
-        .select(*_IN_SLICE, "_new_stock", "_stale")
+    sets = _with_implied_sizes(effects).join(_implied_stock(effects), _IN_SLICE)
+    moved = F.greatest(*(F.col(f"_new{name}") != F.col(name) for name in _START))
+    flagged = sets.withColumn("_stale", F.bool_or(moved).over(Window.partitionBy(*_IN_SLICE)))
+    return flagged.drop(*_START).withColumnsRenamed({f"_new{name}": name for name in _START})
+
+
+def _implied_stock(effects: DataFrame) -> DataFrame:
+    """Per slice: ``_new_stock``, what the earlier slices are expected to leave for it.
+
+    A slice that granted all its inserts, or none, is expected to take the same units from any
+    start. One in which stock ran out is expected to end at the same level, as far as granting all
+    or none of its inserts can bring that about.
+    """
+
+    def carry(slices: pa.Table) -> pa.Table:
+        slices = slices.sort_by(SLICE)
+        levels = [slices["_stock"][0].as_py()]
+        for row in slices.to_pylist()[:-1]:
+            lowest, highest = levels[-1] - row["most_taken"], levels[-1] - row["least_taken"]
+            levels.append(min(max(row["end"], lowest), highest))
+        return slices.select(_IN_SLICE).append_column("_new_stock", pa.array(levels, pa.int64()))
+
+    taken, granted, refused = F.sum("_taken"), F.sum("_granted"), F.sum("_refused")
+    ran_out = granted.isNotNull() & refused.isNotNull()
+    slices = effects.groupBy(*_IN_SLICE, "_stock").agg(
+        (F.col("_stock") - taken).alias("end"),
+        (taken - F.when(ran_out, granted).otherwise(0)).alias("least_taken"),
+        (taken + F.when(ran_out, refused).otherwise(0)).alias("most_taken"),
     )
-    corrected = sets.join(verdicts, _IN_SLICE).drop(*_START)
-    return corrected.withColumnsRenamed({f"_new{name}": name for name in _START})
+    schema = StructType([*slices.select(*_IN_SLICE).schema, StructField("_new_stock", LongType())])
+    return slices.groupBy("product_id").applyInArrow(carry, schema)
 
 
 def _with_implied_sizes(effects: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def allocate_seats(
 
 
 def seat_cutoff_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per subject the seats that the allocation fills and leaves, and the lowest grade in."""
+    """Allot all seats, and report per subject those filled and left and the lowest grade in."""
     students, subjects = _students_and_subjects(spark, data_dir)
     return seat_usage(college.allot(students, subjects), subjects).select(
         "subject_id", "allotted", "first_choices", "seats_left", "cutoff_gpa"

@@ -97,7 +97,8 @@ def mean_process_time(
     A process is one user on one day. It runs from their last start event to their last end event,
     and counts only if it has both.
     """
-    start, end = (F.max(F.when(F.col("event_type") == t, F.col("ts"))) for t in (start_type, end_type))
+    start = F.max(F.when(F.col("event_type") == start_type, F.col("ts")))
+    end = F.max(F.when(F.col("event_type") == end_type, F.col("ts")))
     mean = rounded_ratio(F.sum("microseconds"), F.count("microseconds") * 1_000_000, 3)
     return (
         read_table(spark, data_dir, "events")

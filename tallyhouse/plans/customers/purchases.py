@@ -10,6 +10,7 @@ from tallyhouse.functions.numbers import money_sum, rounded_ratio
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.groups import groups_covering
 from tallyhouse.operators.ordering import page
+from tallyhouse.plans.inputs import lines_of_products
 from tallyhouse.sources.tables import read_table
 
 
@@ -55,15 +56,13 @@ def product_buyers(
 ) -> DataFrame:
     """Find customers who bought ``product`` anywhere, or had ``city_product`` sent to ``city``."""
     name = F.col("product_name")
-    products = read_table(spark, data_dir, "products").where(name.isin(product, city_product))
     in_city = (
         read_table(spark, data_dir, "addresses")
         .where(F.col("city") == city)
         .select(F.col("address_id").alias("ship_to_address_id"), "city")
     )
     return (
-        read_table(spark, data_dir, "order_lines")
-        .join(products, "product_id")
+        lines_of_products(spark, data_dir, product, city_product)
         .join(read_table(spark, data_dir, "order_headers"), "order_id")
         .join(in_city, "ship_to_address_id", "left")
         .groupBy("customer_id")

@@ -7,6 +7,7 @@ from tallyhouse.plans.orders.maintenance import (
     insert_order_lines,
     order_request_replay,
     queue_within_capacity,
+    refused_order_requests,
     update_order_lines,
 )
 from tallyhouse.plans.orders.views import (
@@ -24,6 +25,7 @@ __all__ = [
     "order_date_formats",
     "order_request_replay",
     "queue_within_capacity",
+    "refused_order_requests",
     "update_order_lines",
     "yesterday_orders_view",
 ]

@@ -108,6 +108,19 @@ def order_request_replay(
     )
 
 
+def refused_order_requests(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Replay any pending requests, and list all that were refused, with the reason.
+
+    For a request refused for lack of stock, ``stock_after`` shows how much there was.
+    """
+    book, requests = _open(spark, data_dir, warehouse_dir)
+    book.replay(requests)
+    refused = book.request_log().where(F.col("reason").isNotNull())
+    return refused.select("seq", "request_type", *PAIR, "qty", "reason", "stock_after")
+
+
 def queue_within_capacity(spark: SparkSession, data_dir: str, *, capacity: int = 1000) -> DataFrame:
     """Keep a running load over the queue of all inserts, and mark the last that fits."""
     queue = (
@@ -128,4 +141,4 @@ def _open(
 
 def _with_stock(lines: DataFrame, book: OrderBook) -> DataFrame:
     stock = book.products().select("product_id", F.col("stock_qty").alias("stock_after"))
-    return lines.join(stock, "product_id", "left")
+    return join_summary(lines, stock, ["product_id"], "left")

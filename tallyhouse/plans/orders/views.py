@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_literal, during, register_date_formats
 from tallyhouse.functions.numbers import MONEY_TOTAL
+from tallyhouse.operators.joins import in_range_of
 from tallyhouse.sources.tables import read_table
 
 CUSTOMER_ORDERS_VIEW = "customer_orders"
@@ -43,7 +44,11 @@ def yesterday_orders_view(
 ) -> DataFrame:
     """Publish, as ``yesterday_orders``, the rows of ``customer_orders`` of the day before."""
     yesterday = F.date_sub(day_literal(as_of), 1)
-    lines = customer_orders_view(spark, data_dir).where(during("order_date", yesterday, yesterday))
+    on_that_day = during("order_date", yesterday, yesterday)
+    orders = read_table(spark, data_dir, "order_headers").where(on_that_day)
+    # Lines have no date, so only the span of that day's order ids can narrow their scan.
+    near_that_day = in_range_of(orders, "order_id")
+    lines = customer_orders_view(spark, data_dir).where(on_that_day & near_that_day)
     lines.createOrReplaceTempView(YESTERDAY_ORDERS_VIEW)
     return spark.table(YESTERDAY_ORDERS_VIEW)
 

@@ -11,6 +11,7 @@ from tallyhouse.plans.products.demand import (
     day_over_day_rise,
     discontinued_products_ordered,
     first_year_sales,
+    order_products,
     period_volume,
     product_postal_codes,
     product_sales,
@@ -29,6 +30,7 @@ __all__ = [
     "discontinued_products_ordered",
     "first_year_sales",
     "low_stock_not_on_order",
+    "order_products",
     "period_volume",
     "price_as_of",
     "product_attribute_checks",

@@ -7,19 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_literal, day_of, during, month_span, time_literal
+from tallyhouse.functions.dates import day_literal, during, month_span, time_literal
+from tallyhouse.functions.logic import or_zero
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.groups import rows_at_minimum
 from tallyhouse.operators.timelines import daily_rises
-from tallyhouse.plans.sales.countries import ship_to_addresses
+from tallyhouse.plans.inputs import dated_lines, lines_of_products, ship_to_addresses
 from tallyhouse.sources.tables import read_table
 
 
-def dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that have an order header, with its columns and its ``order_day``."""
-    headers = read_table(spark, data_dir, "order_headers")
-    orders = headers.withColumn("order_day", day_of("order_date"))
-    return read_table(spark, data_dir, "order_lines").join(orders, "order_id")
+def order_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the product on every order line, with the order's date and year and the price paid."""
+    return (
+        dated_lines(spark, data_dir)
+        .withColumn("order_year", F.year("order_day"))
+        .join(read_table(spark, data_dir, "products"), "product_id")
+        .select("line_id", "order_id", "order_date", "order_year", "product_name", "unit_price")
+    )
 
 
 def product_sales(
@@ -70,7 +74,7 @@ def discontinued_products_ordered(
     The period runs from the first instant of ``start`` to the first instant of ``end``, inclusive.
     """
     in_period = F.col("order_date").between(time_literal(start), time_literal(end))
-    ordered = dated_lines(spark, data_dir).where(in_period).select("product_id").distinct()
+    ordered = dated_lines(spark, data_dir, in_period).select("product_id").distinct()
     return (
         read_table(spark, data_dir, "products")
         .where(F.col("discontinued_date") <= day_literal(end))
@@ -81,11 +85,8 @@ def discontinued_products_ordered(
 
 def product_postal_codes(spark: SparkSession, data_dir: str, *, product: str = "Tofu") -> DataFrame:
     """List the postal codes to which products of the given name were shipped."""
-    named = read_table(spark, data_dir, "products").where(F.col("product_name") == product)
-    lines = read_table(spark, data_dir, "order_lines").join(named, "product_id", "left_semi")
-    orders = read_table(spark, data_dir, "order_headers").join(
-        lines.select("order_id").distinct(), "order_id", "left_semi"
-    )
+    order_ids = lines_of_products(spark, data_dir, product).select("order_id").distinct()
+    orders = read_table(spark, data_dir, "order_headers").join(order_ids, "order_id", "left_semi")
     return (
         ship_to_addresses(spark, data_dir)
         .join(orders.select("ship_to_address_id").distinct(), "ship_to_address_id", "left_semi")
@@ -136,7 +137,7 @@ def subcategory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(sold, "product_id", "left")
         .join(requested, "product_id", "left")
         .groupBy("category", "subcategory")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
         .where(F.greatest(*(F.col(name) != 0 for name in measures)))
     )
 
@@ -177,8 +178,7 @@ def period_volume(
 ) -> DataFrame:
     """List products of which at least a given number of units were ordered in ``month``."""
     return (
-        dated_lines(spark, data_dir)
-        .where(during("order_date", *month_span(month)))
+        dated_lines(spark, data_dir, during("order_date", *month_span(month)))
         .groupBy("product_id")
         .agg(F.sum("qty").alias("units"))
         .where(F.col("units") >= at_least)

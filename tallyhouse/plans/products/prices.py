@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import day_literal
 from tallyhouse.functions.logic import or_zero
 from tallyhouse.functions.numbers import CENTS_TOTAL, MONEY, rounded_ratio
 from tallyhouse.operators.timelines import value_at_period_prices
-from tallyhouse.plans.products.demand import dated_lines
+from tallyhouse.plans.inputs import dated_lines
 from tallyhouse.sources.tables import read_table
 
 

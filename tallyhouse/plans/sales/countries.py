@@ -9,15 +9,10 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.logic import or_zero
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.groups import approx_quantiles
+from tallyhouse.plans.inputs import ship_to_addresses
 from tallyhouse.sources.tables import read_table
 
 
-def ship_to_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses, keyed as orders name them and without their owner."""
-    addresses = read_table(spark, data_dir, "addresses").drop("customer_id")
-    return addresses.withColumnRenamed("address_id", "ship_to_address_id")
-
-
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank countries by sales and mark the top ten, beside the company's total revenue.
 

@@ -52,7 +52,7 @@ def salesperson_sales(
         .where(F.col("account_number").between(first_account, last_account))
         .select("customer_id", F.lit(True).alias("in_range"))
     )
-    names = read_table(spark, data_dir, "employees").select("employee_id", "first_name", "last_name")
+    name = ["first_name", "last_name"]
     sellers = checkpoint(
         read_table(spark, data_dir, "order_headers")
         .join(in_range, "customer_id", "left")
@@ -62,10 +62,11 @@ def salesperson_sales(
             money_sum("total_due").alias("total_sales"),
             F.count("in_range").alias("range_orders"),
         )
-        .join(names, "employee_id")
+        .join(read_table(spark, data_dir, "employees").select("employee_id", *name), "employee_id")
     )
-    by_name = F.sum("order_count").alias("name_orders"), money_sum("total_sales").alias("name_sales")
-    return with_group_totals(sellers, ["first_name", "last_name"], *by_name).select(
+    name_orders = F.sum("order_count").alias("name_orders")
+    name_sales = money_sum("total_sales").alias("name_sales")
+    return with_group_totals(sellers, name, name_orders, name_sales).select(
         "employee_id",
         full_name().alias("salesperson_name"),
         "order_count",

@@ -78,7 +78,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a raw table as a stream that picks up its files as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain stream path must be a folder; as a pattern it may also name a single file.

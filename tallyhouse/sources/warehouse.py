@@ -111,9 +111,13 @@ class Warehouse:
         run_together(self.spark, writes)
         self._publish(tables, marks or {})
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small appends have fragmented as evenly sized files."""
-        self.commit(replace={name: self.read(name).hint("rebalance")})
+    def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
+        """Rewrite a table that many small appends have fragmented as evenly sized files.
+
+        Sorting it keeps scans able to skip files by those columns.
+        """
+        rows = self.read(name)
+        self.commit(replace={name: rows.orderBy(*sort_by) if sort_by else rows.hint("rebalance")})
 
     def _publish(self, tables: Mapping[str, dict], marks: Mapping[str, Any]) -> None:
         state = {"tables": {**self._tables, **tables}, "marks": {**self._marks, **marks}}

@@ -14,13 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.joins import in_range_of, join_summary, literal_bounds
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.warehouse import Warehouse
 
 
 class Arrivals(NamedTuple):
-    """The ``fresh`` rows of a batch, and the journal rows that they come before, if there is one."""
+    """A batch's ``fresh`` rows, and the journal rows that they precede, once there is a journal."""
 
     fresh: DataFrame
     overtaken: DataFrame | None
@@ -32,7 +32,8 @@ def sort_out(
     """Compare the distinct ``rows`` of a batch with the journal, by ``key`` and ``order``."""
     if journal not in warehouse:
         return Arrivals(rows, None)
-    recent = _since_earliest(warehouse.read(journal), rows, order)
+    earliest, _ = literal_bounds(rows, order)
+    recent = warehouse.read(journal).where(F.col(order) >= earliest)
     fresh = checkpoint(rows.join(recent, [*key, order], "left_anti").select(*rows.columns))
     rewound = join_summary(recent, rewind_points(fresh, key, order), key)
     overtaken = rewound.where(F.col(order) > F.col("rewind_to")).drop("rewind_to")
@@ -48,10 +49,4 @@ def not_yet_in(warehouse: Warehouse, table: str, rows: DataFrame, order: str) ->
     """The ``rows`` whose place in ``order`` is not in ``table``."""
     if table not in warehouse:
         return rows
-    return rows.join(_since_earliest(warehouse.read(table), rows, order), order, "left_anti")
-
-
-def _since_earliest(stored: DataFrame, rows: DataFrame, order: str) -> DataFrame:
-    # A literal bound lets the scan skip the files of old batches.
-    earliest = rows.select(F.min(order).cast("string")).first()[0]
-    return stored.where(F.col(order) >= F.lit(earliest).cast(rows.schema[order].dataType))
+    return rows.join(warehouse.read(table).where(in_range_of(rows, order)), order, "left_anti")

@@ -86,7 +86,8 @@ def _decide(requests: DataFrame, totals: DataFrame | None = None) -> DataFrame:
         requests = join_summary(requests, known, ["product_id"], "left")
         opening = F.when(F.col("known").isNull(), opening).otherwise(F.col("known.stock_qty"))
         taken = or_zero("known.units_taken")
-    queue = requests.select(*_REQUEST, opening.alias("opening"), (opening - taken).alias("stock_qty"))
+    left = (opening - taken).alias("stock_qty")
+    queue = requests.select(*_REQUEST, opening.alias("opening"), left)
     return checkpoint(
         admit_inserts(queue).select(
             *_REQUEST,

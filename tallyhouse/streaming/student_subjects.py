@@ -40,7 +40,7 @@ def stream_subject_changes(
 
 
 def merge_requests(warehouse: Warehouse, batch: DataFrame, history: DataFrame) -> Changes:
-    """Judge a batch of requests, and judge again those that it overtakes.
+    """Decide a batch of requests, and decide again those that it overtakes.
 
     The journal keeps each verdict with the subject asked for before it, which is all that is
     needed to resume from that request. A new verdict is appended under a higher ``revision``.
@@ -80,7 +80,7 @@ def _latest_verdicts(entries: DataFrame) -> DataFrame:
 
 
 def _resume(fresh: DataFrame, revoked: DataFrame, stored: DataFrame) -> DataFrame:
-    """The requests to judge, the first of each student linked to the last one that still stands."""
+    """The requests to decide, each student's first linked to their last one that still stands."""
     points = revoked.select("student_id", "seq", "previous_subject").union(
         stored.select("student_id", F.col("last_request.seq") + 1, "last_request.subject_id")
     )

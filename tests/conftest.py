@@ -49,7 +49,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request) -> str:
     """In turn: the sample tables, tables full of odd rows, and tables without rows."""
     return request.getfixturevalue(request.param)

@@ -8,7 +8,8 @@ from collections import defaultdict
 
 def in_sequence(requests: list[dict]) -> list[dict]:
     """One copy of each request, in the order of the calls."""
-    return sorted({request["seq"]: request for request in requests}.values(), key=lambda r: r["seq"])
+    by_seq = {request["seq"]: request for request in requests}
+    return [by_seq[seq] for seq in sorted(by_seq)]
 
 
 class OrderDesk:
@@ -87,7 +88,8 @@ def choose_in_turn(students: list[dict], subjects: list[dict]) -> list[tuple]:
     """Each student's ``(id, subject, preference)``, with nulls if nothing was left for them."""
     free = {subject["subject_id"]: subject["remaining_seats"] or 0 for subject in subjects}
     results = []
-    for student in sorted(students, key=lambda s: (grade(s) is None, -(grade(s) or 0), s["student_id"])):
+    queue = sorted(students, key=lambda s: (grade(s) is None, -(grade(s) or 0), s["student_id"]))
+    for student in queue:
         open_choices = [
             (entry["preference"], entry["subject_id"])
             for entry in student["preferences"] or []

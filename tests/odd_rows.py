@@ -41,6 +41,9 @@ MOMENTS = [
 ]
 DAYS = sorted({moment.date() for moment in MOMENTS} | {date(2019, 8, 16), date(2019, 8, 17)})
 SUBJECTS = ["S1", "S2", "S3", "S4", "S5", "S6", "s1", "Ｓ", "𝒮"]
+WANTED_SUBJECTS = [*SUBJECTS, "S1", "S1", "?"]
+PROMOTIONS = [-1, 0, 0, 1]
+JOB_LEVELS = ["Founder", "Lead Manager", "Senior Manager", "Manager", "Employee"]
 REQUEST_TYPES = ["insert"] * 8 + ["update"] * 5 + ["delete", "delete", "get", "INSERT", "ping"]
 
 
@@ -147,7 +150,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 "offers": structs(vendor_code=["V1", "v1", "V2"], vendor_name=NAMES),
                 "price_periods": structs(6, start_date=DAYS, end_date=DAYS, price=MONEY),
                 "reviews": structs(
-                    9, reviewer=NAMES, rating=range(1, 6), list_position=range(-1, 9), created_on=DAYS
+                    9,
+                    reviewer=NAMES,
+                    rating=range(1, 6),
+                    list_position=range(-1, 9),
+                    created_on=DAYS,
                 ),
             }
             for n in ids(40)
@@ -178,7 +185,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "person_extracts": with_copies(
             [
-                {"person_id": n, "extracted_at": at, **names(), **row(email_promotion=[-1, 0, 0, 1])}
+                {"person_id": n, "extracted_at": at, **names(), **row(email_promotion=PROMOTIONS)}
                 for n in range(1, 31)
                 for at in MOMENTS[4::2]
                 if rng.random() < 0.7
@@ -190,7 +197,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 **names(),
                 **row(org_path=PATHS, manager_id=[key(60), key(60), n - 1, n + 1, n]),
                 **row(company_code=["C1", "c1", "C2"], job_family="FG", business_unit="UVu"),
-                **row(job_level=["Founder", "Lead Manager", "Senior Manager", "Manager", "Employee"]),
+                **row(job_level=JOB_LEVELS),
                 **row(sub_band=["A1", "a1", "B"], work_country=["India", "International", "india"]),
                 **row(age=range(20, 24), experience_years=range(4), bonus=[0, 999, 1000, 1001]),
                 "salary": some([*SALARIES, Decimal(40_000 + n)]),
@@ -207,7 +214,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 "student_id": student,
                 **row(student_name=NAMES, offer_salary=SALARIES),
                 **row(gpa=[9.5, 8.0, 8.0, 7.0, 0.0, -0.0, float("nan"), float("-inf")]),
-                "preferences": structs(6, subject_id=[*SUBJECTS, "S1", "S1", "?"], preference=[1, 2, 3]),
+                "preferences": structs(6, subject_id=WANTED_SUBJECTS, preference=[1, 2, 3]),
                 "friend_ids": several(lambda: rng.choice([*students[:6], *students[-3:], "?"])),
                 "exams": several(lambda: rng.choice(["Art", "art", "Law", "?"])),
             }
@@ -223,7 +230,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "subject_allotments": with_copies(
             [
-                row(student_id=[*students[:25], "?"], subject_id=["S1", "S2", "?"], is_valid=[True, False])
+                row(
+                    student_id=[*students[:25], "?"],
+                    subject_id=["S1", "S2", "?"],
+                    is_valid=[True, False],
+                )
                 for _ in range(70)
             ]
         ),

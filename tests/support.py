@@ -85,6 +85,11 @@ def assert_matches_sql(df, sql: str, data_dir: str) -> None:
         assert_rows(df, result.fetchall())
 
 
+def physical_plan(df) -> str:
+    """The plan of ``df``; its final form if ``df`` itself has been collected."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -73,8 +73,9 @@ def test_a_stopped_allocation_publishes_nothing(spark, three_students, warehouse
 def test_popular_subjects_are_ranked_across_slices(spark, tables, small_slices):
     rng = random.Random(3)
     subjects = [subject("hot", 70), *(subject(f"s{n}", rng.randint(0, 30)) for n in range(8))]
+    grades = [6.0, 7.0, 8.0, None]
     students = [
-        student(f"{n:03d}", rng.choice([6.0, 7.0, 8.0, None]), *rng.sample(["hot", f"s{n % 8}", "s0"], 3))
+        student(f"{n:03d}", rng.choice(grades), *rng.sample(["hot", f"s{n % 8}", "s0"], 3))
         for n in range(240)
     ]
     allotted = allocate_seats(spark, tables(students=students, subjects=subjects))

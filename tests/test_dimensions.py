@@ -17,7 +17,14 @@ from tallyhouse.jobs.dimensions import (
     load_pending_extracts,
     read_dimension,
 )
-from tallyhouse.operators.dimensions import SCD_TYPES, DimensionTables, Type1, Type2, Type4, classify
+from tallyhouse.operators.dimensions import (
+    SCD_TYPES,
+    DimensionTables,
+    Type1,
+    Type2,
+    Type4,
+    classify,
+)
 from tallyhouse.plans import dimensions
 from tallyhouse.sources.tables import SCHEMAS
 from tests.support import assert_matches_sql, assert_rows, frame, load, reopened, stopped_at_commit
@@ -47,7 +54,10 @@ def extracts(spark, *rows):
         (4, [(2, "Al", "New")], [(1, 2, 1, T1, T2), (2, 2, 2, T2, None)]),
         (
             6,
-            [(1, 2, "Al", "Old", 2, None, T1, T2, False), (2, 2, "Al", "New", 2, 1, T2, None, True)],
+            [
+                (1, 2, "Al", "Old", 2, None, T1, T2, False),
+                (2, 2, "Al", "New", 2, 1, T2, None, True),
+            ],
             None,
         ),
     ],
@@ -62,9 +72,9 @@ def test_one_change_under_each_type(spark, scd_type, main, history):
 
 
 def test_a_move_to_or_from_null_is_a_change_only_if_null_safe(spark):
-    rows = extracts(
-        spark, (1, T1, "A", "B", 1), (1, T2, "A", "B", None), (2, T1, "A", "B", None), (2, T2, "A", "B", 1)
-    )
+    to_null = (1, T1, "A", "B", 1), (1, T2, "A", "B", None)
+    from_null = (2, T1, "A", "B", None), (2, T2, "A", "B", 1)
+    rows = extracts(spark, *to_null, *from_null)
     for null_safe, expected in ((False, [(1, 1), (2, None)]), (True, [(1, None), (2, 1)])):
         loaded = Type1(replace(PERSON, null_safe=null_safe)).load(None, rows).main
         assert_rows(loaded.select("person_id", "email_promotion"), expected)
@@ -77,12 +87,10 @@ def test_type_4_replaces_a_stored_null_by_anything_but_its_stand_in(spark):
 
 
 def test_several_key_and_tracked_columns(spark):
-    spec = replace(
-        PERSON, key=["person_id", "first_name"], tracked=["last_name", "email_promotion"], descriptive=[]
-    )
-    rows = extracts(
-        spark, (1, T1, "A", "X", 1), (1, T2, "A", "Y", 1), (1, T3, "A", "Y", 1), (1, T3, "B", "Y", 1)
-    )
+    key, tracked = ["person_id", "first_name"], ["last_name", "email_promotion"]
+    spec = replace(PERSON, key=key, tracked=tracked, descriptive=[])
+    renamed = (1, T1, "A", "X", 1), (1, T2, "A", "Y", 1), (1, T3, "A", "Y", 1)
+    rows = extracts(spark, *renamed, (1, T3, "B", "Y", 1))
     versions = Type2(spec).load(None, rows).main.select("first_name", "last_name", "end_date")
     assert_rows(versions, [("A", "X", T2), ("A", "Y", None), ("B", "Y", None)])
     assert_rows(Type4(spec).load(None, rows).main, [(1, "A"), (1, "B")])

@@ -1,17 +1,34 @@
 """Every query that SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import QUERIES, equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Start the selected comparisons side by side; each alone would leave most cores idle."""
+
+    def compare(query):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, equivalent_sql(query), data_dir)
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in physical_plan(result)
+
+    items = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, QUERIES[name]) for name in selected}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_and_step_by_step_jobs_lack_sql():
@@ -21,6 +38,7 @@ def test_only_estimates_and_step_by_step_jobs_lack_sql():
         "approx_active_customers",
         "approx_order_value_quantiles",
         "order_request_replay",
+        "refused_order_requests",
         "repeat_order_propensity",
         "seat_cutoff_report",
         "stream_subject_changes",

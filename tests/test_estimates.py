@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.plans.customers import approx_active_customers, repeat_order_propensity
 from tallyhouse.plans.sales import approx_order_value_quantiles
-from tests.support import load, records
+from tests.support import assert_rows, load, records
 
 CUTOFF, HORIZON_END = datetime(2020, 1, 1), datetime(2020, 7, 1)
 
@@ -68,8 +68,9 @@ def test_scores_rank_customers_at_least_as_well_as_recent_orders(spark, folder):
 
     rows = records(repeat_order_propensity(spark, folder))
     prior, again = orders_between(datetime.min, CUTOFF), orders_between(CUTOFF, HORIZON_END)
-    assert sorted((r["customer_id"], r["prior_orders"], r["ordered_again"]) for r in rows) == sorted(
-        (customer, count, customer in again) for customer, count in prior.items()
+    assert_rows(
+        [(row["customer_id"], row["prior_orders"], row["ordered_again"]) for row in rows],
+        [(customer, count, customer in again) for customer, count in prior.items()],
     )
     assert all(0 <= row["score"] <= 1 for row in rows)
     if len(rows) > 1000:
@@ -81,7 +82,8 @@ def test_scores_rank_customers_at_least_as_well_as_recent_orders(spark, folder):
 
 def test_scores_ignore_orders_from_the_cutoff_on(spark, sample_dir, tables):
     def scores(folder):
-        return {r["customer_id"]: r["score"] for r in records(repeat_order_propensity(spark, folder))}
+        rows = records(repeat_order_propensity(spark, folder))
+        return {row["customer_id"]: row["score"] for row in rows}
 
     past = [order for order in load(sample_dir, "order_headers") if order["order_date"] < CUTOFF]
     assert scores(tables(order_headers=past)) == pytest.approx(scores(sample_dir), abs=1e-12)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import read_table
 from tallyhouse.jobs.orders import REQUEST_LOG, OrderBook
-from tallyhouse.plans.orders import order_request_replay
+from tallyhouse.plans.orders import order_request_replay, refused_order_requests
 from tallyhouse.sources.tables import SCHEMAS
 from tests.models import OrderDesk
 from tests.support import assert_rows, bag, frame, load, reopened, stopped_at_commit
@@ -66,6 +66,16 @@ def test_replay_in_overlapping_batches_equals_one_batch(spark, odd_dir, warehous
     assert max(bag(OrderBook(reopened(warehouse), odd_dir).lines().select("line_id")).values()) == 1
 
 
+def test_refused_requests_are_listed_with_their_reasons(spark, odd_dir):
+    desk = OrderDesk(load(odd_dir, "order_lines"), load(odd_dir, "products"))
+    desk.take_all(load(odd_dir, "order_requests"))
+    refused = refused_order_requests(spark, odd_dir).collect()
+    assert sorted(row.seq for row in refused) == sorted(desk.refused)
+    reasons = {"missing_order", "bad_quantity", "unknown_product", "no_stock", "no_such_line"}
+    assert {row.reason for row in refused} == reasons
+    assert all(row.qty > row.stock_after for row in refused if row.reason == "no_stock")
+
+
 def test_inserts_get_new_ids_defaults_and_totals(spark, shop, warehouse):
     book = OrderBook(warehouse, shop)
     book.insert(
@@ -90,11 +100,11 @@ def test_inserts_get_new_ids_defaults_and_totals(spark, shop, warehouse):
 
 def test_updates_keep_omitted_values_and_move_stock(spark, shop, warehouse):
     book = OrderBook(warehouse, shop)
-    book.update(
-        calls(spark, (1, "update", 1, 7, 8), (2, "update", 1, 7, None, Decimal(4)), (3, "update", 3, 7))
-    )
+    quantity_only, price_only = (1, "update", 1, 7, 8), (2, "update", 1, 7, None, Decimal(4))
+    book.update(calls(spark, quantity_only, price_only, (3, "update", 3, 7)))
     lines = book.lines().select("line_id", "qty", "unit_price", "line_total", "tracking_number")
-    assert_rows(lines, [(40, 8, 4, 32, "T1"), (41, 1, 2, Decimal("1.99"), None), (42, 1, 2, 2, None)])
+    untouched = [(41, 1, 2, Decimal("1.99"), None), (42, 1, 2, 2, None)]
+    assert_rows(lines, [(40, 8, 4, 32, "T1"), *untouched])
     assert stock_of(book) == 7
     assert_rows(refusals(book), [(3, "no_such_line")])
 

@@ -29,8 +29,8 @@ NOON = datetime(2020, 7, 14, 12)
 
 def assert_final_result(result, query, folder):
     if query is streaming.stream_subject_changes:
-        expected = subject_totals(load(folder, "subject_allotments"), load(folder, "subject_requests"))
-        assert_rows(result, expected)
+        allotments, requests = load(folder, "subject_allotments"), load(folder, "subject_requests")
+        assert_rows(result, subject_totals(allotments, requests))
     else:
         assert_matches_sql(result, equivalent_sql(query), folder)
 
@@ -61,7 +61,7 @@ def test_shuffled_batches_and_restarts_change_nothing(
     assert reopened(warehouse).version == 4
 
 
-def test_a_late_insert_takes_its_turn_and_invalid_ones_are_set_aside_once(spark, tmp_path, warehouse):
+def test_a_late_insert_takes_its_turn_and_a_bad_one_is_set_aside_once(spark, tmp_path, warehouse):
     def arrive(*requests):
         rows = [(seq, NOON, "insert", 1, 7, qty) for seq, qty in requests]
         deliver(tmp_path, "order_requests", rows)
@@ -77,7 +77,8 @@ def test_a_late_insert_takes_its_turn_and_invalid_ones_are_set_aside_once(spark,
 
 def test_a_late_subject_request_can_undo_a_change(spark, tmp_path, warehouse):
     def arrive(*requests):
-        deliver(tmp_path, "subject_requests", [(seq, NOON, "s", wanted) for seq, wanted in requests])
+        rows = [(seq, NOON, "s", wanted) for seq, wanted in requests]
+        deliver(tmp_path, "subject_requests", rows)
         return streaming.stream_subject_changes(spark, str(tmp_path), warehouse_dir=warehouse.root)
 
     deliver(tmp_path, "subject_allotments", [("s", "A", True)])
