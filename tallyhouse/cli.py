@@ -8,50 +8,93 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
 
-from tallyhouse.catalog import QUERIES, Query
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.functions.dates import register_date_formats
+from tallyhouse.queries import QUERIES, Query
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import write_delimited
+from tallyhouse.sources.tables import read_table, tables_in
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def run_sql(
+    spark: SparkSession, data_dir: str, *, statement: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Run a Spark SQL statement over the raw tables, and over a warehouse's tables if given one.
+
+    A stored table hides the raw table of the same name.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in tables_in(spark, data_dir)}
+    if warehouse_dir:
+        warehouse = Warehouse(spark, warehouse_dir)
+        tables |= {name: warehouse.read(name) for name in warehouse.table_names}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    register_date_formats(spark)
+    return spark.sql(statement)
+
+
+COMMANDS = {**QUERIES, "sql": run_sql}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a command for every query."""
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("data_dir", help="folder with one <table>.parquet per raw table")
+    common.add_argument("--where", help="SQL condition that rows of the result must meet")
+    common.add_argument("--order-by", nargs="+", help="columns to sort the result by")
+    common.add_argument("--output", help="new folder for the whole result; otherwise show 20 rows")
+    common.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
     parser = argparse.ArgumentParser(
         prog="tallyhouse", description="Run a report, a load or a stream over a folder of tables."
     )
-    commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in QUERIES.items():
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, query in COMMANDS.items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder with one <table>.parquet per raw table")
-        command.add_argument("--output", help="new folder for the result; without it, show a part")
-        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        command = commands.add_parser(name, parents=[common], help=summary, description=description)
         _add_query_options(command, query)
     return parser
 
 
+def _keyword_defaults(query: Query) -> dict[str, object]:
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.kind is each.KEYWORD_ONLY}
+
+
 def _add_query_options(command: argparse.ArgumentParser, query: Query) -> None:
     hints = get_type_hints(query)
-    for name, default in (query.__kwdefaults__ or {}).items():
+    for name, default in _keyword_defaults(query).items():
         item_type = (get_args(hints[name]) or [hints[name]])[0]
         is_list = get_origin(hints[name]) is Sequence
+        is_required = default is inspect.Parameter.empty
+        shown = " ".join(map(str, default)) if is_list else default
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=date.fromisoformat if item_type is date else item_type,
             nargs="*" if is_list else None,
             default=default,
-            help=f"default: {' '.join(map(str, default)) if is_list else default}",
+            required=is_required,
+            help=None if is_required else f"default: {shown}",
         )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the query named on the command line, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
-    query, output, file_format = (options.pop(name) for name in ("query", "output", "format"))
-    result = QUERIES[query](build_session(), **options)
-    if output is None:
+    """Run the command given on the command line, and write or show its result."""
+    options = build_parser().parse_args(arguments)
+    query = COMMANDS[options.command]
+    keywords = {name: getattr(options, name) for name in _keyword_defaults(query)}
+    result = query(build_session(), options.data_dir, **keywords)
+    if options.where:
+        result = result.where(options.where)
+    if options.order_by:
+        result = result.orderBy(*options.order_by)
+
+    if options.output is None:
         result.show(truncate=40)
-    elif file_format == "csv":
-        write_delimited(result, output)
+    elif options.format == "csv":
+        write_delimited(result, options.output)
     else:
-        result.write.parquet(output)
+        result.write.parquet(options.output)

@@ -23,6 +23,9 @@ from tallyhouse.operators.dimensions import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
 
+# Every commit rewrites the dimension, whereas a stop loses the work since the last one.
+EXTRACTS_PER_COMMIT = 400
+
 PERSON = DimensionSpec(
     name="person",
     key=("person_id",),
@@ -75,26 +78,43 @@ def load_pending_extracts(
     extracts: DataFrame,
     spec: DimensionSpec,
     scd_types: Iterable[int] = tuple(SCD_TYPES),
+    extracts_per_commit: int = EXTRACTS_PER_COMMIT,
 ) -> None:
     """Bring dimensions up to date with all extracts newer than the last one they have loaded.
 
-    Dimensions that have always been loaded together and follow the same rule hold the same
-    values, so they share one classification and one commit. After a stop, finished commits stand.
+    Extracts go in oldest first, several to a commit, with the same result as one by one. After a
+    stop the finished commits stand, and the next run goes on from there.
+    """
+    if extracts_per_commit < 1:
+        raise ValueError("A commit takes at least one extract.")
+    as_of = F.col(spec.as_of)
+    for dimensions in _groups_in_step(warehouse, spec, scd_types):
+        while True:
+            through = _loaded_through(warehouse, spec, dimensions[0].scd_type)
+            pending = extracts.where(as_of > time_literal(through)) if through else extracts
+            batch = pending.select(as_of).distinct().orderBy(as_of).take(extracts_per_commit)
+            if batch:
+                last = batch[-1][spec.as_of]
+                _load(warehouse, pending.where(as_of <= time_literal(last)), last, dimensions)
+            if len(batch) < extracts_per_commit:
+                break
+        if dimension_table(spec, dimensions[0].scd_type) not in warehouse:
+            _load(warehouse, extracts.limit(0), None, dimensions)
+
+
+def _groups_in_step(
+    warehouse: Warehouse, spec: DimensionSpec, scd_types: Iterable[int]
+) -> list[list[Dimension]]:
+    """Group the dimensions that can share one classification and one commit.
+
+    Those that follow the same rule and have always been loaded together hold the same values.
     """
-    in_step: dict[tuple, list[Dimension]] = {}
+    groups: dict[tuple, list[Dimension]] = {}
     for scd_type in scd_types:
         dimension = SCD_TYPES[scd_type](spec)
         last_load = warehouse.mark(dimension_table(spec, scd_type), {}).get("load")
-        in_step.setdefault((last_load, dimension.fills_unknown), []).append(dimension)
-
-    newest = extracts.select(F.max(spec.as_of)).first()[0]
-    for (last_load, _), dimensions in in_step.items():
-        through = _loaded_through(warehouse, spec, dimensions[0].scd_type)
-        if through is None and (newest is not None or last_load is None):
-            _load(warehouse, extracts, newest, dimensions)
-        elif newest is not None and newest > through:
-            pending = extracts.where(F.col(spec.as_of) > time_literal(through))
-            _load(warehouse, pending, newest, dimensions)
+        groups.setdefault((last_load, dimension.fills_unknown), []).append(dimension)
+    return list(groups.values())
 
 
 def _loaded_through(warehouse: Warehouse, spec: DimensionSpec, scd_type: int) -> datetime | None:

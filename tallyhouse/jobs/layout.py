@@ -1,0 +1,40 @@
+"""Laying the raw tables out so that the join of lines to their orders needs no shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyhouse.sources.tables import CATALOG_PREFIX, SCHEMAS, read_table, table_path, tables_in
+
+_BUCKETED = ("order_lines", "order_headers")
+
+
+def create_bucketed_database(
+    spark: SparkSession, data_dir: str, database: str, location: str, buckets: int
+) -> str:
+    """Create a catalog database of the raw tables, and return the name to give to reports.
+
+    Lines and headers are copied to ``location`` in the same buckets of ``order_id``, which pays
+    for the largest shuffle of most reports once. Other tables are registered where they lie. One
+    task reads each bucket, so the layout is refused if a single order would overfill one.
+    """
+    _require_even_buckets(read_table(spark, data_dir, "order_lines"), buckets)
+    spark.sql("CREATE DATABASE IDENTIFIER(?) LOCATION ?", [database, location])
+    for name in tables_in(spark, data_dir):
+        table = f"{database}.{name}"
+        if name in _BUCKETED:
+            rows = read_table(spark, data_dir, name).repartition(buckets, "order_id")
+            writer = rows.write.format("parquet").bucketBy(buckets, "order_id").sortBy("order_id")
+            writer.saveAsTable(table)
+        else:
+            schema = StructType.fromDDL(SCHEMAS[name])
+            spark.catalog.createTable(table, table_path(data_dir, name), "parquet", schema)
+    return f"{CATALOG_PREFIX}{database}"
+
+
+def _require_even_buckets(lines: DataFrame, buckets: int) -> None:
+    largest, total = lines.groupBy("order_id").count().agg(F.max("count"), F.sum("count")).first()
+    if total and largest > total / buckets:
+        raise ValueError(f"One order has {largest} of {total} lines, more than a bucket's share.")

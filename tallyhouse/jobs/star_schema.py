@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,7 @@ def load_sales_facts(
     headers: DataFrame,
     customers: DataFrame,
     person_versions: DataFrame,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Append the order lines that are not yet in the fact table.
 
@@ -71,7 +73,11 @@ def load_sales_facts(
         "line_total",
     )
     orphans = _without_header(lines, headers).withColumn("reason", F.lit("no_header"))
-    warehouse.commit(append={FACT_SALES: facts}, replace={LINES_WITHOUT_HEADER: orphans})
+    warehouse.commit(
+        append={FACT_SALES: facts},
+        replace={LINES_WITHOUT_HEADER: orphans},
+        partition_by={FACT_SALES: partition_by},
+    )
 
 
 def _without_header(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import holds, or_zero
 from tallyhouse.operators.slices import earlier
 
-# A sketch with 2**15 registers has a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# A sketch with 2**14 registers has a standard error of about 0.8%.
+_SKETCH_BITS = 14
 
 
 def merge_intervals(df: DataFrame, start: str, end: str, by: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.jobs.dimensions import (
+    EXTRACTS_PER_COMMIT,
     PERSON,
     load_extract,
     load_log_table,
@@ -76,11 +77,16 @@ def scd6_hybrid_load(
 
 
 def dimension_refresh(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    extracts_per_commit: int = EXTRACTS_PER_COMMIT,
 ) -> DataFrame:
     """Load all pending extracts into all six person dimensions, and return the load log."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    load_pending_extracts(warehouse, read_table(spark, data_dir, "person_extracts"), PERSON)
+    extracts = read_table(spark, data_dir, "person_extracts")
+    load_pending_extracts(warehouse, extracts, PERSON, extracts_per_commit=extracts_per_commit)
     return warehouse.read(load_log_table(PERSON))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,16 @@ def date_dimension_load(
 
 
 def sales_fact_load(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Load the sales facts, tying each line to its day and to the person version then in force."""
+    """Load the sales facts, tying each line to its day and to the person version then in force.
+
+    A large fact table is best created with ``partition_by`` set to ``sk_date``.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     extracts = read_table(spark, data_dir, "person_extracts")
     star_schema.load_sales_facts(
@@ -45,5 +53,6 @@ def sales_fact_load(
         headers=read_table(spark, data_dir, "order_headers"),
         customers=read_table(spark, data_dir, "customer_accounts"),
         person_versions=extend_versions(None, extracts, PERSON),
+        partition_by=partition_by,
     )
     return warehouse.read(star_schema.FACT_SALES)

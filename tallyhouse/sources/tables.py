@@ -2,12 +2,17 @@
 
 A data folder holds one Parquet file or folder per table, named ``<table>.parquet``. Storage
 enforces no constraints: any column but a table's id may be null, and foreign keys may dangle.
+Reports also take ``catalog:<database>`` in place of a folder, and then read that database's tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import locate
+
+CATALOG_PREFIX = "catalog:"
+
 SCHEMAS = {
     "order_headers": """
         order_id bigint, customer_id bigint, salesperson_id bigint, ship_to_address_id bigint,
@@ -66,14 +71,24 @@ SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies inside a data folder."""
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        raise ValueError(f"This job reads the files of {name}, so it needs a data folder.")
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table under its declared schema, which spares Spark a job to infer it."""
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the raw tables that a data folder holds."""
+    located = {name: locate(spark, table_path(data_dir, name)) for name in SCHEMAS}
+    return [name for name, (file_system, path) in located.items() if file_system.exists(path)]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """The command line."""
 
+import re
 from datetime import date
 
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.catalog import QUERIES
+from tallyhouse.queries import QUERIES
 from tests.support import assert_rows
 
 
@@ -41,3 +42,19 @@ def test_a_result_is_shown_or_written(spark, tables, tmp_path, capsys):
     cli.main([*command, "--output", str(tmp_path / "text"), "--format", "csv"])
     (exported,) = (tmp_path / "text").glob("*.csv")
     assert exported.read_text() == "employee_id,first_name,last_name,bonus\n1,,,5\n"
+
+
+def test_a_flag_column_narrows_a_report(tables, capsys):
+    customers = [{"customer_id": n} for n in (903, 901, 902)]
+    folder = tables(customer_accounts=customers, order_headers=[(1, 902)])
+    narrowed = ["--where", "NOT has_ordered", "--order-by", "customer_id"]
+    cli.main(["customer_order_activity", folder, *narrowed])
+    assert re.findall(r"90\d", capsys.readouterr().out) == ["901", "903"]
+
+
+def test_sql_sees_raw_tables_stored_tables_and_date_formats(tables, warehouse, capsys):
+    folder, stored = tables(order_headers=[(20240229,)]), ["--warehouse-dir", warehouse.root]
+    cli.main(["date_dimension_load", folder, *stored, "--year-of", "2024-07-01"])
+    statement = "SELECT format_date_us(date) FROM dim_date JOIN order_headers ON order_id = sk_date"
+    cli.main(["sql", folder, *stored, "--statement", statement])
+    assert "02/29/2024" in capsys.readouterr().out

@@ -8,7 +8,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse import read_table
-from tallyhouse.catalog import equivalent_sql
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.jobs.dimensions import (
     PERSON,
@@ -26,6 +25,7 @@ from tallyhouse.operators.dimensions import (
     classify,
 )
 from tallyhouse.plans import dimensions
+from tallyhouse.queries import equivalent_sql
 from tallyhouse.sources.tables import SCHEMAS
 from tests.support import assert_matches_sql, assert_rows, frame, load, reopened, stopped_at_commit
 
@@ -135,7 +135,7 @@ def test_a_refresh_resumes_after_a_stop_and_fills_all_dimensions(spark, odd_dir,
     load_pending_extracts(warehouse, rows.where("year(extracted_at) < 2019"), PERSON, [1])
     load_pending_extracts(warehouse, rows.where("year(extracted_at) < 2020"), PERSON)
     with stopped_at_commit(2):
-        load_pending_extracts(warehouse, rows, PERSON)
+        load_pending_extracts(warehouse, rows, PERSON, extracts_per_commit=2)
     load_pending_extracts(reopened(warehouse), rows, PERSON)
 
     finished = reopened(warehouse)

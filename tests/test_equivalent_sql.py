@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyhouse.catalog import QUERIES, equivalent_sql
+from tallyhouse.queries import QUERIES, equivalent_sql
 from tests.support import assert_matches_sql, physical_plan
 
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]

@@ -1,0 +1,23 @@
+"""The bucketed database."""
+
+import pytest
+
+from tallyhouse.jobs.layout import create_bucketed_database
+from tallyhouse.plans.products import product_sales
+from tallyhouse.queries import equivalent_sql
+from tests.support import assert_matches_sql, physical_plan, settings
+
+
+def test_reports_join_lines_to_orders_without_a_shuffle(spark, sample_dir, tmp_path):
+    database = create_bucketed_database(spark, sample_dir, "laid_out", str(tmp_path), buckets=8)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning(order_id" in physical_plan(product_sales(spark, sample_dir))
+        result = product_sales(spark, database)
+        assert "hashpartitioning(order_id" not in physical_plan(result)
+        assert_matches_sql(result, equivalent_sql(product_sales), sample_dir)
+
+
+def test_an_order_that_would_overfill_a_bucket_is_refused(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="more than a bucket's share"):
+        create_bucketed_database(spark, odd_dir, "uneven", str(tmp_path), buckets=8)
+    assert not spark.catalog.databaseExists("uneven")

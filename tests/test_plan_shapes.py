@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import QUERIES
 from tallyhouse.operators.joins import join_summary
+from tallyhouse.queries import QUERIES
 from tests.support import physical_plan, settings
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse import streaming
-from tallyhouse.catalog import equivalent_sql
+from tallyhouse.queries import equivalent_sql
 from tallyhouse.streaming import stock_levels, student_subjects
 from tests.models import subject_totals
 from tests.support import (
