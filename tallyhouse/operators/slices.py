@@ -19,7 +19,7 @@ from tallyhouse.session import stage
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.tallyhouse.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
+DEFAULT_SLICE_ROWS = 1_000_000
 
 
 class SlicedGroups(NamedTuple):
