@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
@@ -84,6 +85,8 @@ def _add_query_options(command: argparse.ArgumentParser, query: Query) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given on the command line, and write or show its result."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     query = COMMANDS[options.command]
     keywords = {name: getattr(options, name) for name in _keyword_defaults(query)}
     result = query(build_session(), options.data_dir, **keywords)

@@ -23,9 +23,6 @@ from tallyhouse.operators.dimensions import (
 from tallyhouse.session import run_together
 from tallyhouse.sources.warehouse import Warehouse
 
-# Every commit rewrites the dimension, whereas a stop loses the work since the last one.
-EXTRACTS_PER_COMMIT = 400
-
 PERSON = DimensionSpec(
     name="person",
     key=("person_id",),
@@ -78,30 +75,36 @@ def load_pending_extracts(
     extracts: DataFrame,
     spec: DimensionSpec,
     scd_types: Iterable[int] = tuple(SCD_TYPES),
-    extracts_per_commit: int = EXTRACTS_PER_COMMIT,
+    extracts_per_commit: int | None = None,
 ) -> None:
     """Bring dimensions up to date with all extracts newer than the last one they have loaded.
 
-    Extracts go in oldest first, several to a commit, with the same result as one by one. After a
-    stop the finished commits stand, and the next run goes on from there.
+    The result is that of loading them one by one, oldest first. Every commit rewrites a dimension,
+    so by default all go into one; ``extracts_per_commit`` bounds what a stop can lose instead. The
+    next run goes on from the last finished commit.
     """
-    if extracts_per_commit < 1:
+    if extracts_per_commit is not None and extracts_per_commit < 1:
         raise ValueError("A commit takes at least one extract.")
     as_of = F.col(spec.as_of)
+    newest = newest_extract(extracts, spec)
     for dimensions in _groups_in_step(warehouse, spec, scd_types):
-        while True:
-            through = _loaded_through(warehouse, spec, dimensions[0].scd_type)
+        through = _loaded_through(warehouse, spec, dimensions[0].scd_type)
+        while newest and (through is None or through < newest):
             pending = extracts.where(as_of > time_literal(through)) if through else extracts
-            batch = pending.select(as_of).distinct().orderBy(as_of).take(extracts_per_commit)
-            if batch:
-                last = batch[-1][spec.as_of]
-                _load(warehouse, pending.where(as_of <= time_literal(last)), last, dimensions)
-            if len(batch) < extracts_per_commit:
-                break
+            through = newest
+            if extracts_per_commit:
+                oldest = pending.select(as_of).distinct().orderBy(as_of).limit(extracts_per_commit)
+                through = newest_extract(oldest, spec)
+            _load(warehouse, pending.where(as_of <= time_literal(through)), through, dimensions)
         if dimension_table(spec, dimensions[0].scd_type) not in warehouse:
             _load(warehouse, extracts.limit(0), None, dimensions)
 
 
+def newest_extract(extracts: DataFrame, spec: DimensionSpec) -> datetime | None:
+    """When the last of ``extracts`` was taken, or ``None`` if there are no rows."""
+    return extracts.select(F.max(F.col(spec.as_of).cast("timestamp_ntz"))).first()[0]
+
+
 def _groups_in_step(
     warehouse: Warehouse, spec: DimensionSpec, scd_types: Iterable[int]
 ) -> list[list[Dimension]]:

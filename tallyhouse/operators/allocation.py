@@ -16,7 +16,7 @@ from tallyhouse.functions.logic import holds, or_zero
 from tallyhouse.operators.slices import SLICE, rank_across_slices, slice_groups
 from tallyhouse.session import stage
 
-_PASSES_PER_STAGE = 4
+_PASSES_PER_STAGE = 6
 # Ascending order on these columns is the order in which students choose.
 _PRIORITY = ["_demerit", "student_id"]
 
@@ -38,19 +38,12 @@ def allocate(choices: DataFrame, subjects: DataFrame) -> DataFrame:
         .select("student_id", demerit.alias("_demerit"), "preference", "subject_id", "seats")
     )
     groups = slice_groups(entries, ["subject_id"], _PRIORITY)
-    sliced = groups.hot is not None
+    run_passes = _passes_over_whole_subjects if groups.hot is None else _pass_over_slices
 
     turned_away = F.col("_place") > F.col("seats")
     applicants = _choice_lists(groups.rows)
     while True:
-        # Ranking across slices reads its input twice, so such passes are not chained.
-        ranked = _apply(stage(applicants) if sliced else applicants)
-        if sliced:
-            ranked = rank_across_slices(ranked, ["subject_id"], "_place")
-        else:
-            for _ in range(_PASSES_PER_STAGE - 1):
-                ranked = _apply(_move_on(ranked))
-        ranked = stage(ranked)
+        ranked = stage(run_passes(applicants))
         held, moving = ranked.where(~turned_away), _move_on(ranked.where(turned_away))
         if moving.isEmpty():
             gpa = F.nanvl(0 - F.col("_demerit"), F.lit(None))
@@ -82,6 +75,18 @@ def _choice_lists(entries: DataFrame) -> DataFrame:
     return entries.repartition("student_id").groupBy(*_PRIORITY).agg(in_order)
 
 
+def _passes_over_whole_subjects(applicants: DataFrame) -> DataFrame:
+    """Several passes in one plan, since each is just one shuffle."""
+    for _ in range(_PASSES_PER_STAGE - 1):
+        applicants = _move_on(_apply(applicants))
+    return _apply(applicants)
+
+
+def _pass_over_slices(applicants: DataFrame) -> DataFrame:
+    """A single pass, since placing applicants across slices reads them twice."""
+    return rank_across_slices(_apply(stage(applicants)), ["subject_id"], "_place")
+
+
 def _apply(applicants: DataFrame) -> DataFrame:
     """Let everyone apply for their best remaining choice, and place them within its slice."""
     queue = Window.partitionBy("subject_id", SLICE).orderBy(*_PRIORITY)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.jobs.dimensions import (
-    EXTRACTS_PER_COMMIT,
     PERSON,
     load_extract,
     load_log_table,
     load_pending_extracts,
+    newest_extract,
     read_dimension,
 )
 from tallyhouse.operators.dimensions import DimensionTables, current_rows
@@ -81,7 +81,7 @@ def dimension_refresh(
     data_dir: str,
     *,
     warehouse_dir: str | None = None,
-    extracts_per_commit: int = EXTRACTS_PER_COMMIT,
+    extracts_per_commit: int | None = None,
 ) -> DataFrame:
     """Load all pending extracts into all six person dimensions, and return the load log."""
     warehouse = Warehouse.open(spark, warehouse_dir)
@@ -96,7 +96,7 @@ def _load(
     """Catch up on any earlier extracts that the dimension lacks, then load the newest."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     extracts = read_table(spark, data_dir, "person_extracts")
-    newest = extracts.select(F.max(PERSON.as_of)).first()[0]
+    newest = newest_extract(extracts, PERSON)
     if newest is None:
         load_pending_extracts(warehouse, extracts, PERSON, [scd_type])
     else:

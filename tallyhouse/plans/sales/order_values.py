@@ -67,8 +67,11 @@ def order_line_summary(spark: SparkSession, data_dir: str, *, large_above: int =
     )
     headers = read_table(spark, data_dir, "order_headers")
     orders = headers.select("order_id", "customer_id", "order_date")
-    summaries = orders.join(summary, "order_id", "right")
-    return number_rows(summaries, [F.desc("total_cost"), "order_id"], "cost_rank")
+    # Doubles compare much faster than wide decimals, which then only have to settle their ties.
+    rough_cost = F.col("total_cost").cast("double")
+    summaries = orders.join(summary, "order_id", "right").withColumn("rough_cost", rough_cost)
+    dearest_first = [F.desc("rough_cost"), F.desc("total_cost"), "order_id"]
+    return number_rows(summaries, dearest_first, "cost_rank").drop("rough_cost")
 
 
 def moving_revenue(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:

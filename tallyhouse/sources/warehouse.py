@@ -8,6 +8,7 @@ table. Until that file appears, readers see the earlier state. Nothing is overwr
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import locate, run_together, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 class CommitConflict(RuntimeError):
     """Another job committed after this one opened the warehouse. Open it again and rerun."""
@@ -73,7 +76,10 @@ class Warehouse:
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def attach(self, name: str, path: str, schema: StructType | str) -> None:
-        """Adopt Parquet data that lies elsewhere as a new table's first rows, without a copy."""
+        """Adopt Parquet data that lies elsewhere as a new table's first rows, without a copy.
+
+        The warehouse never writes to ``path``, and nothing else should from now on.
+        """
         if name in self:
             raise ValueError(f"Table {name!r} already exists in {self.root}.")
         if isinstance(schema, str):
@@ -124,6 +130,7 @@ class Warehouse:
         self._commits.create(self.version + 1, state)
         self.version += 1
         self._tables, self._marks = state["tables"], state["marks"]
+        logger.info("Published version %d of %s: %s", self.version, self.root, ", ".join(tables))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,30 +42,17 @@ def stream_stock_admission(
 
 
 def merge_inserts(warehouse: Warehouse, inserts: DataFrame, products: DataFrame) -> Changes:
-    """Decide a batch of inserts, and decide again those that it overtakes.
-
-    The ledger is only appended to. A decision is revised by booking its reversal and then the new
-    decision, so the entries of a request always add up to the one in force.
-    """
+    """Decide a batch of inserts, and decide again those that it overtakes."""
     checked = checkpoint(check_inserts(inserts.distinct(), products))
     invalid = checked.where(F.col("reason").isNotNull()).select(*inserts.columns, "reason")
     valid = checked.where(F.col("reason").isNull()).select(*_REQUEST, "stock_qty")
-    requests, overtaken = sort_out(warehouse, LEDGER, valid, ["product_id"], "seq")
+    fresh, overtaken = sort_out(warehouse, LEDGER, valid, ["product_id"], "seq")
 
     if overtaken is None:
-        entries = _decide(requests)
-        totals = _add_up(entries, ["product_id"])
+        entries = _decide(fresh)
+        totals = _add_up(["product_id"], entries)
     else:
-        negated = {name: -F.col(name) for name in _COUNTERS}
-        reversals = _add_up(overtaken, _REQUEST).withColumns(negated)
-        opening = (F.col("stock_left") + F.col("units_taken")).alias("stock_qty")
-        stored = warehouse.read(LEVELS).select("product_id", opening, *_COUNTERS)
-        rewound = checkpoint(_add_up(stored.unionByName(reversals[stored.columns]), ["product_id"]))
-        decided = _decide(requests.unionByName(reversals[requests.columns]), rewound)
-        entries = _add_up(decided.unionByName(reversals), _REQUEST).where(
-            (F.col("accepted") != 0) | (F.col("refused") != 0)
-        )
-        totals = _add_up(rewound.unionByName(decided[stored.columns]), ["product_id"])
+        entries, totals = _revise(fresh, overtaken, warehouse.read(LEVELS))
 
     left = (F.col("stock_qty") - F.col("units_taken")).alias("stock_left")
     return Changes(
@@ -74,6 +61,23 @@ def merge_inserts(warehouse: Warehouse, inserts: DataFrame, products: DataFrame)
     )
 
 
+def _revise(
+    fresh: DataFrame, overtaken: DataFrame, levels: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The new ledger entries, and the totals of all products after them.
+
+    The ledger is only appended to. Overtaken decisions are reversed and made again, and where they
+    differ the difference is booked, so the entries of a request add up to the decision in force.
+    """
+    stored = levels.withColumn("stock_qty", F.col("stock_left") + F.col("units_taken"))
+    reversals = _add_up(_REQUEST, overtaken).withColumns({name: -F.col(name) for name in _COUNTERS})
+    rewound = checkpoint(_add_up(["product_id"], stored, reversals))
+    decided = _decide(fresh.unionByName(reversals.select(*fresh.columns)), rewound)
+    differs = (F.col("accepted") != 0) | (F.col("refused") != 0)
+    entries = _add_up(_REQUEST, decided, reversals).where(differs)
+    return entries, _add_up(["product_id"], rewound, decided)
+
+
 def _decide(requests: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Ledger entries for ``requests``, which follow those already counted in ``totals``.
 
@@ -99,5 +103,6 @@ def _decide(requests: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _add_up(entries: DataFrame, by: list[str]) -> DataFrame:
+def _add_up(by: list[str], *tables: DataFrame) -> DataFrame:
+    entries = reduce(DataFrame.union, (df.select(*by, "stock_qty", *_COUNTERS) for df in tables))
     return entries.groupBy(*by, "stock_qty").agg(*(F.sum(name).alias(name) for name in _COUNTERS))

@@ -47,9 +47,10 @@ def deliver(data_dir: Path, name: str, records: list) -> None:
     folder = Path(table_path(data_dir, name))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number:04d}.parquet"
-    pq.write_table(_arrow_table(records, SCHEMAS[name]), path)
-    os.utime(path, (1_700_000_000 + number,) * 2)
+    hidden = folder / "_arriving"
+    pq.write_table(_arrow_table(records, SCHEMAS[name]), hidden)
+    os.utime(hidden, (1_700_000_000 + number,) * 2)
+    hidden.rename(folder / f"part-{number:04d}.parquet")
 
 
 def load(data_dir: str, name: str) -> list[dict]:

@@ -33,6 +33,13 @@ def test_rows_are_numbered_densely_across_partitions(spark, many_partitions, ske
     assert max(bag(numbered.select(F.spark_partition_id())).values()) < len(skewed) / 4
 
 
+def test_every_reader_sees_the_same_numbers(spark, many_partitions):
+    all_tied = spark.range(0, 1000, 1, 8).withColumn("key", F.col("id") % 3)
+    numbered = ordering.number_rows(all_tied, ["key"], "number")
+    assert_rows(numbered.select("number"), spark.range(1, 1001))
+    assert_rows(numbered.select("id", "number"), numbered.repartition(3).select("id", "number"))
+
+
 def test_running_totals_carry_across_partitions(spark, many_partitions, skewed):
     rows = frame(spark, skewed, "id int, key int, value int")
     totals = accumulate(value or 0 for _, _, value in sorted(skewed))

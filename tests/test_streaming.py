@@ -6,7 +6,9 @@ import pytest
 
 from tallyhouse import streaming
 from tallyhouse.queries import equivalent_sql
-from tallyhouse.streaming import stock_levels, student_subjects
+from tallyhouse.sources.tables import stream_table
+from tallyhouse.streaming import person_versions, stock_levels, student_subjects
+from tallyhouse.streaming.runner import start_stream
 from tests.models import subject_totals
 from tests.support import (
     assert_matches_sql,
@@ -89,6 +91,22 @@ def test_a_late_subject_request_can_undo_a_change(spark, tmp_path, warehouse):
     assert_rows(rejects.select("seq", "reason"), [(6, "missing_subject")])
 
 
+def test_a_running_stream_picks_up_files_as_they_appear(spark, tmp_path, warehouse):
+    earlier = datetime(2020, 1, 1)
+    deliver(tmp_path, "person_extracts", [(1, NOON, "A", "B", 2)])
+    source = stream_table(spark, str(tmp_path), "person_extracts")
+    merge = person_versions.merge_extract_rows
+    running = start_stream(warehouse, "people", source, merge, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        deliver(tmp_path, "person_extracts", [(1, earlier, "A", "B", 1)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    versions = warehouse.read(person_versions.VERSIONS).select("start_date", "end_date")
+    assert_rows(versions, [(earlier, NOON), (NOON, None)])
+
+
 def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "person_extracts.parquet").mkdir()
     assert streaming.stream_scd2_load(spark, str(tmp_path)).isEmpty()

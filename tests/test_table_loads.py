@@ -111,7 +111,9 @@ def test_a_line_waits_for_its_header_and_becomes_a_fact_once(spark, tables, ware
     def load(order_ids, lines):
         headers = [{"order_id": n, "order_date": datetime(2020, 1, n)} for n in order_ids]
         folder = tables(order_headers=headers, order_lines=lines)
-        facts = sales_fact_load(spark, folder, warehouse_dir=warehouse.root)
+        facts = sales_fact_load(
+            spark, folder, warehouse_dir=warehouse.root, partition_by=["sk_date"]
+        )
         waiting = reopened(warehouse).read(star_schema.LINES_WITHOUT_HEADER)
         return facts.select("line_id", "sk_date"), waiting.select("line_id")
 
