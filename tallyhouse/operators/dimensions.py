@@ -105,6 +105,11 @@ def current_rows(versions: DataFrame) -> DataFrame:
     return versions.where("is_current")
 
 
+def rows_in_force(versions: DataFrame, moment: Column) -> DataFrame:
+    """Each key's version at an earlier ``moment``. A version holds from its start until its end."""
+    return versions.where((F.col("start_date") <= moment) & ~holds(F.col("end_date") <= moment))
+
+
 def extend_versions(
     versions: DataFrame | None, extracts: DataFrame, spec: DimensionSpec
 ) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_summary
 
 _QUANTILE_ACCURACY = 5000
+_DOUBLE_DIGITS = 15
 
 
 def rows_at_minimum(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -55,12 +56,29 @@ def approx_quantiles(
     """Per group: the exact ``count`` of non-null values, and a named column per quantile level.
 
     Each task condenses its rows into mergeable summaries, so only those are shuffled. An estimate
-    is one of the group's own values, to 15 digits, and its rank is off by at most 0.02%.
+    is one of the group's own decimal values, and its rank is off by about 0.02% at most.
     """
-    estimates = F.percentile_approx(value, list(levels.values()), _QUANTILE_ACCURACY)
-    return (
-        df.where(F.col(value).isNotNull())
+    kind, exact = df.schema[value].dataType, F.col(value)
+    rough = exact.cast("double")
+    estimates = F.percentile_approx(rough, list(levels.values()), _QUANTILE_ACCURACY)
+    summaries = (
+        df.where(exact.isNotNull())
         .groupBy(*by)
         .agg(F.count("*").alias(count), estimates.alias("_estimates"))
-        .select(*by, count, *(F.col("_estimates")[i].alias(name) for i, name in enumerate(levels)))
+    )
+
+    # Summaries hold doubles, so a value with more digits has to be looked up again. There are
+    # usually none, and file statistics then let the second scan skip everything.
+    bound = 10 ** (_DOUBLE_DIGITS - kind.scale)
+    long_values = df.where((exact >= bound) | (exact <= -bound)).select(*by, value).distinct()
+    is_estimate = F.array_contains("_estimates", rough)
+
+    def own_value(position: int) -> Column:
+        estimate = F.col("_estimates")[position]
+        return F.coalesce(F.max(F.when(rough == estimate, exact)), F.max(estimate).try_cast(kind))
+
+    return (
+        join_summary(summaries, long_values, by, "left", [is_estimate])
+        .groupBy(*by, count)
+        .agg(*(own_value(position).alias(name) for position, name in enumerate(levels)))
     )

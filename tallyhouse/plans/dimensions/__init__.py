@@ -3,6 +3,7 @@
 from tallyhouse.plans.dimensions.people import (
     current_person_snapshot,
     dimension_refresh,
+    person_as_of,
     scd0_retain_load,
     scd1_overwrite_load,
     scd2_version_load,
@@ -16,6 +17,7 @@ __all__ = [
     "current_person_snapshot",
     "date_dimension_load",
     "dimension_refresh",
+    "person_as_of",
     "sales_fact_load",
     "scd0_retain_load",
     "scd1_overwrite_load",

@@ -5,6 +5,8 @@ The tracked column is the email preference. Apart from type 4, a move to or from
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tallyhouse.jobs.dimensions import (
     newest_extract,
     read_dimension,
 )
-from tallyhouse.operators.dimensions import DimensionTables, current_rows
+from tallyhouse.operators.dimensions import DimensionTables, current_rows, rows_in_force
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -50,6 +52,18 @@ def current_person_snapshot(
     return current_rows(scd2_version_load(spark, data_dir, warehouse_dir=warehouse_dir))
 
 
+def person_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    day: date = date(2020, 1, 1),
+) -> DataFrame:
+    """Bring the type 2 person dimension up to date, and return the versions as ``day`` began."""
+    versions = scd2_version_load(spark, data_dir, warehouse_dir=warehouse_dir)
+    return rows_in_force(versions, time_literal(day))
+
+
 def scd3_previous_value_load(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -31,15 +31,11 @@ def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
-def test_only_estimates_and_step_by_step_jobs_lack_sql():
+def test_only_estimates_and_the_mixed_replay_lack_sql():
     assert set(QUERIES) - set(WITH_SQL) == {
-        "allocate_seats",
-        "apply_subject_changes",
         "approx_active_customers",
         "approx_order_value_quantiles",
         "order_request_replay",
         "refused_order_requests",
         "repeat_order_propensity",
-        "seat_cutoff_report",
-        "stream_subject_changes",
     }

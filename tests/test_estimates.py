@@ -3,6 +3,7 @@
 import bisect
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -60,6 +61,12 @@ def test_quantiles_are_own_values_of_nearly_the_right_rank(spark, folder):
             assert bisect.bisect_right(values, estimate) >= (level - 0.002) * len(values) - 1
 
 
+@pytest.mark.parametrize("total", ["999999999999999.9999", "-123456789012345.6789"])
+def test_a_quantile_keeps_digits_that_a_double_cannot_hold(spark, tables, total):
+    folder = tables(order_headers=[{"order_id": 1, "total_due": Decimal(total)}])
+    assert_rows(approx_order_value_quantiles(spark, folder), [(None, 1, *[Decimal(total)] * 3)])
+
+
 def test_scores_rank_customers_at_least_as_well_as_recent_orders(spark, folder):
     orders = load(folder, "order_headers")
 

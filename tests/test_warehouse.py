@@ -1,4 +1,4 @@
-"""Stored tables, and the shared folder."""
+"""Stored tables, the session and its shared folder."""
 
 from types import SimpleNamespace
 
@@ -69,6 +69,11 @@ def test_intermediate_results_go_where_the_session_says(spark):
     assert Warehouse.open(spark, None).root.startswith(folder)
 
 
+def test_suggested_settings_give_way_to_chosen_ones(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
