@@ -86,6 +86,8 @@ def apply_subject_requests(
     Requests with a null id are set aside, and requests seen before are skipped.
     """
     pending = REQUEST_LOG.pending(warehouse, requests)
+    if pending is None:
+        return
     checked = checkpoint(pending.withColumn("reason", request_fault()))
     history = warehouse.read(SUBJECT_HISTORY) if SUBJECT_HISTORY in warehouse else opening_history
     warehouse.commit(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +18,14 @@ from tallyhouse.operators.order_lines import (
     OrderChanges,
     of_type,
 )
-from tallyhouse.session import checkpoint
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
 from tallyhouse.sources.warehouse import Warehouse
 
 LINES, HEADERS, STOCK = "order_lines", "order_headers", "stock"
 REQUEST_LOG = RequestLog("applied_order_requests", "refused_order_requests")
 
+_LAST_LINE_ID = "last_line_id"
 _LOGGED = (
     "seq",
     "requested_at",
@@ -43,7 +47,7 @@ class OrderBook:
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
         self.warehouse = warehouse
-        self._catalogue = read_table(warehouse.spark, data_dir, "products")
+        self._read_raw = partial(read_table, warehouse.spark, data_dir)
         # The raw lines have no request_seq, so it reads as null for them.
         schemas = {LINES: f"{SCHEMAS[LINES]}, request_seq bigint", HEADERS: SCHEMAS[HEADERS]}
         for name, schema in schemas.items():
@@ -60,8 +64,8 @@ class OrderBook:
 
     def products(self) -> DataFrame:
         """Each product's ``list_price`` and current ``stock_qty``."""
-        opening = F.col("stock_qty").cast("long")
-        products = self._catalogue.select("product_id", "list_price", opening.alias("stock_qty"))
+        opening = F.col("stock_qty").cast("long").alias("stock_qty")
+        products = self._read_raw("products").select("product_id", "list_price", opening)
         if STOCK not in self.warehouse:
             return products
         levels = self.warehouse.read(STOCK).withColumnRenamed("stock_qty", "level")
@@ -76,48 +80,61 @@ class OrderBook:
 
     def insert(self, requests: DataFrame) -> None:
         """Append lines under new ids and take their stock. Stored lines are not rewritten."""
-        pending = self._pending(requests, INSERT)
-        self._publish(order_lines.insert_lines(self.lines(), self.products(), pending))
+        self._apply(partial(order_lines.insert_lines, self.products()), requests, [INSERT])
 
     def update(self, requests: DataFrame) -> None:
         """Patch lines, and adjust stock by the change in quantity."""
-        pending = checkpoint(self._pending(requests, UPDATE))
-        self._publish(order_lines.update_lines(self.lines(), self.products(), pending))
+        update = partial(order_lines.update_lines, self.lines(), self.products())
+        self._apply(update, requests, [UPDATE])
 
     def delete(self, requests: DataFrame) -> None:
         """Delete lines by order and product. Stock is not restored."""
-        pending = checkpoint(self._pending(requests, DELETE))
-        self._publish(order_lines.delete_lines(self.lines(), pending))
+        self._apply(partial(order_lines.delete_lines, self.lines()), requests, [DELETE])
 
     def delete_orders(self, requests: DataFrame) -> None:
         """Delete orders together with their lines."""
-        pending = checkpoint(self._pending(requests, DELETE_ORDER))
-        self._publish(order_lines.delete_orders(self.headers(), self.lines(), pending))
+        delete = partial(order_lines.delete_orders, self.headers(), self.lines())
+        self._apply(delete, requests, [DELETE_ORDER])
 
     def replay(self, requests: DataFrame) -> None:
         """Apply requests of all four kinds to lines and stock, in order. Headers are left alone."""
-        pending = self._pending(requests, INSERT, UPDATE, DELETE, DELETE_ORDER)
-        self._publish(order_lines.replay_requests(self.lines(), self.products(), pending))
-
-    def _pending(self, requests: DataFrame, *request_types: str) -> DataFrame:
+        replay = partial(order_lines.replay_requests, self.lines(), self.products())
+        self._apply(replay, requests, [INSERT, UPDATE, DELETE, DELETE_ORDER])
+
+    def _apply(
+        self,
+        operator: Callable[[DataFrame], OrderChanges],
+        requests: DataFrame,
+        request_types: Sequence[str],
+    ) -> None:
         wanted = requests.where(of_type(*request_types)).select(*_LOGGED)
-        return REQUEST_LOG.pending(self.warehouse, wanted)
-
-    def _publish(self, changes: OrderChanges) -> None:
-        outcomes = changes.outcomes
-        level = F.col("stock_after") if "stock_after" in outcomes.columns else F.lit(None)
-        append = REQUEST_LOG.entries(
-            outcomes.select(
-                *_LOGGED,
-                F.col("lines_affected").cast("long"),
-                level.cast("long").alias("stock_after"),
-                "reason",
-            )
-        )
+        pending = REQUEST_LOG.pending(self.warehouse, wanted)
+        if pending is None:
+            return
+        changes = operator(pending)
         tables = {LINES: changes.kept_lines, HEADERS: changes.headers, STOCK: changes.stock}
         replace = {name: rows for name, rows in tables.items() if rows is not None}
+        append, marks = REQUEST_LOG.entries(_as_log_rows(changes.outcomes)), {}
         if changes.new_lines is not None:
-            target = replace if LINES in replace else append
-            kept = replace.get(LINES, self.lines().limit(0))
-            target[LINES] = kept.unionByName(changes.new_lines, allowMissingColumns=True)
-        self.warehouse.commit(replace=replace, append=append)
+            added, marks[_LAST_LINE_ID] = self._with_line_ids(changes.new_lines)
+            if LINES in replace:
+                replace[LINES] = replace[LINES].unionByName(added)
+            else:
+                append[LINES] = added
+        self.warehouse.commit(replace=replace, append=append, marks=marks)
+
+    def _with_line_ids(self, new_lines: DataFrame) -> tuple[DataFrame, int]:
+        """The lines as they are stored, and the last id given. No deleted line's id is reused."""
+        last = self.warehouse.mark(_LAST_LINE_ID)
+        if last is None:
+            last = self._read_raw(LINES).select(F.max("line_id")).first()[0] or 0
+        numbered = number_rows(new_lines, ["request_seq"], "line_id")
+        keyed = numbered.withColumn("line_id", F.col("line_id") + last)
+        stored = self.lines().limit(0).unionByName(keyed, allowMissingColumns=True)
+        return stored, last + numbered.count()
+
+
+def _as_log_rows(outcomes: DataFrame) -> DataFrame:
+    level = F.col("stock_after") if "stock_after" in outcomes.columns else F.lit(None)
+    affected = F.col("lines_affected").cast("long")
+    return outcomes.select(*_LOGGED, affected, level.cast("long").alias("stock_after"), "reason")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import in_range_of
+from tallyhouse.session import checkpoint
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -22,13 +23,13 @@ class RequestLog:
     applied: str
     refused: str
 
-    def pending(self, warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-        """One copy of each request that has been neither applied nor refused."""
-        pending = requests.distinct()
+    def pending(self, warehouse: Warehouse, requests: DataFrame) -> DataFrame | None:
+        """One copy of each request not seen before; ``None`` if an existing log has them all."""
         if self.applied not in warehouse:
-            return pending
+            return requests.distinct()
         seen = self.read(warehouse).where(in_range_of(requests, "seq")).select("seq")
-        return pending.join(seen, "seq", "left_anti")
+        unseen = checkpoint(requests.distinct().join(seen, "seq", "left_anti"))
+        return None if unseen.isEmpty() else unseen
 
     def entries(self, outcomes: DataFrame) -> dict[str, DataFrame]:
         """The rows to append to each table, given requests with the ``reason`` for any refusal."""

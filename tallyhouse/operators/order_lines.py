@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import holds, or_zero
 from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.operators.ordering import with_next_keys
 from tallyhouse.operators.slices import with_last_before
 from tallyhouse.operators.stock import ADD, RESIZE, TOUCH, admit_inserts, settle_events
 from tallyhouse.session import checkpoint, stage
@@ -32,7 +31,7 @@ class OrderChanges(NamedTuple):
 
     ``outcomes`` has every request, with ``lines_affected`` and a ``reason`` that is null unless
     it was refused. ``kept_lines`` is what becomes of the stored lines, and ``new_lines`` are to be
-    added to them, each with the ``request_seq`` that inserted it.
+    added to them; these have the ``request_seq`` that inserted them, and no ``line_id`` yet.
     """
 
     outcomes: DataFrame
@@ -59,19 +58,20 @@ def check_inserts(requests: DataFrame, products: DataFrame) -> DataFrame:
     return checked.withColumn("reason", F.when(of_type(INSERT), fault)).drop("_known")
 
 
-def insert_lines(lines: DataFrame, products: DataFrame, requests: DataFrame) -> OrderChanges:
+def insert_lines(products: DataFrame, requests: DataFrame) -> OrderChanges:
     """Add a line per insert request and take its stock, unless that would make stock negative."""
     checked = checkpoint(check_inserts(requests, products))
     settled = checkpoint(_with_verdict(admit_inserts(checked.where(F.col("reason").isNull()))))
     return OrderChanges(
         outcomes=_with_invalid(settled, checked),
-        new_lines=_new_lines(_accepted_inserts(settled), lines),
+        new_lines=_new_lines(_accepted_inserts(settled)),
         stock=_stock_after(products, settled),
     )
 
 
 def update_lines(lines: DataFrame, products: DataFrame, requests: DataFrame) -> OrderChanges:
     """Set each request's non-null values on its lines; stock pays for added units, unchecked."""
+    requests = checkpoint(requests)
     patches = stage(_latest_patches(requests).join(_pair_sizes(lines, requests, PAIR), PAIR))
     added_units = F.col("stored_lines") * F.col("_new_qty") - F.col("stored_units")
     matches = patches.select(*PAIR, F.col("stored_lines").alias("lines_affected"))
@@ -84,6 +84,7 @@ def update_lines(lines: DataFrame, products: DataFrame, requests: DataFrame) ->
 
 def delete_lines(lines: DataFrame, requests: DataFrame) -> OrderChanges:
     """Remove the lines of each requested pair. Only the first request for a pair finds any."""
+    requests = checkpoint(requests)
     firsts = requests.groupBy(*PAIR).agg(F.min("seq").alias("seq"))
     deleted = stage(firsts.join(_pair_sizes(lines, requests, PAIR), PAIR))
     matches = deleted.select("seq", F.col("stored_lines").alias("lines_affected"))
@@ -95,6 +96,7 @@ def delete_lines(lines: DataFrame, requests: DataFrame) -> OrderChanges:
 
 def delete_orders(headers: DataFrame, lines: DataFrame, requests: DataFrame) -> OrderChanges:
     """Remove each requested order with all its lines. Lines without a header are left alone."""
+    requests = checkpoint(requests)
     firsts = requests.groupBy("order_id").agg(F.min("seq").alias("seq"))
     deleted = stage(firsts.join(headers.select("order_id"), "order_id"))
     sizes = lines.join(deleted, "order_id").groupBy("seq").agg(F.count("*").alias("_lines"))
@@ -151,7 +153,7 @@ def replay_requests(lines: DataFrame, products: DataFrame, requests: DataFrame)
     return OrderChanges(
         outcomes=outcomes.unionByName(order_deletes, allowMissingColumns=True),
         kept_lines=_patched(lines, patches),
-        new_lines=_new_lines(_patched(added, patches, born=F.col("seq")), lines),
+        new_lines=_new_lines(_patched(added, patches, born=F.col("seq"))),
         stock=_stock_after(products, settled),
     )
 
@@ -241,14 +243,8 @@ def _accepted_inserts(settled: DataFrame) -> DataFrame:
     return accepted.select("seq", *PAIR, *_PATCHABLE)
 
 
-def _new_lines(inserts: DataFrame, lines: DataFrame) -> DataFrame:
-    return with_next_keys(inserts, lines, "line_id", ["seq"]).select(
-        "line_id",
-        *PAIR,
-        *_PATCHABLE,
-        _line_total().alias("line_total"),
-        F.col("seq").alias("request_seq"),
-    )
+def _new_lines(inserts: DataFrame) -> DataFrame:
+    return inserts.withColumnRenamed("seq", "request_seq").withColumn("line_total", _line_total())
 
 
 def _line_total() -> Column:

@@ -32,6 +32,9 @@ SUGGESTED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of one key compress well, so a hot partition holds more work than its bytes suggest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Splitting a hot join key is worth an extra shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sort of a join when every partition of one side is measured to be this small.

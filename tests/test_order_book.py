@@ -141,9 +141,19 @@ def test_a_stopped_batch_changes_nothing_and_a_rerun_applies_it_once(
         getattr(book, method)(requests)
     book = OrderBook(reopened(warehouse), shop)
     assert state(book) == (7, 10, 2)
+    stopped_at = book.warehouse.version
     for _ in range(2):
         getattr(book, method)(requests)
         assert state(book) == (units, stock, orders)
+        assert book.warehouse.version == stopped_at + 1
+
+
+def test_the_id_of_a_deleted_line_is_not_given_again(spark, shop, warehouse):
+    book = OrderBook(warehouse, shop)
+    for seq in (10, 20):
+        book.delete(calls(spark, (seq, "delete", 9, 7)))
+        book.insert(calls(spark, (seq + 1, "insert", 9, 7, 1)))
+    assert_rows(book.lines().select("line_id"), [(40,), (41,), (44,)])
 
 
 def test_a_request_that_missed_its_batch_is_applied_with_the_next(spark, shop, warehouse):
