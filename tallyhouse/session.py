@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -92,15 +93,46 @@ def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder, which lasts as long as the session.
 
     A checkpoint inherits the size estimate of its plan, which multiplies with every join, whereas
-    files tell the planner their true size. So this is used in loops, and for tables that Spark
-    should broadcast if they turn out small enough.
+    files tell the planner their true size. So this is used for tables that Spark should broadcast
+    if they turn out small enough.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, "stage")
-    df.write.parquet(folder, mode="errorifexists")
-    file_system, path = locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    return Stages().advance(df)
+
+
+class Stages:
+    """The successive states of a loop in the shared folder, of which only the newest is kept."""
+
+    def __init__(self, partition_by: Sequence[str] = ()):
+        self._partition_by = list(partition_by) or None
+        self._written: JavaObject | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        """Stage ``df``, and remove the state before it, which must not be read from now on."""
+        spark = df.sparkSession
+        folder = scratch_folder(spark, "stage")
+        df.write.parquet(folder, mode="errorifexists", partitionBy=self._partition_by)
+        file_system, path = locate(spark, folder)
+        file_system.deleteOnExit(path)
+        if self._written is not None:
+            file_system.delete(self._written, True)
+        self._written = path
+        return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each enclosed action as soon as that action ends.
+
+    They otherwise fill the executors' disks until the next garbage collection. This suits
+    actions whose results are staged, so that their shuffles are never read again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
