@@ -2,7 +2,8 @@
 
 The model is a logistic regression on how often and how recently a customer ordered. To train it
 without looking past the cutoff, the clock is set back by one horizon: features come from the
-orders before that earlier day, and labels from the orders between it and the cutoff.
+orders before that earlier day, and labels from the orders between it and the cutoff. If the history
+is shorter than two horizons, the clock is set back to its middle, so that both halves have orders.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from tallyhouse.session import checkpoint
 
 _HALF_YEAR = 184
 _LOOKBACK_DAYS = (_HALF_YEAR // 2, _HALF_YEAR, 2 * _HALF_YEAR)
-# With fewer examples of either outcome, a fitted model is worse than the recent order rate.
-_LEAST_EXAMPLES = 30
 
 
 def repeat_order_scores(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -31,17 +30,20 @@ def repeat_order_scores(orders: DataFrame, cutoff: date, horizon_days: int) -> D
     evaluate the model and plays no part in it.
     """
     horizon = timedelta(days=horizon_days)
+    past = orders.where(F.col("order_date") < time_literal(cutoff))
+    first_day = past.select(F.min(day_of("order_date"))).first()[0] or cutoff
+    label_days = min(horizon_days, (cutoff - first_day).days // 2)
     history = checkpoint(
         orders.where(F.col("order_date") < time_literal(cutoff + horizon))
         .groupBy("customer_id")
         .agg(
-            _standing(cutoff - horizon, horizon_days).alias("then"),
+            _standing(cutoff - timedelta(days=label_days), label_days).alias("then"),
             _standing(cutoff, horizon_days).alias("now"),
         )
         .where(F.col("now.prior_orders") > 0)
     )
     examples = history.select("then.*").where(F.col("prior_orders") > 0)
-    score = _learn(examples, horizon_days).alias("score")
+    score = _learn(examples).alias("score")
     standing = history.select("customer_id", "now.*")
     return standing.select("customer_id", "prior_orders", "ordered_again", score)
 
@@ -59,12 +61,16 @@ def _standing(as_of: date, horizon_days: int) -> Column:
     )
 
 
-def _learn(examples: DataFrame, horizon_days: int) -> Column:
-    """Fit the model and return it as an expression over a customer's standing."""
+def _learn(examples: DataFrame) -> Column:
+    """Fit the model and return it as an expression over a customer's standing.
+
+    If all examples have the same outcome, nothing tells them apart, and all that can be learned is
+    that outcome's rate, smoothed by one example of each kind.
+    """
     label = F.col("ordered_again")
-    if min(examples.select(F.count_if(label), F.count_if(~label)).first()) < _LEAST_EXAMPLES:
-        daily_rate = (F.col(f"last_{_HALF_YEAR}") + 0.5) / _HALF_YEAR
-        return 1 - F.exp(-daily_rate * horizon_days)
+    repeaters, others = examples.select(F.count_if(label), F.count_if(~label)).first()
+    if not (repeaters and others):
+        return F.lit((repeaters + 1) / (repeaters + others + 2))
 
     features = [F.log1p(name) for name in examples.columns if name != "ordered_again"]
     training = examples.select(

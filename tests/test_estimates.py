@@ -94,3 +94,26 @@ def test_scores_ignore_orders_from_the_cutoff_on(spark, sample_dir, tables):
 
     past = [order for order in load(sample_dir, "order_headers") if order["order_date"] < CUTOFF]
     assert scores(tables(order_headers=past)) == pytest.approx(scores(sample_dir), abs=1e-12)
+
+
+def test_few_examples_are_still_learned_from(spark, tables):
+    # Against any rule of thumb, it is those who ordered less who come back.
+    days = {n: [400, 100] if n < 29 else [400, 300, 250, 200] for n in range(58)}
+    days |= {100: [218], 101: [218, 118, 68, 18]}
+    orders = [
+        {"customer_id": n, "order_date": CUTOFF - timedelta(d)} for n in days for d in days[n]
+    ]
+    rows = records(repeat_order_propensity(spark, tables(order_headers=orders)))
+    scores = {row["customer_id"]: row["score"] for row in rows}
+    assert scores[100] > 0.9 > 0.1 > scores[101]
+
+
+def test_a_history_shorter_than_the_horizon_is_learned_from(spark, data_root, tables):
+    orders = load(data_root / "sf0.1", "order_headers")
+    recent = [order for order in orders if order["order_date"] >= CUTOFF - timedelta(180)]
+    rows = records(repeat_order_propensity(spark, tables(order_headers=recent)))
+    scores, labels, counts = (
+        [row[name] for row in rows] for name in ("score", "ordered_again", "prior_orders")
+    )
+    assert abs(sum(scores) - sum(labels)) < 0.1 * len(rows)
+    assert area_under_curve(scores, labels) >= area_under_curve(counts, labels) - 0.02
