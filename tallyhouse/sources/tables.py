@@ -2,16 +2,24 @@
 
 A data folder holds one Parquet file or folder per table, named ``<table>.parquet``. Storage
 enforces no constraints: any column but a table's id may be null, and foreign keys may dangle.
-Reports also take ``catalog:<database>`` in place of a folder, and then read that database's tables.
+In place of a folder, reports also take ``catalog:<database>`` for that database's tables, or
+``warehouse:<folder>`` for the raw tables as the jobs of that warehouse have changed them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import locate
+from tallyhouse.sources.splits import Split
+from tallyhouse.sources.warehouse import Warehouse
 
-CATALOG_PREFIX = "catalog:"
+CATALOG_PREFIX, WAREHOUSE_PREFIX = "catalog:", "warehouse:"
+# The warehouse table with the current level of each product whose stock has moved.
+STOCK = "stock"
+
+_RAW_FOLDER = "raw_folder"
 
 SCHEMAS = {
     "order_headers": """
@@ -71,18 +79,49 @@ SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies inside a data folder."""
-    if str(data_dir).startswith(CATALOG_PREFIX):
+    if str(data_dir).startswith((CATALOG_PREFIX, WAREHOUSE_PREFIX)):
         raise ValueError(f"This job reads the files of {name}, so it needs a data folder.")
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw table under its declared schema, which spares Spark a job to infer it."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Read a raw table under its declared schema, with any changes in ``warehouse_dir``."""
+    if str(data_dir).startswith(WAREHOUSE_PREFIX):
+        warehouse = Warehouse(spark, data_dir.removeprefix(WAREHOUSE_PREFIX))
+        if not warehouse.mark(_RAW_FOLDER):
+            raise ValueError(f"{warehouse.root} has taken over no raw table; name a data folder.")
+        return read_current(warehouse, warehouse.mark(_RAW_FOLDER), name)
+    if warehouse_dir:
+        return read_current(Warehouse(spark, warehouse_dir), data_dir, name)
     if str(data_dir).startswith(CATALOG_PREFIX):
         return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_current(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    """A raw table as a warehouse has changed it. Products come with their current stock."""
+    rows = read_table(warehouse.spark, data_dir, name)
+    if warehouse.mark(f"adopted:{name}"):
+        rows = warehouse.read(name).select(*rows.columns)
+    if name != "products" or STOCK not in warehouse:
+        return rows
+    levels = warehouse.read(STOCK).withColumnRenamed("stock_qty", "level")
+    current = F.coalesce("level", "stock_qty")
+    return rows.join(levels, "product_id", "left").withColumn("stock_qty", current).drop("level")
+
+
+def adopt_raw_table(
+    warehouse: Warehouse, data_dir: str, name: str, split: Split | None = None, added: str = ""
+) -> None:
+    """Let a warehouse keep the changes to a raw table from now on. ``added`` columns start null."""
+    if name not in warehouse:
+        schema = ", ".join(filter(None, [SCHEMAS[name], added]))
+        marks = {_RAW_FOLDER: str(data_dir), f"adopted:{name}": True}
+        warehouse.attach(name, table_path(data_dir, name), schema, split, marks)
+
+
 def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the raw tables that a data folder holds."""
     located = {name: locate(spark, table_path(data_dir, name)) for name in SCHEMAS}

@@ -3,6 +3,8 @@
 Parquet has no transactions, yet order lines must agree with stock after a crash. So a job writes
 its output to new folders and then publishes one small file that lists the folders of every
 table. Until that file appears, readers see the earlier state. Nothing is overwritten or removed.
+
+A large table is split into parts with a folder each, so a change can replace just some of them.
 """
 
 from __future__ import annotations
@@ -10,18 +12,22 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import locate, run_together, scratch_folder
+from tallyhouse.sources.splits import Section, Split
 
 logger = logging.getLogger(__name__)
 
+_PART = "_part"
+
 
 class CommitConflict(RuntimeError):
     """Another job committed after this one opened the warehouse. Open it again and rerun."""
@@ -59,23 +65,43 @@ class Warehouse:
         """The progress that a job recorded under ``name`` along with its last commit."""
         return self._marks.get(name, default)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as of this version. Later commits do not affect the returned DataFrame."""
+    def read(self, name: str, parts: Collection[int] | None = None) -> DataFrame:
+        """A table, or some of its parts, as of this version. Later commits do not affect it."""
         if name not in self:
             raise KeyError(f"No table {name!r} in {self.root}; it has {self.table_names}.")
-        table = self._tables[name]
+        table, base = self._tables[name], f"{self.root}/{name}"
         schema = StructType.fromJson(table["schema"])
-        parts = []
-        if table["attached"]:
-            parts.append(self.spark.read.schema(schema).parquet(table["attached"]))
-        if table["folders"]:
-            base = f"{self.root}/{name}"
-            reader = self.spark.read.schema(schema).option("basePath", base)
-            written = reader.parquet(*(f"{base}/{folder}" for folder in table["folders"]))
-            parts.append(written.select(*schema.names))
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def attach(self, name: str, path: str, schema: StructType | str) -> None:
+        folders = [f"{base}/{f}" for f in table["folders"] if parts is None or _part_of(f) in parts]
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        rows = reader.parquet(*folders).select(*schema.names) if folders else no_rows(
+            self.spark, schema
+        )
+        if not table["attached"]:
+            return rows
+        attached = self.spark.read.schema(schema).parquet(table["attached"])
+        if parts is not None:
+            attached = attached.where(
+                Split(*table["split"]).lies_in({*parts} - {*table["rewritten"]})
+            )
+        elif table["rewritten"]:
+            attached = attached.where(~Split(*table["split"]).part().isin(table["rewritten"]))
+        return attached.unionByName(rows)
+
+    def section(self, name: str, keys: DataFrame) -> Section:
+        """The parts of a table in which the rows of ``keys`` belong; all, if it is not split."""
+        if not (split := self._tables[name]["split"]):
+            return Section(self.read(name))
+        parts = frozenset(row[0] for row in keys.select(Split(*split).part()).distinct().collect())
+        return Section(self.read(name, parts), parts)
+
+    def attach(
+        self,
+        name: str,
+        path: str,
+        schema: StructType | str,
+        split: Split | None = None,
+        marks: Mapping[str, Any] | None = None,
+    ) -> None:
         """Adopt Parquet data that lies elsewhere as a new table's first rows, without a copy.
 
         The warehouse never writes to ``path``, and nothing else should from now on.
@@ -84,38 +110,42 @@ class Warehouse:
             raise ValueError(f"Table {name!r} already exists in {self.root}.")
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
-        self._publish({name: {**_new_table(schema, ()), "attached": path}}, {})
+        self._publish({name: {**_new_table(schema, (), split), "attached": path}}, marks or {})
 
     def commit(
         self,
         *,
-        replace: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame | Section] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         marks: Mapping[str, Any] | None = None,
         partition_by: Mapping[str, Sequence[str]] | None = None,
+        split_by: Mapping[str, Split] | None = None,
     ) -> None:
-        """Replace some tables, append to others and record ``marks``, all or nothing.
+        """Replace some tables or sections, append to others and record ``marks``, all or nothing.
 
-        A missing table is created, partitioned by its columns in ``partition_by`` if it has any.
+        A missing table is created, laid out as ``partition_by`` and ``split_by`` say of it.
         """
         replace, append = replace or {}, append or {}
         if both := replace.keys() & append.keys():
             raise ValueError(f"Cannot both replace and append to {sorted(both)}.")
-        folder = f"_commit=v{self.version + 1}-{uuid.uuid4().hex}"
-        tables, writes = {}, []
-        for name, rows in {**replace, **append}.items():
+        # To append is to replace no part.
+        changes = {name: Section(rows, frozenset()) for name, rows in append.items()}
+        changes |= {
+            n: new if isinstance(new, Section) else Section(new) for n, new in replace.items()
+        }
+        folder, writes = f"_commit=v{self.version + 1}-{uuid.uuid4().hex}", []
+        for name, (rows, parts) in changes.items():
             table = self._tables.get(name)
             if table is None:
-                table = _new_table(rows.schema, (partition_by or {}).get(name, ()))
-            elif name in replace:
-                table = _new_table(rows.schema, table["partition_by"])
+                layout = (partition_by or {}).get(name, ()), (split_by or {}).get(name)
+                table = _new_table(rows.schema, *layout)
+            elif parts is None:
+                table = _new_table(rows.schema, table["partition_by"], table["split"])
             else:
                 _require_same_columns(name, StructType.fromJson(table["schema"]), rows)
-            tables[name] = {**table, "folders": [*table["folders"], folder]}
-            path = f"{self.root}/{name}/{folder}"
-            writes.append(partial(_write, rows, path, table["partition_by"]))
-        run_together(self.spark, writes)
-        self._publish(tables, marks or {})
+                table = _without_parts(table, parts)
+            writes.append(partial(_write, rows, table, f"{self.root}/{name}", folder))
+        self._publish(dict(zip(changes, run_together(self.spark, writes))), marks or {})
 
     def compact(self, name: str, sort_by: Sequence[str] = ()) -> None:
         """Rewrite a table that many small appends have fragmented as evenly sized files.
@@ -138,26 +168,51 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
-def _new_table(schema: StructType, partition_by: Sequence[str]) -> dict:
+def _new_table(schema: StructType, partition_by: Sequence[str], split: Sequence | None) -> dict:
     return {
         "schema": schema.jsonValue(),
         "partition_by": list(partition_by),
+        "split": split,
         "attached": None,
+        "rewritten": [],
         "folders": [],
     }
 
 
+def _without_parts(table: dict, parts: Collection[int]) -> dict:
+    """A table's entry with some parts emptied. ``rewritten`` hides their attached rows."""
+    return {
+        **table,
+        "folders": [folder for folder in table["folders"] if _part_of(folder) not in parts],
+        "rewritten": sorted({*table["rewritten"], *parts}) if table["attached"] else [],
+    }
+
+
+def _part_of(folder: str) -> int | None:
+    number = folder.partition(f"/{_PART}=")[2]
+    return int(number) if number else None
+
+
 def _require_same_columns(name: str, stored: StructType, rows: DataFrame) -> None:
     expected = {field.name: field.dataType.simpleString() for field in stored}
     if expected != dict(rows.dtypes):
         raise ValueError(f"Table {name!r} has columns {expected}, not {dict(rows.dtypes)}.")
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    if partition_by:
+def _write(rows: DataFrame, table: dict, base: str, folder: str) -> dict:
+    """Write ``rows`` to a new folder, and return the table's entry with them added."""
+    columns, written = table["partition_by"], [folder]
+    if table["split"]:
+        rows, columns = rows.withColumn(_PART, Split(*table["split"]).part()), [_PART, *columns]
+    if columns:
         # Rebalancing gathers each partition into few files, yet splits one that is too large.
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.parquet(path, partitionBy=partition_by or None)
+        rows = rows.hint("rebalance", *map(F.col, columns))
+    rows.write.parquet(f"{base}/{folder}", partitionBy=columns or None)
+    if table["split"]:
+        file_system, path = locate(rows.sparkSession, f"{base}/{folder}")
+        names = (entry.getPath().getName() for entry in file_system.listStatus(path))
+        written = [f"{folder}/{name}" for name in names if name.startswith(_PART)]
+    return {**table, "folders": [*table["folders"], *written]}
 
 
 class _CommitFiles:

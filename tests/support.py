@@ -123,5 +123,13 @@ def stopped_at_commit(number: int = 1, after_publishing: bool = False):
             yield
 
 
+def rewritten_parts(warehouse: Warehouse, name: str) -> tuple[int, int]:
+    """How many of a table's files the last commit let go of, and how many it kept."""
+    latest = reopened(warehouse)
+    earlier = Warehouse(warehouse.spark, warehouse.root, latest.version - 1)
+    before, after = ({*view.read(name).inputFiles()} for view in (earlier, latest))
+    return len(before - after), len(before & after)
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.root)
