@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.constraints import rows_with_new_keys, with_declared_types
 from tallyhouse.operators.ordering import Order, number_rows, with_next_keys
 from tallyhouse.session import checkpoint
-from tallyhouse.sources.delimited import MALFORMED, read_delimited
+from tallyhouse.sources.delimited import MALFORMED, SOURCE_FILE, list_files, read_delimited
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -32,14 +32,15 @@ def load_text_files(
     """Create ``table`` from a batch of text files under ``schema``, or append them to it.
 
     A record that does not fit is set aside with its text and the reason, never loaded with nulls.
-    A ``path`` that has been loaded into this table before is skipped.
+    ``path`` is a file, a folder or a pattern. Each file is loaded once, however it is named.
     """
     loaded = warehouse.mark(f"files:{table}", [])
-    if path in loaded:
+    files = sorted({*list_files(warehouse.spark, path)} - {*loaded})
+    if not files and table in warehouse:
         return
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    records = read_delimited(warehouse.spark, path, schema.names, separator, escaped)
+    records = read_delimited(warehouse.spark, files, schema.names, separator, escaped)
     reason = F.when(F.col(MALFORMED).isNotNull(), "wrong number of fields").when(
         F.col("misfits") != "", F.concat(F.lit("wrong type: "), "misfits")
     )
@@ -47,13 +48,14 @@ def load_text_files(
     checked = checkpoint(
         with_declared_types(records, schema)
         .withColumn("reason", reason)
-        .select("typed", "reason", F.when(F.col("reason").isNotNull(), text).alias("record"))
+        .withColumn("record", F.when(F.col("reason").isNotNull(), text))
+        .select("typed", "reason", "record", SOURCE_FILE)
     )
     fits = F.col("reason").isNull()
-    rejects = checked.where(~fits).select(F.lit(path).alias("path"), "record", "reason")
+    rejects = checked.where(~fits).select(F.col(SOURCE_FILE).alias("path"), "record", "reason")
     warehouse.commit(
         append={table: checked.where(fits).select("typed.*"), rejects_table(table): rejects},
-        marks={f"files:{table}": [*loaded, path]},
+        marks={f"files:{table}": [*loaded, *files]},
         partition_by={table: partition_by},
     )
 

@@ -3,22 +3,28 @@ r"""Comma-separated text in UTF-8, with a header line and quotes as in RFC 4180.
 An empty field is null, whereas ``""`` is empty text. There are two forms:
 
 * Plain files, as other tools write them, may have line breaks inside quotes. Such a file cannot
-  be split, so one task reads it whole. Inside quotes, Spark's parser may drop NUL characters, and
-  reads the file's own line ending as a line feed.
+  be split, so one task reads it whole. Lines end in LF or CRLF, and quoted line breaks are kept as
+  they are. Spark's parser may drop NUL characters, and in a CRLF file a lone CR that ends an
+  otherwise ordinary last field cannot be told from the line ending.
 * Escaped files spell line breaks, NUL, the byte order mark and the backslash with a backslash.
   Each record is one line, so a file of any size is read in parallel, and all text survives.
 """
 
 from __future__ import annotations
 
+import csv
+import re
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-MALFORMED = "malformed_record"
+from tallyhouse.session import locate
+
+MALFORMED, SOURCE_FILE = "malformed_record", "source_file"
 
 _DIALECT = {
     "header": True,
@@ -26,6 +32,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_HEADER_BYTES = 2**16
 _SPELLINGS = {"\n": r"\n", "\r": r"\r", "\0": r"\0", "\N{BYTE ORDER MARK}": r"\m"}
 _ESCAPE = {"\\": r"\\", **_SPELLINGS}
 # A doubled backslash is parked as \b, so that its second half cannot start another escape.
@@ -41,29 +48,69 @@ def write_delimited(df: DataFrame, path: str, separator: str = ",", escaped: boo
     writer.csv(path, sep=separator, lineSep="\n")
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The full paths of the files that a file name, a folder or a pattern stands for."""
+    return [unquote(uri) for uri in spark.read.text(path).inputFiles()]
+
+
 def read_delimited(
     spark: SparkSession,
-    path: str,
+    files: Sequence[str],
     columns: Sequence[str],
     separator: str = ",",
     escaped: bool = False,
 ) -> DataFrame:
-    """Read ``columns`` as text, and in ``malformed_record`` any record with other fields.
+    """Read ``columns`` as text, with their ``source_file``, from files that ``list_files`` gave.
 
-    A header that names other columns fails the read.
+    A record with other fields comes as ``malformed_record``. A header that names other columns
+    fails the read.
     """
-    records = spark.read.options(**_DIALECT).csv(
-        path,
-        schema=StructType([StructField(name, StringType()) for name in (*columns, MALFORMED)]),
-        sep=separator,
-        multiLine=not escaped,
-        enforceSchema=False,
-        columnNameOfCorruptRecord=MALFORMED,
-        # Spark turns empty fields into this marker and the marker into null. The default
-        # marker is the empty text, which would turn "" into null as well.
-        nullValue=uuid.uuid4().hex,
+
+    def read(paths: Sequence[str], **options: object) -> DataFrame:
+        records = spark.read.options(**_DIALECT, **options).csv(
+            [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths],
+            schema=StructType([StructField(name, StringType()) for name in (*columns, MALFORMED)]),
+            sep=separator,
+            columnNameOfCorruptRecord=MALFORMED,
+            # Spark turns empty fields into this marker and the marker into null. The default
+            # marker is the empty text, which would turn "" into null as well.
+            nullValue=uuid.uuid4().hex,
+        )
+        return records.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+    if escaped:
+        records = read(files, enforceSchema=False)
+        return records.withColumns({name: _unescaped(name) for name in columns})
+
+    # Left to find the line ending itself, the parser would rewrite it inside quotes too.
+    with_cr = {
+        path for path in files if _checked_header(spark, path, columns, separator).endswith("\r")
+    }
+    lf, crlf = (
+        read(sorted(paths), multiLine=True, lineSep="\n") for paths in ({*files} - with_cr, with_cr)
     )
-    return records.withColumns({name: _unescaped(name) for name in columns}) if escaped else records
+    last = F.col(columns[-1])
+    is_unquoted = last.rlike(rf'\A[^"\r\n\Q{separator}\E]*\r\z')
+    trimmed = F.when(is_unquoted, F.nullif(F.rtrim(last, F.lit("\r")), F.lit(""))).otherwise(last)
+    return lf.union(crlf.withColumn(columns[-1], trimmed))
+
+
+def _checked_header(spark: SparkSession, path: str, columns: Sequence[str], separator: str) -> str:
+    """A file's first line up to its line feed, which must name ``columns`` unless it is empty."""
+    file_system, located = locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    stream = file_system.open(located)
+    if codec := codecs.getCodec(located):
+        stream = codec.createInputStream(stream)
+    try:
+        start = bytes(stream.readNBytes(_HEADER_BYTES))
+    finally:
+        stream.close()
+    header = start.partition(b"\n")[0].decode("utf-8-sig", "replace")
+    names = next(csv.reader(header.splitlines(), delimiter=separator), [])
+    if start and ("\r" in header[:-1] or [*map(str.lower, names)] != [*map(str.lower, columns)]):
+        raise ValueError(f"{path} does not begin with a line that names {list(columns)}.")
+    return header
 
 
 def _unescaped(name: str) -> Column:
