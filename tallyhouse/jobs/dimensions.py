@@ -1,12 +1,15 @@
-"""Loading extracts into stored slowly changing dimensions."""
+"""Loading extracts into stored slowly changing dimensions.
+
+Every loaded row is kept in a journal. When rows arrive for an extract that is not the newest, the
+keys that they name are built again from the journal, so the result is as if nothing had come late.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +23,8 @@ from tallyhouse.operators.dimensions import (
     DimensionSpec,
     DimensionTables,
 )
-from tallyhouse.session import run_together
+from tallyhouse.operators.joins import in_range_of
+from tallyhouse.session import run_together, stage
 from tallyhouse.sources.warehouse import Warehouse
 
 PERSON = DimensionSpec(
@@ -43,6 +47,11 @@ def load_log_table(spec: DimensionSpec) -> str:
     return f"dim_{spec.name}_load_log"
 
 
+def journal_table(spec: DimensionSpec) -> str:
+    """The name of the table of all rows loaded, each with the ``scd_types`` that it went into."""
+    return f"dim_{spec.name}_journal"
+
+
 def read_dimension(
     warehouse: Warehouse, spec: DimensionSpec, scd_type: int
 ) -> DimensionTables | None:
@@ -57,17 +66,10 @@ def load_extract(
 ) -> None:
     """Load one copy of the source table, taken at ``as_of``, into a stored dimension.
 
-    Loading it again does nothing. History cannot be rewritten, so an extract is refused if it was
-    skipped and a newer one has been loaded since.
+    Loading it again does nothing. It may be older than the last one loaded, or a part of one.
     """
-    through = _loaded_through(warehouse, spec, scd_type)
-    if through is None or as_of > through:
-        stamped = extract.withColumn(spec.as_of, time_literal(as_of))
-        _load(warehouse, stamped, as_of, [SCD_TYPES[scd_type](spec)])
-        return
-    logged = (F.col(spec.as_of) == time_literal(as_of)) & (F.col("scd_type") == scd_type)
-    if warehouse.read(load_log_table(spec)).where(logged).isEmpty() and not extract.isEmpty():
-        raise ValueError(f"The extract of {as_of} comes too late: {through} is already loaded.")
+    stamped = extract.withColumn(spec.as_of, time_literal(as_of))
+    load_pending_extracts(warehouse, stamped, spec, [scd_type])
 
 
 def load_pending_extracts(
@@ -77,11 +79,12 @@ def load_pending_extracts(
     scd_types: Iterable[int] = tuple(SCD_TYPES),
     extracts_per_commit: int | None = None,
 ) -> None:
-    """Bring dimensions up to date with all extracts newer than the last one they have loaded.
+    """Bring dimensions up to date with all rows of ``extracts`` that they have not yet loaded.
 
-    The result is that of loading them one by one, oldest first. Every commit rewrites a dimension,
-    so by default all go into one; ``extracts_per_commit`` bounds what a stop can lose instead. The
-    next run goes on from the last finished commit.
+    The result is that of loading all extracts one by one, oldest first, however late their rows
+    came. Every commit rewrites a dimension, so by default all new extracts go into one;
+    ``extracts_per_commit`` bounds what a stop can lose instead. The next run goes on from the last
+    finished commit.
     """
     if extracts_per_commit is not None and extracts_per_commit < 1:
         raise ValueError("A commit takes at least one extract.")
@@ -89,6 +92,10 @@ def load_pending_extracts(
     newest = newest_extract(extracts, spec)
     for dimensions in _groups_in_step(warehouse, spec, scd_types):
         through = _loaded_through(warehouse, spec, dimensions[0].scd_type)
+        if through:
+            _load_late(
+                warehouse, extracts.where(as_of <= time_literal(through)), through, dimensions
+            )
         while newest and (through is None or through < newest):
             pending = extracts.where(as_of > time_literal(through)) if through else extracts
             through = newest
@@ -142,27 +149,66 @@ def _load(
         partial(each.merge, stored[each] if each.replaces_values else None, changes)
         for each in dimensions
     ]
-    replace, append, marks = {}, {load_log_table(spec): _log_rows(extracts, changes, stored)}, {}
-    progress = {"through": through and through.isoformat(), "load": uuid.uuid4().hex}
-    for dimension, tables in zip(dimensions, run_together(warehouse.spark, merges)):
+    merged = dict(zip(dimensions, run_together(warehouse.spark, merges)))
+    appended = {each: merged.pop(each) for each in dimensions if not each.replaces_values}
+    _commit(warehouse, extracts, _counts(extracts, changes, spec), through, merged, appended)
+
+
+def _load_late(
+    warehouse: Warehouse, rows: DataFrame, through: datetime, dimensions: Sequence[Dimension]
+) -> None:
+    """Restate the keys of those ``rows`` that the journal lacks."""
+    lead = max(dimensions, key=lambda each: each.replaces_values)
+    spec, columns = lead.spec, [*lead.spec.columns, lead.spec.as_of]
+    journal = warehouse.read(journal_table(spec))
+    loaded = journal.where(F.array_contains("scd_types", lead.scd_type)).select(*columns)
+    late = stage(rows.select(*columns).subtract(loaded.where(in_range_of(rows, spec.as_of))))
+    if late.isEmpty():
+        return
+    before = stage(loaded.join(late, list(spec.key), "left_semi"))
+    after = before.unionByName(late)
+    changes = lead.changes(None, after)
+    taken_back = _counts(before, lead.changes(None, before), spec).withColumns(
+        {name: -F.col(name) for name in ("keys", "new", "changed")}
+    )
+    restatements = [
+        partial(each.restate, read_dimension(warehouse, spec, each.scd_type), changes)
+        for each in dimensions
+    ]
+    restated = dict(zip(dimensions, run_together(warehouse.spark, restatements)))
+    _commit(warehouse, late, _counts(after, changes, spec).union(taken_back), through, restated, {})
+
+
+def _commit(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    counts: DataFrame,
+    through: datetime | None,
+    replaced: dict[Dimension, DimensionTables],
+    appended: dict[Dimension, DimensionTables],
+) -> None:
+    """Publish dimensions together with the ``rows`` that they took in and the log of that."""
+    dimensions = [*replaced, *appended]
+    spec, scd_types = dimensions[0].spec, F.lit([each.scd_type for each in dimensions])
+    replace = {load_log_table(spec): _load_log(warehouse, counts, dimensions)}
+    append = {
+        journal_table(spec): rows.select(*spec.columns, spec.as_of, scd_types.alias("scd_types"))
+    }
+    marks, progress = {}, {"through": through and through.isoformat(), "load": uuid.uuid4().hex}
+    for dimension, tables in (replaced | appended).items():
         name = dimension_table(spec, dimension.scd_type)
-        (replace if dimension.replaces_values else append)[name] = tables.main
+        (replace if dimension in replaced else append)[name] = tables.main
         if tables.history is not None:
             replace[f"{name}_history"] = tables.history
         marks[name] = progress
     warehouse.commit(replace=replace, append=append, marks=marks)
 
 
-def _log_rows(
-    extracts: DataFrame, changes: DataFrame, stored: Mapping[Dimension, DimensionTables | None]
-) -> DataFrame:
-    """One row per extract and dimension, saying what the one did to the other."""
-    spec = next(iter(stored)).spec
-    change_type, nothing = F.col("change_type"), F.lit(0).cast("long")
+def _counts(extracts: DataFrame, changes: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Per extract: its distinct ``keys``, and how many of them were ``new`` and ``changed``."""
+    change_type = F.col("change_type")
     labels = changes.select(F.col("start_date").alias(spec.as_of), change_type)
-    # This window has one row per extract.
-    so_far = Window.orderBy(spec.as_of)
-    counts = (
+    return (
         extracts.select(spec.as_of, *spec.key)
         .distinct()
         .unionByName(labels, allowMissingColumns=True)
@@ -172,22 +218,30 @@ def _log_rows(
             F.count_if(change_type == NEW).alias("new"),
             F.count_if(change_type == CHANGED).alias("changed"),
         )
-        .withColumns({f"all_{name}": F.sum(name).over(so_far) for name in ("new", "changed")})
     )
 
-    def entry(dimension: Dimension, tables: DimensionTables | None) -> Column:
-        changed = F.col("changed") if dimension.replaces_values else nothing
-        size = F.col("all_new") + (F.col("all_changed") if dimension.keeps_versions else nothing)
-        if tables is not None:
-            versions = tables.main if tables.history is None else tables.history
-            size += versions.select(F.count("*")).scalar()
-        return F.struct(
-            F.lit(dimension.scd_type).alias("scd_type"),
-            F.col("new").alias("new_keys"),
-            changed.alias("changed_keys"),
-            (F.col("keys") - F.col("new") - changed).alias("unchanged_keys"),
-            size.alias("total_rows"),
-        )
 
-    entries = F.array(*starmap(entry, stored.items()))
-    return counts.withColumn("entries", entries).select(spec.as_of, F.inline("entries"))
+def _load_log(
+    warehouse: Warehouse, counts: DataFrame, dimensions: Sequence[Dimension]
+) -> DataFrame:
+    """One row per extract and dimension, saying what the one did to the other, ``counts`` added."""
+    spec, figures = dimensions[0].spec, ("new_keys", "changed_keys", "unchanged_keys")
+
+    def entry(dimension: Dimension) -> Column:
+        changed = F.col("changed") if dimension.replaces_values else F.lit(0).cast("long")
+        values = F.col("new"), changed, F.col("keys") - F.col("new") - changed
+        named = (value.alias(name) for value, name in zip(values, figures))
+        return F.struct(F.lit(dimension.scd_type).alias("scd_type"), *named)
+
+    entries = counts.withColumn("entries", F.array(*map(entry, dimensions)))
+    log = entries.select(spec.as_of, F.inline("entries"))
+    if load_log_table(spec) in warehouse:
+        log = log.unionByName(warehouse.read(load_log_table(spec)).drop("total_rows"))
+    versioned = [scd_type for scd_type, kind in SCD_TYPES.items() if kind.keeps_versions]
+    versions = F.when(F.col("scd_type").isin(versioned), F.col("changed_keys")).otherwise(0)
+    so_far = Window.partitionBy("scd_type").orderBy(spec.as_of)
+    return (
+        log.groupBy(spec.as_of, "scd_type")
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .withColumn("total_rows", F.sum(F.col("new_keys") + versions).over(so_far))
+    )

@@ -1,24 +1,31 @@
-"""Loading the date dimension and the sales fact table."""
+"""Loading the sales star: a date dimension, the type 2 person dimension and the sales facts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_key, day_literal, day_of
-from tallyhouse.functions.logic import holds
+from tallyhouse.functions.logic import holds, or_zero
+from tallyhouse.jobs.dimensions import PERSON, dimension_table, load_pending_extracts
 from tallyhouse.operators.calendar_days import days_of_years
-from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.joins import in_range_of, join_summary, literal_bounds
 from tallyhouse.session import stage
+from tallyhouse.sources.splits import Split
 from tallyhouse.sources.warehouse import Warehouse
 
 DIM_DATE = "dim_date"
+DIM_PERSON = dimension_table(PERSON, 2)
 FACT_SALES = "fact_sales"
 LINES_WITHOUT_HEADER = "fact_sales_rejects"
 
+# How far apart the date keys of successive periods lie.
+_PERIOD_WIDTHS = {"day": 1, "month": 100, "year": 10_000}
+_VERSION = ("person_sk", "version_start", "email_promotion")
+_ALIGNED_THROUGH = "fact_sales:person_sk"
+
 
 def load_year(warehouse: Warehouse, day: date | str) -> None:
     """Add every day of the year in which ``day`` lies to the date dimension, unless it is there."""
@@ -27,59 +34,137 @@ def load_year(warehouse: Warehouse, day: date | str) -> None:
 
 def load_years(warehouse: Warehouse, df: DataFrame, moment: str) -> None:
     """Add every year that occurs in the column ``moment`` and is not yet in the date dimension."""
-    years = df.select(F.year(day_of(moment)).alias("calendar_year")).distinct()
-    if DIM_DATE in warehouse:
-        years = years.join(warehouse.read(DIM_DATE), "calendar_year", "left_anti")
-    warehouse.commit(append={DIM_DATE: days_of_years(years)})
+    warehouse.commit(append={DIM_DATE: _missing_days(warehouse, df, moment)})
 
 
-def load_sales_facts(
+def load_star(
     warehouse: Warehouse,
     lines: DataFrame,
     headers: DataFrame,
     customers: DataFrame,
-    person_versions: DataFrame,
-    partition_by: Sequence[str] = (),
+    extracts: DataFrame,
+    period: str = "year",
 ) -> None:
-    """Append the order lines that are not yet in the fact table.
+    """Bring both dimensions up to date, and append the order lines that are not yet facts.
 
-    Each is tied to its day and to the version of its customer's contact that was in force when
-    the order was placed. Lines without a header are set aside, and tried again by the next load.
+    A fact refers to its day by ``sk_date``, and by ``person_sk`` to the version of its customer's
+    contact that was in force when the order was placed. Lines without a header are set aside, and
+    tried again by the next load. A new fact table is partitioned by day, month or year.
     """
+    if period not in _PERIOD_WIDTHS:
+        raise ValueError(f"Facts are partitioned by one of {list(_PERIOD_WIDTHS)}, not {period!r}.")
+    take_extracts(warehouse, extracts)
     if FACT_SALES in warehouse:
-        waiting = warehouse.read(LINES_WITHOUT_HEADER).join(lines, "line_id", "left_anti")
-        lines = lines.unionByName(waiting.drop("reason"))
-        lines = lines.join(warehouse.read(FACT_SALES), "line_id", "left_anti")
+        lines = _new_lines(warehouse, lines)
+        headers = stage(
+            headers.where(in_range_of(lines, "order_id")).join(lines, "order_id", "semi")
+        )
 
-    versions = person_versions.select(
-        "person_id", F.col("start_date").alias("version_start"), "end_date", "email_promotion"
-    )
-    placed = F.col("order_date")
-    in_force = [F.col("version_start") <= placed, ~holds(F.col("end_date") <= placed)]
     buyers = headers.select("order_id", "customer_id", "order_date").join(
         customers.select("customer_id", "person_id"), "customer_id", "left"
     )
-    orders = join_summary(buyers, versions, ["person_id"], "left", in_force)
-    facts = lines.join(orders, "order_id").select(
+    facts = lines.join(_with_version(buyers, warehouse.read(DIM_PERSON)), "order_id").select(
         "line_id",
         "order_id",
         date_key("order_date").alias("sk_date"),
+        "order_date",
         "customer_id",
         "person_id",
-        "version_start",
-        "email_promotion",
+        *_VERSION,
         "product_id",
         "qty",
         "line_total",
     )
     orphans = _without_header(lines, headers).withColumn("reason", F.lit("no_header"))
     warehouse.commit(
-        append={FACT_SALES: facts},
+        append={FACT_SALES: facts, DIM_DATE: _missing_days(warehouse, headers, "order_date")},
         replace={LINES_WITHOUT_HEADER: orphans},
-        partition_by={FACT_SALES: partition_by},
+        marks={_ALIGNED_THROUGH: _highest_person_key(warehouse)},
+        split_by={FACT_SALES: Split("sk_date", _PERIOD_WIDTHS[period])},
     )
 
 
+def take_extracts(warehouse: Warehouse, extracts: DataFrame) -> None:
+    """Load person rows of any date, late ones too, and move stored facts to their right versions.
+
+    Every change to a person adds a version under a higher key. So the highest key that the facts
+    have been aligned with tells whose facts to look at, even after a stop between the two commits.
+    Only partitions in which a fact moves are rewritten.
+    """
+    load_pending_extracts(warehouse, extracts, PERSON, [2])
+    if FACT_SALES not in warehouse:
+        return
+    aligned, highest = warehouse.mark(_ALIGNED_THROUGH), _highest_person_key(warehouse)
+    if aligned == highest:
+        return
+    versions = warehouse.read(DIM_PERSON)
+    added = stage(versions.where(F.col("person_sk") > aligned).select("person_id", "start_date"))
+    earliest, _ = literal_bounds(added, "start_date")
+    suspects = (
+        warehouse.read(FACT_SALES)
+        .where(F.col("sk_date") >= date_key(earliest))
+        .join(added, "person_id", "left_semi")
+        .withColumnRenamed("person_sk", "former_sk")
+        .drop(*_VERSION)
+    )
+    placed = _with_version(suspects, versions.join(added, "person_id", "left_semi"))
+    moved = stage(
+        placed.where(~F.col("person_sk").eqNullSafe(F.col("former_sk"))).drop("former_sk")
+    )
+    revised = warehouse.section(FACT_SALES, moved).with_keys_replaced(
+        moved.select("line_id"), moved
+    )
+    warehouse.commit(replace={FACT_SALES: revised}, marks={_ALIGNED_THROUGH: highest})
+
+
+def restatement_report(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Compare two versions of a warehouse: each person version's fate, and its facts in both."""
+
+    def standing(warehouse: Warehouse, name: str) -> DataFrame:
+        counts = warehouse.read(FACT_SALES).groupBy("person_sk").agg(F.count("*").alias("lines"))
+        state = F.struct("end_date", "email_promotion", or_zero("lines").alias("lines"))
+        versions = warehouse.read(DIM_PERSON).join(counts, "person_sk", "left")
+        return versions.select("person_id", "start_date", state.alias(name))
+
+    status = F.when(F.isnull("old"), "added").when(F.isnull("new"), "withdrawn").otherwise("kept")
+    both = standing(before, "old").join(standing(after, "new"), ["person_id", "start_date"], "full")
+    return both.select(
+        "person_id",
+        "start_date",
+        "new.end_date",
+        F.coalesce("new", "old")["email_promotion"].alias("email_promotion"),
+        status.alias("status"),
+        or_zero("old.lines").alias("lines_before"),
+        or_zero("new.lines").alias("lines_after"),
+    )
+
+
+def _missing_days(warehouse: Warehouse, df: DataFrame, moment: str) -> DataFrame:
+    years = df.select(F.year(day_of(moment)).alias("calendar_year")).distinct()
+    if DIM_DATE in warehouse:
+        years = years.join(warehouse.read(DIM_DATE), "calendar_year", "left_anti")
+    return days_of_years(years)
+
+
+def _new_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The lines that are not yet facts, and those still waiting for a header, computed once."""
+    loaded = warehouse.read(FACT_SALES).where(in_range_of(lines, "line_id"))
+    waiting = warehouse.read(LINES_WITHOUT_HEADER).join(lines, "line_id", "left_anti")
+    return stage(lines.join(loaded, "line_id", "left_anti").unionByName(waiting.drop("reason")))
+
+
+def _with_version(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    spans = versions.withColumnRenamed("start_date", "version_start")
+    placed = F.col("order_date")
+    in_force = [F.col("version_start") <= placed, ~holds(F.col("end_date") <= placed)]
+    spans = spans.select("person_id", *_VERSION, "end_date")
+    return join_summary(orders, spans, ["person_id"], "left", in_force).drop("end_date")
+
+
+def _highest_person_key(warehouse: Warehouse) -> int:
+    return warehouse.read(DIM_PERSON).select(or_zero(F.max("person_sk"))).first()[0]
+
+
 def _without_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Find the missing orders by id alone. They are usually so few that lines need no shuffle."""
     missing = (

@@ -61,9 +61,9 @@ def classify(
 ) -> DataFrame:
     """Label each distinct row of ``extracts`` with its ``change_type`` and ``previous`` value.
 
-    ``stored`` has a row for each known key with its ``tracked_value``; further rows of that key
-    must hold null there. These rows go before the extracts in each key's window. Copies are
-    dropped first, so a window has at most one row per extract.
+    ``stored`` has one row for each known key, with its ``tracked_value``. It goes before the
+    extracts in that key's window. Copies are dropped first, so a window has at most one row per
+    extract.
     """
     key, as_of, value = list(spec.key), F.col(spec.as_of), F.col("tracked_value")
     rows = extracts.select(*spec.columns, spec.as_of).distinct()
@@ -137,6 +137,18 @@ class Dimension(ABC):
         """The tables after loading ``extracts``, which must be newer than all loaded so far."""
         return self.merge(tables, self.changes(tables, extracts))
 
+    def restate(self, tables: DimensionTables, changes: DataFrame) -> DimensionTables:
+        """The tables with some keys built anew from all their ``changes``, from the first on.
+
+        A version that still starts at the same time keeps its surrogate key. A version is only
+        withdrawn for one that is added, so the highest key never falls and none is given twice.
+        """
+        keys = changes.select(*self.spec.key)
+        pairs = zip(tables, self.merge(None, changes))
+        return DimensionTables(
+            *(_with_keys_rebuilt(old, new, keys) for old, new in pairs if old is not None)
+        )
+
     def changes(self, tables: DimensionTables | None, extracts: DataFrame) -> DataFrame:
         """The New and Changed rows of ``extracts``, computed once for the merge to reread."""
         return checkpoint(only_changes(self.classify(tables, extracts), self.spec))
@@ -262,7 +274,18 @@ def _current_and_previous(spec: DimensionSpec) -> dict[str, Column]:
 def _open_values(versions: DataFrame, spec: DimensionSpec, prefix: str = "") -> DataFrame:
     """Each key's current value. A key whose versions have all expired is never reopened."""
     current = F.when(F.col("end_date").isNull(), _tracked_value(spec, prefix))
-    return versions.select(*spec.key, current.alias("tracked_value"))
+    return versions.groupBy(*spec.key).agg(F.max(current).alias("tracked_value"))
+
+
+def _with_keys_rebuilt(stored: DataFrame, rebuilt: DataFrame, keys: DataFrame) -> DataFrame:
+    if "start_date" in stored.columns:
+        surrogate_key, version = stored.columns[0], ["start_date", *keys.columns]
+        given = stored.join(keys, keys.columns, "left_semi").select(surrogate_key, *version)
+        matched = checkpoint(rebuilt.drop(surrogate_key).join(given, version, "left"))
+        is_added = F.col(surrogate_key).isNull()
+        added = with_next_keys(matched.where(is_added), stored, surrogate_key, version)
+        rebuilt = matched.where(~is_added).unionByName(added)
+    return stored.join(keys, keys.columns, "left_anti").select(*stored.columns).unionByName(rebuilt)
 
 
 def _as_versions(changes: DataFrame, columns: Sequence[str]) -> DataFrame:

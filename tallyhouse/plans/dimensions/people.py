@@ -5,21 +5,20 @@ The tracked column is the email preference. Apart from type 4, a move to or from
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal
-from tallyhouse.jobs.dimensions import (
-    PERSON,
-    load_extract,
-    load_log_table,
-    load_pending_extracts,
-    newest_extract,
-    read_dimension,
+from tallyhouse.jobs.dimensions import PERSON, load_log_table, load_pending_extracts, read_dimension
+from tallyhouse.operators.dimensions import (
+    DimensionSpec,
+    DimensionTables,
+    current_rows,
+    rows_in_force,
 )
-from tallyhouse.operators.dimensions import DimensionTables, current_rows, rows_in_force
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -45,6 +44,22 @@ def scd2_version_load(
     return _load(spark, data_dir, warehouse_dir, 2).main
 
 
+def scd2_null_safe_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    tracked: Sequence[str] = ("first_name", "last_name", "email_promotion"),
+) -> DataFrame:
+    """Load a type 2 dimension that tracks several columns, counting moves to and from null too."""
+    copied = [name for name in PERSON.columns if name not in (*PERSON.key, *tracked)]
+    spec = replace(
+        PERSON, name="person_details", tracked=tracked, descriptive=copied, null_safe=True
+    )
+    versions = _load(spark, data_dir, warehouse_dir, 2, spec).main
+    return versions.withColumnRenamed(f"{spec.name}_sk", "person_sk")
+
+
 def current_person_snapshot(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -105,16 +120,13 @@ def dimension_refresh(
 
 
 def _load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, scd_type: int
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    scd_type: int,
+    spec: DimensionSpec = PERSON,
 ) -> DimensionTables:
-    """Catch up on any earlier extracts that the dimension lacks, then load the newest."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     extracts = read_table(spark, data_dir, "person_extracts")
-    newest = newest_extract(extracts, PERSON)
-    if newest is None:
-        load_pending_extracts(warehouse, extracts, PERSON, [scd_type])
-    else:
-        is_newest = F.col(PERSON.as_of) == time_literal(newest)
-        load_pending_extracts(warehouse, extracts.where(~is_newest), PERSON, [scd_type])
-        load_extract(warehouse, extracts.where(is_newest), newest, PERSON, scd_type)
-    return read_dimension(warehouse, PERSON, scd_type)
+    load_pending_extracts(warehouse, extracts, spec, [scd_type])
+    return read_dimension(warehouse, spec, scd_type)

@@ -1,15 +1,16 @@
-"""The date dimension and the sales fact table."""
+"""The date dimension, the sales fact table, and reporting from the star that they form."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.jobs import star_schema
-from tallyhouse.jobs.dimensions import PERSON
-from tallyhouse.operators.dimensions import extend_versions
+from tallyhouse.operators.dimensions import current_rows
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -35,24 +36,60 @@ def date_dimension_load(
 
 
 def sales_fact_load(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse_dir: str | None = None,
-    partition_by: Sequence[str] = (),
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, period: str = "year"
 ) -> DataFrame:
     """Load the sales facts, tying each line to its day and to the person version then in force.
 
-    A large fact table is best created with ``partition_by`` set to ``sk_date``.
+    Both dimensions are loaded too. A new fact table is partitioned by ``period``: day, month or
+    year, the larger the table the shorter.
     """
+    facts = _load_star(spark, data_dir, warehouse_dir, period).read(star_schema.FACT_SALES)
+    return facts.drop("order_date", "person_sk")
+
+
+def star_sales_report(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, period: str = "year"
+) -> DataFrame:
+    """Load the star, and report monthly sales by email preference, both when ordered and now."""
+    warehouse = _load_star(spark, data_dir, warehouse_dir, period)
+    versions, promotion = warehouse.read(star_schema.DIM_PERSON), F.col("email_promotion")
+    preferences = versions.select("person_sk", "person_id", promotion.alias("promotion_then")).join(
+        current_rows(versions).select("person_id", promotion.alias("promotion_now")), "person_id"
+    )
+    # An order has one day, customer and version, so the joins need see only one row for each.
+    orders = (
+        warehouse.read(star_schema.FACT_SALES)
+        .groupBy("order_id", "sk_date", "customer_id", "person_sk")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("qty").alias("qty"),
+            F.sum("line_total").alias("total"),
+        )
+    )
+    return (
+        join_summary(orders, preferences, ["person_sk"], "left")
+        .join(warehouse.read(star_schema.DIM_DATE), "sk_date")
+        .groupBy("fiscal_year_period", "promotion_then", "promotion_now")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count("*").alias("order_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.sum("qty").alias("units"),
+            F.sum("total").cast(MONEY_TOTAL).alias("revenue"),
+        )
+    )
+
+
+def _load_star(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, period: str
+) -> Warehouse:
     warehouse = Warehouse.open(spark, warehouse_dir)
-    extracts = read_table(spark, data_dir, "person_extracts")
-    star_schema.load_sales_facts(
+    star_schema.load_star(
         warehouse,
         lines=read_table(spark, data_dir, "order_lines"),
         headers=read_table(spark, data_dir, "order_headers"),
         customers=read_table(spark, data_dir, "customer_accounts"),
-        person_versions=extend_versions(None, extracts, PERSON),
-        partition_by=partition_by,
+        extracts=read_table(spark, data_dir, "person_extracts"),
+        period=period,
     )
-    return warehouse.read(star_schema.FACT_SALES)
+    return warehouse

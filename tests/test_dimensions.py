@@ -119,15 +119,37 @@ def test_loading_extract_by_extract_equals_a_backfill(spark, odd_dir, warehouse,
     assert_matches_sql(stored, equivalent_sql(LOADS[scd_type]), odd_dir)
 
 
-def test_an_extract_is_loaded_once_and_never_out_of_order(spark, warehouse):
+def test_an_extract_is_loaded_once_and_an_older_one_takes_its_place(spark, warehouse):
     copy = extracts(spark, (1, T1, "A", "B", 1))
     with stopped_at_commit():
         load_extract(warehouse, copy, T2, PERSON, 2)
     for _ in range(2):
         load_extract(reopened(warehouse), copy, T2, PERSON, 2)
     assert reopened(warehouse).version == 1
-    with pytest.raises(ValueError, match="too late"):
-        load_extract(reopened(warehouse), copy, T1, PERSON, 2)
+    load_extract(reopened(warehouse), copy, T1, PERSON, 2)
+    versions = read_dimension(reopened(warehouse), PERSON, 2).main
+    assert_rows(versions.select("person_sk", "start_date"), [(2, T1)])
+
+
+def test_late_rows_leave_all_types_and_the_log_as_a_fresh_load_would(spark, odd_dir, warehouse):
+    rows = read_table(spark, odd_dir, "person_extracts")
+    is_late = (F.month("extracted_at") == 4) | (F.xxhash64("person_id", "extracted_at") % 5 == 0)
+    load_pending_extracts(warehouse, rows.where(~is_late & (F.col("person_id") % 9 > 0)), PERSON)
+    before = reopened(warehouse)
+    load_pending_extracts(warehouse, rows, PERSON)
+
+    log = warehouse.read(load_log_table(PERSON))
+    assert_matches_sql(log, equivalent_sql(dimensions.dimension_refresh), odd_dir)
+    for scd_type, kind in SCD_TYPES.items():
+        stored = (read_dimension(view, PERSON, scd_type) for view in (before, warehouse))
+        for old, new, fresh in zip(*stored, kind(PERSON).load(None, rows)):
+            if new is not None:
+                assert_rows(*(table.drop("person_sk", "history_sk") for table in (new, fresh)))
+            if new is not None and "start_date" in new.columns:
+                keys = old.union(new).select(
+                    new.columns[0], "person_id", "start_date"
+                ).distinct().collect()
+                assert len(keys) == len({row[0] for row in keys}) == len({row[1:] for row in keys})
 
 
 def test_a_refresh_resumes_after_a_stop_and_fills_all_dimensions(spark, odd_dir, warehouse):

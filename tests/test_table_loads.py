@@ -15,7 +15,8 @@ from tallyhouse.jobs.tables import (
 )
 from tallyhouse.plans.dimensions import sales_fact_load
 from tallyhouse.sources.delimited import write_delimited
-from tests.support import assert_rows, frame, reopened, settings, stopped_at_commit
+from tallyhouse.sources.tables import SCHEMAS
+from tests.support import assert_rows, frame, reopened, rewritten_parts, settings, stopped_at_commit
 
 
 def test_any_text_survives_an_escaped_export_and_import(spark, warehouse, tmp_path):
@@ -33,10 +34,12 @@ def test_any_text_survives_an_escaped_export_and_import(spark, warehouse, tmp_pa
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_plain_files_keep_null_empty_and_quoted_text_apart(warehouse, tmp_path, line_end):
-    lines = ["id,note", "1,", '2,""', "3,NULL", r"4, C:\new ", '5,"a,""b""', 'c"']
+    lines = [
+        "id,note", "1,", '2,""', "3,NULL", r"4, C:\new ", '5,"a,""b""', 'c"', '6,"\r\n \n\r"', ""
+    ]
     (tmp_path / "batch.csv").write_text(line_end.join(lines), newline="")
     load_text_files(warehouse, "t", str(tmp_path / "batch.csv"), "id int, note string")
-    notes = [None, "", "NULL", r" C:\new ", 'a,"b"\nc']
+    notes = [None, "", "NULL", r" C:\new ", f'a,"b"{line_end}c', "\r\n \n\r"]
     assert_rows(warehouse.read("t"), enumerate(notes, 1))
 
 
@@ -65,6 +68,15 @@ def test_records_that_do_not_fit_are_set_aside_and_files_load_once(warehouse, tm
     assert_rows(warehouse.read(rejects_table("t")).select("reason"), zip(reasons))
 
 
+def test_each_file_of_a_growing_folder_loads_once_however_it_is_named(warehouse, tmp_path):
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    for number, path in enumerate([str(folder), f"{folder}/", f"file:{folder}/*.csv"]):
+        (folder / f"batch [{number}] 5%.csv").write_text(f"id\n{number}\n")
+        load_text_files(warehouse, "t", path, "id int")
+    assert_rows(warehouse.read("t"), [(0,), (1,), (2,)])
+
+
 def test_a_file_with_other_columns_fails_the_load(warehouse, tmp_path):
     (tmp_path / "batch.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="batch.csv"):
@@ -111,9 +123,7 @@ def test_a_line_waits_for_its_header_and_becomes_a_fact_once(spark, tables, ware
     def load(order_ids, lines):
         headers = [{"order_id": n, "order_date": datetime(2020, 1, n)} for n in order_ids]
         folder = tables(order_headers=headers, order_lines=lines)
-        facts = sales_fact_load(
-            spark, folder, warehouse_dir=warehouse.root, partition_by=["sk_date"]
-        )
+        facts = sales_fact_load(spark, folder, warehouse_dir=warehouse.root, period="day")
         waiting = reopened(warehouse).read(star_schema.LINES_WITHOUT_HEADER)
         return facts.select("line_id", "sk_date"), waiting.select("line_id")
 
@@ -123,3 +133,38 @@ def test_a_line_waits_for_its_header_and_becomes_a_fact_once(spark, tables, ware
     facts, waiting = load([1, 2], [(10, 1), (30, 3)])
     assert_rows(facts, [(10, 20200101), (20, 20200102)])
     assert_rows(waiting, [(30,)])
+
+
+def test_facts_join_the_stored_dimensions_and_follow_a_late_version(spark, tables, warehouse):
+    january, april, july = (datetime(2020, month, 1) for month in (1, 4, 7))
+    folder = tables(
+        person_extracts=[(5, january, "A", "B", 0), (5, july, "A", "B", 2)],
+        customer_accounts=[(1, "c", 5)],
+        order_headers=[(month, 1, None, None, datetime(2020, month, 9)) for month in (2, 5, 8)],
+        order_lines=[(month, month) for month in (2, 5, 8)],
+    )
+    sales_fact_load(spark, folder, warehouse_dir=warehouse.root, period="month")
+    before, late = reopened(warehouse), frame(
+        spark, [(5, april, "A", "B", 2)], SCHEMAS["person_extracts"]
+    )
+    with stopped_at_commit(2):
+        star_schema.take_extracts(reopened(warehouse), late)
+    for _ in range(2):
+        star_schema.take_extracts(reopened(warehouse), late)
+
+    after = reopened(warehouse)
+    star = (
+        after.read(star_schema.FACT_SALES)
+        .join(after.read(star_schema.DIM_DATE), "sk_date")
+        .join(after.read(star_schema.DIM_PERSON), "person_sk")
+    )
+    assert_rows(star.select("calendar_month", "start_date"), [(2, january), (5, april), (8, april)])
+    assert rewritten_parts(after, star_schema.FACT_SALES) == (2, 1)
+    assert_rows(
+        star_schema.restatement_report(before, after),
+        [
+            (5, january, april, 0, "kept", 2, 1),
+            (5, april, None, 2, "added", 0, 2),
+            (5, july, None, 2, "withdrawn", 1, 0),
+        ],
+    )
