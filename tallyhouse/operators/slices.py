@@ -7,7 +7,7 @@ per slice. Group keys must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -59,24 +59,48 @@ def earlier(by: Sequence[str], order: Column | str) -> WindowSpec:
 
 
 def with_last_before(
-    df: DataFrame, by: Sequence[str], order: str, value: Column, name: str
+    df: DataFrame, by: Sequence[str], order: str, values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` among the earlier rows of the same group."""
-    groups = slice_groups(df, by, [order])
-    last_value = F.last(value, ignorenulls=True)
-    whole = groups.whole.drop(SLICE).withColumn(name, last_value.over(earlier(by, order)))
+    """Add, for each named value, the last that is not null among the group's earlier rows."""
+    groups, in_slice = slice_groups(df, by, [order]), [*by, SLICE]
+
+    def last_in(group: Sequence[str]) -> dict[str, Column]:
+        return {
+            name: F.last(value, True).over(earlier(group, order)) for name, value in values.items()
+        }
+
+    whole = groups.whole.drop(SLICE).withColumns(last_in(by))
     if groups.hot is None:
         return whole
 
-    in_slice = [*by, SLICE]
-    carried = (
-        groups.hot.groupBy(*in_slice)
-        .agg(F.max_by(value, F.when(value.isNotNull(), F.col(order))).alias("_carried"))
-        .withColumn("_carried", F.last("_carried", ignorenulls=True).over(earlier(by, SLICE)))
+    carried = {name: f"_carried{name}" for name in values}
+    ends = (
+        F.max_by(v, F.when(v.isNotNull(), F.col(order))).alias(carried[n])
+        for n, v in values.items()
     )
-    hot = groups.hot.join(carried, in_slice).withColumn(
-        name, F.coalesce(last_value.over(earlier(in_slice, order)), "_carried")
+    from_earlier = {name: F.last(name, True).over(earlier(by, SLICE)) for name in carried.values()}
+    links = groups.hot.groupBy(*in_slice).agg(*ends).withColumns(from_earlier)
+    hot = groups.hot.join(links, in_slice).withColumns(
+        {name: F.coalesce(last, carried[name]) for name, last in last_in(in_slice).items()}
+    )
+    return whole.unionByName(hot.drop(SLICE, *carried.values()))
+
+
+def with_sum_before(
+    df: DataFrame, by: Sequence[str], order: str, value: str, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the same group."""
+    groups, in_slice = slice_groups(df, by, [order]), [*by, SLICE]
+    whole = groups.whole.drop(SLICE).withColumn(
+        name, or_zero(F.sum(value).over(earlier(by, order)))
     )
+    if groups.hot is None:
+        return whole
+
+    links = groups.hot.groupBy(*in_slice).agg(F.sum(value).alias("_carried"))
+    links = links.withColumn("_carried", F.sum("_carried").over(earlier(by, SLICE)))
+    total = or_zero(F.sum(value).over(earlier(in_slice, order))) + or_zero("_carried")
+    hot = groups.hot.join(links, in_slice).withColumn(name, total)
     return whole.unionByName(hot.drop(SLICE, "_carried"))
 
 

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.functions.logic import or_zero
-from tallyhouse.operators.slices import SLICE, earlier, slice_groups
-from tallyhouse.session import stage
+from tallyhouse.functions.logic import holds, or_zero
+from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.slices import SLICE, earlier, slice_groups, with_sum_before
+from tallyhouse.session import Stages, checkpoint
 
 # What an event does to the lines that it names.
 ADD, RESIZE, TOUCH = 0, 1, 2
@@ -37,10 +38,27 @@ _WALK_OUTPUTS = ["lines_affected", "units_taken", "stock_after"]
 
 
 def admit_inserts(inserts: DataFrame) -> DataFrame:
-    """:func:`settle_events` for inserts alone, given as ``product_id, seq, qty, stock_qty``."""
+    """:func:`settle_events` for inserts alone, given as ``product_id, seq, qty, stock_qty``.
+
+    Until a product's first shortfall every insert passes, so a running sum settles those. Only
+    the inserts from there on are walked.
+    """
+    asked = checkpoint(with_sum_before(inserts, ["product_id"], "seq", "qty", "_asked"))
+    left = F.col("stock_qty") - F.col("_asked")
+    is_short = holds(F.col("qty") > left)
+    outcome = zip(_WALK_OUTPUTS, (F.lit(1), F.col("qty"), left - F.col("qty")))
+    granted = asked.where(~is_short).select(
+        *inserts.columns, *(value.cast("long").alias(name) for name, value in outcome)
+    )
+
+    short = asked.where(is_short)
+    at_shortfall = short.groupBy("product_id").agg(F.max(left).alias("stock_qty"))
+    queue = join_summary(
+        short.withColumnRenamed("stock_qty", "_opening"), at_shortfall, ["product_id"]
+    )
     constants = {"action": ADD, "line_set": "", "stored_lines": 0, "stored_units": 0}
-    events = inserts.withColumns({name: F.lit(value) for name, value in constants.items()})
-    return settle_events(events).drop(*constants)
+    walked = settle_events(queue.withColumns({name: F.lit(v) for name, v in constants.items()}))
+    return granted.union(walked.withColumn("stock_qty", F.col("_opening")).select(*granted.columns))
 
 
 def settle_events(events: DataFrame) -> DataFrame:
@@ -111,12 +129,12 @@ def _starting_from(rows: DataFrame, starts: DataFrame) -> DataFrame:
 
 def _find_starts(hot: DataFrame) -> DataFrame:
     """The true starting state of every slice and line set of the hot products."""
-    stale, settled = _first_guess(hot), None
+    stale, settled, stages = _first_guess(hot), None, Stages()
     while True:
         effects = _effects(_walk(stale))
         if settled is not None:
             effects = effects.unionByName(settled)
-        starts = stage(_corrected(stage(effects)))
+        starts = stages.advance(_corrected(stages.advance(effects)))
         if starts.where("_stale").isEmpty():
             return starts
         stale = _starting_from(hot, starts.where("_stale"))

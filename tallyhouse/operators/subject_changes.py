@@ -24,7 +24,7 @@ def request_fault() -> Column:
 def with_previous_request(requests: DataFrame) -> DataFrame:
     """Add ``previous_subject``, which the student asked for last time; null for their first."""
     subject = F.col("subject_id")
-    return with_last_before(requests, ["student_id"], "seq", subject, "previous_subject")
+    return with_last_before(requests, ["student_id"], "seq", {"previous_subject": subject})
 
 
 def flag_changes(history: DataFrame, requests: DataFrame) -> DataFrame:

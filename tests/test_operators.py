@@ -71,7 +71,9 @@ def test_the_last_earlier_value_carries_across_slices(spark, small_slices, skewe
             latest[key] = value
     rows = frame(spark, skewed, "id int, key int, value int")
     value = F.when(F.col("id") % every == 0, F.col("value"))
-    assert_rows(with_last_before(rows, ["key"], "id", value, "last").select("id", "last"), expected)
+    assert_rows(
+        with_last_before(rows, ["key"], "id", {"last": value}).select("id", "last"), expected
+    )
 
 
 @pytest.mark.parametrize("length", [1, 3, 5])

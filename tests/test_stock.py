@@ -44,6 +44,21 @@ def test_a_small_request_passes_after_a_large_one_was_refused(spark):
     assert_rows(result, [(1, 1, 4), (2, 0, 4), (3, 1, 0)])
 
 
+def test_only_inserts_from_the_first_shortfall_on_are_walked(spark, small_slices):
+    quantities = [2] * 90 + [30, 5, 20, 15, 1]
+    events = [
+        (product, seq, qty, opening, "", 0, 0, ADD)
+        for product, opening in ((1, 200), (2, None))
+        for seq, qty in enumerate(quantities, 100 * product)
+    ]
+    with patch.object(stock, "_walk", wraps=stock._walk) as walk:
+        result = stock.admit_inserts(frame(spark, events, INSERTS))
+    assert_rows(
+        result.select("seq", "lines_affected", "units_taken", "stock_after"), one_by_one(events)
+    )
+    assert walk.call_args.args[0].count() == 5
+
+
 def test_untracked_stock_accepts_all_and_negative_stock_none(spark):
     inserts = frame(spark, [(1, 1, 2**31 - 1, None), (1, 2, 5, None), (2, 3, 1, -4)], INSERTS)
     result = stock.admit_inserts(inserts).select("seq", "lines_affected", "stock_after")
