@@ -7,22 +7,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.jobs.requests import RequestLog
 from tallyhouse.operators import order_lines
 from tallyhouse.operators.order_lines import (
+    CHANGES,
     DELETE,
     DELETE_ORDER,
+    GET,
     INSERT,
     UPDATE,
     OrderChanges,
+    OrderTables,
     of_type,
 )
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.sources.tables import SCHEMAS, read_table, table_path
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.session import checkpoint, stage
+from tallyhouse.sources.splits import Section, Split
+from tallyhouse.sources.tables import STOCK, adopt_raw_table, read_current, read_table
+from tallyhouse.sources.warehouse import Warehouse, no_rows
 
-LINES, HEADERS, STOCK = "order_lines", "order_headers", "stock"
+LINES, HEADERS, LOOKUPS = "order_lines", "order_headers", "order_lookups"
 REQUEST_LOG = RequestLog("applied_order_requests", "refused_order_requests")
 
 _LAST_LINE_ID = "last_line_id"
@@ -36,23 +42,28 @@ _LOGGED = (
     "unit_price",
     "discount",
 )
+_ANSWERS = """
+    seq bigint, order_id bigint, outcome string, origin string, origin_id bigint, product_id bigint,
+    qty int, unit_price decimal(19,4), discount decimal(5,2)"""
+
+_Operator = Callable[[OrderTables, DataFrame], OrderChanges]
 
 
 class OrderBook:
     """The orders, lines and stock of a warehouse, which start as the raw tables in ``data_dir``.
 
-    Each method picks the requests of its type from a batch, skips those seen before, and publishes
+    Each method picks the requests of its types from a batch, skips those seen before, and publishes
     the changed tables together with the request log, so they agree whenever the job is stopped.
+    A request is refused as ``late`` if a later one of those types has already changed its lines.
+    Only the ranges of order ids that a batch names are read and rewritten.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
-        self.warehouse = warehouse
-        self._read_raw = partial(read_table, warehouse.spark, data_dir)
-        # The raw lines have no request_seq, so it reads as null for them.
-        schemas = {LINES: f"{SCHEMAS[LINES]}, request_seq bigint", HEADERS: SCHEMAS[HEADERS]}
-        for name, schema in schemas.items():
-            if name not in warehouse:
-                warehouse.attach(name, table_path(data_dir, name), schema)
+        self.warehouse, self._data_dir = warehouse, data_dir
+        if LINES not in warehouse or HEADERS not in warehouse:
+            split = Split.by_range(read_table(warehouse.spark, data_dir, HEADERS), "order_id")
+            adopt_raw_table(warehouse, data_dir, LINES, split, added="request_seq bigint")
+            adopt_raw_table(warehouse, data_dir, HEADERS, split)
 
     def lines(self) -> DataFrame:
         """The order lines. ``request_seq`` is the request that inserted a line, if any did."""
@@ -64,73 +75,129 @@ class OrderBook:
 
     def products(self) -> DataFrame:
         """Each product's ``list_price`` and current ``stock_qty``."""
-        opening = F.col("stock_qty").cast("long").alias("stock_qty")
-        products = self._read_raw("products").select("product_id", "list_price", opening)
-        if STOCK not in self.warehouse:
-            return products
-        levels = self.warehouse.read(STOCK).withColumnRenamed("stock_qty", "level")
-        current = F.coalesce("level", "stock_qty").alias("stock_qty")
-        return products.join(levels, "product_id", "left").select(
-            "product_id", "list_price", current
-        )
+        products = read_current(self.warehouse, self._data_dir, "products")
+        return products.select("product_id", "list_price", F.col("stock_qty").cast("long"))
 
     def request_log(self) -> DataFrame:
         """Every request seen, with ``lines_affected`` and the ``reason`` if it was refused."""
         return REQUEST_LOG.read(self.warehouse)
 
+    def lookups(self) -> DataFrame:
+        """The answers to all lookups served: a row per line found, or one saying why none was."""
+        if LOOKUPS in self.warehouse:
+            return self.warehouse.read(LOOKUPS)
+        return no_rows(self.warehouse.spark, StructType.fromDDL(_ANSWERS))
+
     def insert(self, requests: DataFrame) -> None:
         """Append lines under new ids and take their stock. Stored lines are not rewritten."""
-        self._apply(partial(order_lines.insert_lines, self.products()), requests, [INSERT])
+        self._apply(order_lines.insert_lines, requests, [INSERT])
 
     def update(self, requests: DataFrame) -> None:
         """Patch lines, and adjust stock by the change in quantity."""
-        update = partial(order_lines.update_lines, self.lines(), self.products())
-        self._apply(update, requests, [UPDATE])
+        self._apply(order_lines.update_lines, requests, [UPDATE])
 
     def delete(self, requests: DataFrame) -> None:
         """Delete lines by order and product. Stock is not restored."""
-        self._apply(partial(order_lines.delete_lines, self.lines()), requests, [DELETE])
+        self._apply(order_lines.delete_lines, requests, [DELETE])
 
     def delete_orders(self, requests: DataFrame) -> None:
-        """Delete orders together with their lines."""
-        delete = partial(order_lines.delete_orders, self.headers(), self.lines())
-        self._apply(delete, requests, [DELETE_ORDER])
+        """Delete orders together with their lines, also where a replay has left the header."""
+        self._finish_order_deletes(requests, [HEADERS, LINES])
+        self._apply(order_lines.delete_orders, requests, [DELETE_ORDER])
 
     def replay(self, requests: DataFrame) -> None:
         """Apply requests of all four kinds to lines and stock, in order. Headers are left alone."""
-        replay = partial(order_lines.replay_requests, self.lines(), self.products())
-        self._apply(replay, requests, [INSERT, UPDATE, DELETE, DELETE_ORDER])
-
-    def _apply(
-        self,
-        operator: Callable[[DataFrame], OrderChanges],
-        requests: DataFrame,
-        request_types: Sequence[str],
-    ) -> None:
-        wanted = requests.where(of_type(*request_types)).select(*_LOGGED)
-        pending = REQUEST_LOG.pending(self.warehouse, wanted)
+        self._apply(order_lines.replay_requests, requests, CHANGES)
+
+    def serve(self, requests: DataFrame) -> None:
+        """Like ``replay``, but deleted orders lose their header, and lookups are answered too.
+
+        Each lookup's answer, as of its turn, is appended to the table ``order_lookups``.
+        """
+        self._finish_order_deletes(requests, [HEADERS])
+        self._apply(partial(order_lines.replay_requests, serve=True), requests, [*CHANGES, GET])
+
+    def _apply(self, operator: _Operator, requests: DataFrame, types: Sequence[str]) -> None:
+        warehouse = self.warehouse
+        pending = REQUEST_LOG.pending(warehouse, requests.where(of_type(*types)).select(*_LOGGED))
         if pending is None:
             return
-        changes = operator(pending)
-        tables = {LINES: changes.kept_lines, HEADERS: changes.headers, STOCK: changes.stock}
-        replace = {name: rows for name, rows in tables.items() if rows is not None}
-        append, marks = REQUEST_LOG.entries(_as_log_rows(changes.outcomes)), {}
+        pending, late = self._set_late_aside(pending, types)
+        lines = warehouse.section(LINES, pending)
+        headers = Section(warehouse.read(HEADERS, lines.parts), lines.parts)
+        changes = operator(OrderTables(lines.rows, headers.rows, self.products()), pending)
+
+        outcomes = _as_log_rows(changes.outcomes).unionByName(_as_log_rows(late))
+        replace, append, marks = {}, REQUEST_LOG.entries(outcomes), {}
+        if changes.kept_lines is not None:
+            replace[LINES] = lines.holding(changes.kept_lines)
+        if changes.headers is not None:
+            replace[HEADERS] = headers.holding(changes.headers)
+        if changes.stock is not None:
+            replace[STOCK] = self._with_levels(changes.stock)
+        if changes.answers is not None:
+            unanswered = late.where(of_type(GET)).selectExpr("seq", "order_id", "reason AS outcome")
+            append[LOOKUPS] = changes.answers.unionByName(unanswered, allowMissingColumns=True)
         if changes.new_lines is not None:
             added, marks[_LAST_LINE_ID] = self._with_line_ids(changes.new_lines)
             if LINES in replace:
-                replace[LINES] = replace[LINES].unionByName(added)
+                replace[LINES] = lines.holding(changes.kept_lines.unionByName(added))
             else:
                 append[LINES] = added
-        self.warehouse.commit(replace=replace, append=append, marks=marks)
+        split_by = {STOCK: Split.by_hash(warehouse.spark, "product_id")}
+        warehouse.commit(replace=replace, append=append, marks=marks, split_by=split_by)
+
+    def _set_late_aside(
+        self, pending: DataFrame, types: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The requests that can still take their turn, and the outcomes of those that cannot."""
+        late = pending.limit(0)
+        if REQUEST_LOG.applied in self.warehouse:
+            since = REQUEST_LOG.applied_after(self.warehouse, pending).where(of_type(*types))
+            if not since.isEmpty():
+                flagged = checkpoint(order_lines.with_lateness(pending, since))
+                pending, late = (
+                    flagged.where(is_late).drop("is_late") for is_late in ("NOT is_late", "is_late")
+                )
+        levels = self.products().select("product_id", F.col("stock_qty").alias("stock_after"))
+        verdict = {"reason": F.lit("late"), "lines_affected": F.lit(0)}
+        return pending, late.join(levels, "product_id", "left").withColumns(verdict)
+
+    def _finish_order_deletes(self, requests: DataFrame, tables: Sequence[str]) -> None:
+        """Remove from ``tables`` the orders whose deletion was replayed, which leaves headers."""
+        if REQUEST_LOG.applied not in self.warehouse:
+            return
+        applied = self.warehouse.read(REQUEST_LOG.applied).where(of_type(DELETE_ORDER))
+        named = applied.join(requests.where(of_type(DELETE_ORDER)), "seq", "left_semi")
+        orders = stage(named.select("order_id"))
+        standing = stage(self.warehouse.section(HEADERS, orders).of_keys(orders).select("order_id"))
+        if not standing.isEmpty():
+            sections = {name: self.warehouse.section(name, standing) for name in tables}
+            self.warehouse.commit(
+                replace={
+                    name: s.with_keys_replaced(standing, s.rows.limit(0))
+                    for name, s in sections.items()
+                }
+            )
+
+    def _with_levels(self, moved: DataFrame) -> Section:
+        """The parts of the stock table that hold the ``moved`` products, with their new levels."""
+        if STOCK not in self.warehouse:
+            return Section(moved)
+        moved = stage(moved)
+        return self.warehouse.section(STOCK, moved).with_keys_replaced(
+            moved.select("product_id"), moved
+        )
 
     def _with_line_ids(self, new_lines: DataFrame) -> tuple[DataFrame, int]:
         """The lines as they are stored, and the last id given. No deleted line's id is reused."""
         last = self.warehouse.mark(_LAST_LINE_ID)
         if last is None:
-            last = self._read_raw(LINES).select(F.max("line_id")).first()[0] or 0
+            raw = read_table(self.warehouse.spark, self._data_dir, LINES)
+            last = raw.select(F.max("line_id")).first()[0] or 0
         numbered = number_rows(new_lines, ["request_seq"], "line_id")
         keyed = numbered.withColumn("line_id", F.col("line_id") + last)
-        stored = self.lines().limit(0).unionByName(keyed, allowMissingColumns=True)
+        stored = self.warehouse.read(LINES, parts=()).unionByName(keyed, allowMissingColumns=True)
         return stored, last + numbered.count()
 
 

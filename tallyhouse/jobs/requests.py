@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import in_range_of
+from tallyhouse.operators.joins import in_range_of, literal_bounds
 from tallyhouse.session import checkpoint
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ class RequestLog:
     """Two tables that between them hold every request seen so far, by its ``seq``.
 
     Remembering requests, rather than the highest ``seq``, means that one which arrives after its
-    batch was applied is not lost: it takes effect with the batch that brings it.
+    batch was applied is not lost: the job can give it its turn, or refuse it as late.
     """
 
     applied: str
@@ -31,6 +31,11 @@ class RequestLog:
         unseen = checkpoint(requests.distinct().join(seen, "seq", "left_anti"))
         return None if unseen.isEmpty() else unseen
 
+    def applied_after(self, warehouse: Warehouse, pending: DataFrame) -> DataFrame:
+        """The applied requests that have overtaken one of the ``pending`` ones."""
+        earliest, _ = literal_bounds(pending, "seq")
+        return warehouse.read(self.applied).where(F.col("seq") > earliest)
+
     def entries(self, outcomes: DataFrame) -> dict[str, DataFrame]:
         """The rows to append to each table, given requests with the ``reason`` for any refusal."""
         is_refused = F.col("reason").isNotNull()

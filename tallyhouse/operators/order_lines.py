@@ -1,9 +1,8 @@
 """Batches of order line requests, applied as if each were called alone, in ``seq`` order.
 
 ``requests`` holds one row per ``seq``, with the arguments ``order_id``, ``product_id``, ``qty``,
-``unit_price`` and ``discount``, which are null when not passed. ``products`` holds one row per
-product, with ``list_price`` and its current ``stock_qty``, which is null if stock is not tracked.
-An (order, product) pair may be on several lines, and a request that names it affects them all.
+``unit_price`` and ``discount``, which are null when not passed. An (order, product) pair may be on
+several lines, and a request that names it affects them all.
 """
 
 from __future__ import annotations
@@ -18,12 +17,26 @@ from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.slices import with_last_before
 from tallyhouse.operators.stock import ADD, RESIZE, TOUCH, admit_inserts, settle_events
-from tallyhouse.session import checkpoint, stage
+from tallyhouse.session import checkpoint, run_together, stage
 
 INSERT, UPDATE, DELETE, DELETE_ORDER, GET = "insert", "update", "delete", "delete_order", "get"
+CHANGES = (INSERT, UPDATE, DELETE, DELETE_ORDER)
 
 PAIR = ["order_id", "product_id"]
 _PATCHABLE = ["qty", "unit_price", "discount"]
+# When the lines that were stored before a batch came to be.
+_LONG_AGO = -(2**62)
+
+
+class OrderTables(NamedTuple):
+    """What a batch works on. Lines and headers of orders that it does not name may be left out.
+
+    ``products`` has each ``list_price`` and current ``stock_qty``, null if stock is not tracked.
+    """
+
+    lines: DataFrame
+    headers: DataFrame
+    products: DataFrame
 
 
 class OrderChanges(NamedTuple):
@@ -32,6 +45,7 @@ class OrderChanges(NamedTuple):
     ``outcomes`` has every request, with ``lines_affected`` and a ``reason`` that is null unless
     it was refused. ``kept_lines`` is what becomes of the stored lines, and ``new_lines`` are to be
     added to them; these have the ``request_seq`` that inserted them, and no ``line_id`` yet.
+    ``stock`` has the products whose level moved, and ``answers`` what lookups found.
     """
 
     outcomes: DataFrame
@@ -39,6 +53,7 @@ class OrderChanges(NamedTuple):
     new_lines: DataFrame | None = None
     stock: DataFrame | None = None
     headers: DataFrame | None = None
+    answers: DataFrame | None = None
 
 
 def of_type(*request_types: str) -> Column:
@@ -46,6 +61,12 @@ def of_type(*request_types: str) -> Column:
     return F.col("request_type").isin(*request_types)
 
 
+def origin() -> tuple[Column, Column]:
+    """A line's ``origin`` and ``origin_id``: ``stored`` and its id, or ``request`` and its seq."""
+    kind = F.when(F.col("request_seq").isNull(), "stored").otherwise("request")
+    return kind.alias("origin"), F.coalesce("request_seq", "line_id").alias("origin_id")
+
+
 def check_inserts(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's ``list_price`` and ``stock_qty``, and a ``reason`` to invalid inserts."""
     known = products.select("product_id", "list_price", "stock_qty", F.lit(True).alias("_known"))
@@ -58,8 +79,9 @@ def check_inserts(requests: DataFrame, products: DataFrame) -> DataFrame:
     return checked.withColumn("reason", F.when(of_type(INSERT), fault)).drop("_known")
 
 
-def insert_lines(products: DataFrame, requests: DataFrame) -> OrderChanges:
+def insert_lines(tables: OrderTables, requests: DataFrame) -> OrderChanges:
     """Add a line per insert request and take its stock, unless that would make stock negative."""
+    products = tables.products
     checked = checkpoint(check_inserts(requests, products))
     settled = checkpoint(_with_verdict(admit_inserts(checked.where(F.col("reason").isNull()))))
     return OrderChanges(
@@ -69,9 +91,9 @@ def insert_lines(products: DataFrame, requests: DataFrame) -> OrderChanges:
     )
 
 
-def update_lines(lines: DataFrame, products: DataFrame, requests: DataFrame) -> OrderChanges:
+def update_lines(tables: OrderTables, requests: DataFrame) -> OrderChanges:
     """Set each request's non-null values on its lines; stock pays for added units, unchecked."""
-    requests = checkpoint(requests)
+    (lines, _, products), requests = tables, checkpoint(requests)
     patches = stage(_latest_patches(requests).join(_pair_sizes(lines, requests, PAIR), PAIR))
     added_units = F.col("stored_lines") * F.col("_new_qty") - F.col("stored_units")
     matches = patches.select(*PAIR, F.col("stored_lines").alias("lines_affected"))
@@ -82,9 +104,9 @@ def update_lines(lines: DataFrame, products: DataFrame, requests: DataFrame) ->
     )
 
 
-def delete_lines(lines: DataFrame, requests: DataFrame) -> OrderChanges:
+def delete_lines(tables: OrderTables, requests: DataFrame) -> OrderChanges:
     """Remove the lines of each requested pair. Only the first request for a pair finds any."""
-    requests = checkpoint(requests)
+    lines, requests = tables.lines, checkpoint(requests)
     firsts = requests.groupBy(*PAIR).agg(F.min("seq").alias("seq"))
     deleted = stage(firsts.join(_pair_sizes(lines, requests, PAIR), PAIR))
     matches = deleted.select("seq", F.col("stored_lines").alias("lines_affected"))
@@ -94,9 +116,9 @@ def delete_lines(lines: DataFrame, requests: DataFrame) -> OrderChanges:
     )
 
 
-def delete_orders(headers: DataFrame, lines: DataFrame, requests: DataFrame) -> OrderChanges:
+def delete_orders(tables: OrderTables, requests: DataFrame) -> OrderChanges:
     """Remove each requested order with all its lines. Lines without a header are left alone."""
-    requests = checkpoint(requests)
+    (lines, headers, _), requests = tables, checkpoint(requests)
     firsts = requests.groupBy("order_id").agg(F.min("seq").alias("seq"))
     deleted = stage(firsts.join(headers.select("order_id"), "order_id"))
     sizes = lines.join(deleted, "order_id").groupBy("seq").agg(F.count("*").alias("_lines"))
@@ -121,24 +143,33 @@ def get_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def replay_requests(lines: DataFrame, products: DataFrame, requests: DataFrame) -> OrderChanges:
+def replay_requests(tables: OrderTables, requests: DataFrame, serve: bool = False) -> OrderChanges:
     """Apply a mixed log of inserts, updates, line deletes and order deletes.
 
     Deletes neither restore stock nor bar later inserts. Only stock needs the requests to be
     walked in order. Once it is known which inserts passed, a line survives if it is younger than
     the last delete that covers it, and takes the last value that a later update gave each column.
+    To ``serve`` the log is also to answer its lookups and to delete the headers of deleted orders.
     """
-    names_nothing = F.col("order_id").isNull() | (
-        F.col("product_id").isNull() & ~of_type(DELETE_ORDER)
+    lines, headers, products = tables
+    names_nothing = (F.col("order_id").isNull() & ~of_type(GET)) | (
+        F.col("product_id").isNull() & ~of_type(DELETE_ORDER, GET)
     )
     checked = checkpoint(
         check_inserts(requests, products).withColumn(
             "reason", F.coalesce("reason", F.when(names_nothing, "no_such_line"))
         )
     )
-    valid = checked.where(F.col("reason").isNull())
+    valid = checked.where(F.col("reason").isNull() & of_type(*CHANGES))
     stored = stage(_pair_sizes(lines, valid.where(~of_type(INSERT)), on=["order_id"]))
-    settled = checkpoint(_with_verdict(settle_events(checkpoint(_line_events(valid, stored)))))
+    # Invalid requests are walked too, touching no line, to learn the stock at their moment.
+    is_tracked = F.col("stock_qty").isNotNull()
+    no_lines = {"action": TOUCH, "line_set": "", "stored_lines": 0, "stored_units": 0}
+    onlookers = checked.where(F.col("reason").isNotNull() & is_tracked).withColumns(
+        {name: F.lit(value) for name, value in no_lines.items()}
+    )
+    events = checkpoint(_line_events(valid, stored).unionByName(onlookers))
+    settled = checkpoint(_with_verdict(settle_events(events)))
 
     added, order_deletes = _accepted_inserts(settled), valid.where(of_type(DELETE_ORDER))
     # Spelling order deletes out per pair lets the lines, the largest table, be joined only once.
@@ -148,23 +179,121 @@ def replay_requests(lines: DataFrame, products: DataFrame, requests: DataFrame)
         "request_type", F.lit(DELETE)
     )
     edits = valid.where(of_type(UPDATE, DELETE)).unionByName(spelt_out, allowMissingColumns=True)
-    patches = stage(_latest_patches(edits))
-    outcomes = _with_invalid(settled, checked)
-    return OrderChanges(
-        outcomes=outcomes.unionByName(order_deletes, allowMissingColumns=True),
+    patches, counted = run_together(
+        lines.sparkSession,
+        [lambda: stage(_latest_patches(edits)), lambda: _order_deletes(valid, stored, added)],
+    )
+    outcomes = _with_invalid(settled, checked.where(~is_tracked))
+    changes = OrderChanges(
+        outcomes=outcomes.unionByName(counted, allowMissingColumns=True),
         kept_lines=_patched(lines, patches),
         new_lines=_new_lines(_patched(added, patches, born=F.col("seq"))),
         stock=_stock_after(products, settled),
     )
+    if not serve:
+        return changes
+    lookups = checked.where(of_type(GET))
+    answered = lookups.withColumn("lines_affected", F.lit(0))
+    return changes._replace(
+        outcomes=changes.outcomes.unionByName(answered, allowMissingColumns=True),
+        headers=headers.join(order_deletes.select("order_id"), "order_id", "left_anti"),
+        answers=_answers(lookups, valid, lines, added),
+    )
+
+
+def with_lateness(pending: DataFrame, applied: DataFrame) -> DataFrame:
+    """Add ``is_late``: whether a later, ``applied`` request has changed lines that it concerns.
+
+    Inserts do not disturb each other, so a later insert makes no insert late.
+    """
+    changes = applied.where(of_type(*CHANGES))
+    by_order = changes.groupBy("order_id").agg(
+        F.max("seq").alias("_order_changed"), F.max(_seq_of(DELETE_ORDER)).alias("_order_deleted")
+    )
+    by_pair = changes.groupBy(*PAIR).agg(
+        F.max("seq").alias("_pair_changed"), F.max(_seq_of(UPDATE, DELETE)).alias("_pair_edited")
+    )
+    latest = (
+        F.when(of_type(DELETE_ORDER, GET), F.col("_order_changed"))
+        .when(of_type(INSERT), F.greatest("_pair_edited", "_order_deleted"))
+        .otherwise(F.greatest("_pair_changed", "_order_deleted"))
+    )
+    compared = join_summary(
+        join_summary(pending, by_order, ["order_id"], "left"), by_pair, PAIR, "left"
+    )
+    return compared.select(*pending.columns, holds(latest > F.col("seq")).alias("is_late"))
+
+
+def _order_deletes(changes: DataFrame, stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The order deletes, with ``lines_affected``: the lines that they were the first to remove."""
+    deletes = changes.where(of_type(DELETE_ORDER))
+    births = stored.select(*PAIR, F.lit(_LONG_AGO).alias("seq"), "stored_lines").union(
+        added.select(*PAIR, "seq", F.lit(1))
+    )
+    removals = changes.where(of_type(DELETE, DELETE_ORDER)).select(*PAIR, "seq", "request_type")
+    timeline = births.unionByName(removals, allowMissingColumns=True)
+    backwards = checkpoint(
+        timeline.join(deletes, "order_id", "semi").withColumn("_age", -F.col("seq"))
+    )
+    backwards = with_last_before(
+        backwards, ["order_id"], "_age", {"_by_order": _seq_of(DELETE_ORDER)}
+    )
+    of_pairs = backwards.where(~holds(of_type(DELETE_ORDER)))
+    removed = (
+        with_last_before(of_pairs, PAIR, "_age", {"_by_pair": _seq_of(DELETE)})
+        .where(~holds(F.col("_by_pair") < F.col("_by_order")))
+        .groupBy(F.col("_by_order").alias("seq"))
+        .agg(F.sum("stored_lines").alias("_removed"))
+    )
+    return deletes.join(removed, "seq", "left").withColumn("lines_affected", or_zero("_removed"))
+
+
+def _answers(
+    lookups: DataFrame, changes: DataFrame, lines: DataFrame, added: DataFrame
+) -> DataFrame:
+    """For each lookup, its order's lines as the earlier ``changes`` left them, or ``not_found``."""
+    seq, born, values = F.col("seq"), F.col("_born"), [*PAIR, *_PATCHABLE]
+    every_line = lines.select(*values, *origin(), F.lit(_LONG_AGO).alias("_born")).union(
+        added.select(*values, F.lit("request"), seq, seq)
+    )
+    asked = _with_order_emptied(lookups.unionByName(changes.where(of_type(DELETE_ORDER))))
+    sightings = (
+        asked.where(of_type(GET))
+        .select("seq", "order_id", "_order_emptied")
+        .join(every_line, "order_id")
+        .where((born < seq) & ~holds(F.col("_order_emptied") > born))
+    )
+    edits = changes.where(of_type(UPDATE, DELETE)).select("seq", "request_type", *values)
+    latest = {"_deleted_at": _seq_of(DELETE)}
+    for name in _PATCHABLE:
+        is_set = of_type(UPDATE) & F.col(name).isNotNull()
+        latest |= {f"_{name}_at": F.when(is_set, seq), f"_new_{name}": F.when(is_set, F.col(name))}
+    timeline = stage(sightings.unionByName(edits, allowMissingColumns=True))
+    seen = with_last_before(timeline, PAIR, "seq", latest).where(born.isNotNull())
+    found = checkpoint(
+        _as_patched(seen, born).selectExpr(
+            "seq", "order_id", "'found' AS outcome", "origin", "origin_id", *values[1:]
+        )
+    )
+    missing = lookups.join(found, "seq", "left_anti").selectExpr(
+        "seq", "order_id", "'not_found' AS outcome"
+    )
+    return found.unionByName(missing, allowMissingColumns=True)
+
+
+def _seq_of(*request_types: str) -> Column:
+    return F.when(of_type(*request_types), F.col("seq"))
+
+
+def _with_order_emptied(requests: DataFrame) -> DataFrame:
+    named = requests.where(F.col("order_id").isNotNull())
+    return with_last_before(named, ["order_id"], "seq", {"_order_emptied": _seq_of(DELETE_ORDER)})
 
 
 def _line_events(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Tie each request to its set of lines: those of its pair since the pair was last emptied."""
-    seq = F.col("seq")
-    events = with_last_before(
-        requests, ["order_id"], "seq", F.when(of_type(DELETE_ORDER), seq), "_order_emptied"
-    ).where(~of_type(DELETE_ORDER))
-    events = with_last_before(events, PAIR, "seq", F.when(of_type(DELETE), seq), "_pair_emptied")
+    events = _with_order_emptied(requests).where(~of_type(DELETE_ORDER))
+    events = with_last_before(events, PAIR, "seq", {"_pair_emptied": _seq_of(DELETE)})
     emptied = F.greatest("_order_emptied", "_pair_emptied")
     action = F.when(of_type(INSERT), ADD).when(of_type(UPDATE) & F.col("qty").isNotNull(), RESIZE)
     return join_summary(events, stored, PAIR, "left").select(
@@ -187,7 +316,7 @@ def _pair_sizes(lines: DataFrame, requests: DataFrame, on: list[str]) -> DataFra
 
 def _latest_patches(requests: DataFrame) -> DataFrame:
     """Per pair: when it was last deleted, and when and to what each column was last set."""
-    latest = [F.max(F.when(of_type(DELETE), F.col("seq"))).alias("_deleted_at")]
+    latest = [F.max(_seq_of(DELETE)).alias("_deleted_at")]
     for name in _PATCHABLE:
         set_at = F.when(of_type(UPDATE) & F.col(name).isNotNull(), F.col("seq"))
         latest += [F.max(set_at).alias(f"_{name}_at"), F.max_by(name, set_at).alias(f"_new_{name}")]
@@ -196,6 +325,16 @@ def _latest_patches(requests: DataFrame) -> DataFrame:
 
 def _patched(lines: DataFrame, patches: DataFrame, born: Column | None = None) -> DataFrame:
     """Apply the deletes and values in ``patches``; only those after ``born``, if that is given."""
+    patched = _as_patched(lines.join(patches, PAIR, "left"), born)
+    if "line_total" in lines.columns:
+        untouched = F.greatest(*(f"_{name}_at" for name in _PATCHABLE)).isNull()
+        total = F.when(untouched, F.col("line_total")).otherwise(_line_total())
+        patched = patched.withColumn("line_total", total)
+    return patched.select(*lines.columns)
+
+
+def _as_patched(lines: DataFrame, born: Column | None) -> DataFrame:
+    """:func:`_patched` for lines that already carry their pair's patch."""
 
     def applies(happened_at: str) -> Column:
         moment = F.col(happened_at)
@@ -205,21 +344,17 @@ def _patched(lines: DataFrame, patches: DataFrame, born: Column | None = None) -
         name: F.when(applies(f"_{name}_at"), F.col(f"_new_{name}")).otherwise(F.col(name))
         for name in _PATCHABLE
     }
-    patched = lines.join(patches, PAIR, "left").where(~applies("_deleted_at")).withColumns(values)
-    if "line_total" in lines.columns:
-        untouched = F.greatest(*(f"_{name}_at" for name in _PATCHABLE)).isNull()
-        total = F.when(untouched, F.col("line_total")).otherwise(_line_total())
-        patched = patched.withColumn("line_total", total)
-    return patched.select(*lines.columns)
+    return lines.where(~applies("_deleted_at")).withColumns(values)
 
 
 def _with_verdict(settled: DataFrame) -> DataFrame:
     """Give a reason to requests that affected nothing, and defaults to accepted inserts."""
     refused = F.col("lines_affected") == 0
     accepted = of_type(INSERT) & ~refused
+    reason = F.when(refused & of_type(INSERT), "no_stock").when(refused, "no_such_line")
     return settled.withColumns(
         {
-            "reason": F.when(refused & of_type(INSERT), "no_stock").when(refused, "no_such_line"),
+            "reason": F.coalesce("reason", reason),
             "unit_price": F.coalesce("unit_price", F.when(accepted, F.col("list_price"))),
             "discount": F.coalesce("discount", F.when(accepted, 0).cast("decimal(5,2)")),
         }
@@ -253,5 +388,6 @@ def _line_total() -> Column:
 
 def _stock_after(products: DataFrame, movements: DataFrame) -> DataFrame:
     taken = movements.groupBy("product_id").agg(F.sum("units_taken").alias("units_taken"))
-    left = F.col("stock_qty") - or_zero("units_taken")
-    return products.join(taken, "product_id", "left").select("product_id", left.alias("stock_qty"))
+    left = F.col("stock_qty") - F.col("units_taken")
+    moved = products.join(taken, "product_id").where(left != F.col("stock_qty"))
+    return moved.select("product_id", left.alias("stock_qty"))

@@ -5,6 +5,7 @@ from tallyhouse.plans.orders.maintenance import (
     delete_order_lines,
     get_order_lines,
     insert_order_lines,
+    live_order_lookups,
     order_request_replay,
     queue_within_capacity,
     refused_order_requests,
@@ -12,6 +13,7 @@ from tallyhouse.plans.orders.maintenance import (
 )
 from tallyhouse.plans.orders.views import (
     customer_orders_view,
+    live_order_views,
     order_date_formats,
     yesterday_orders_view,
 )
@@ -22,6 +24,8 @@ __all__ = [
     "delete_order_lines",
     "get_order_lines",
     "insert_order_lines",
+    "live_order_lookups",
+    "live_order_views",
     "order_date_formats",
     "order_request_replay",
     "queue_within_capacity",

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import or_zero
 from tallyhouse.jobs.orders import HEADERS, LINES, OrderBook
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.operators.order_lines import DELETE, GET, INSERT, PAIR, UPDATE, get_lines, of_type
+from tallyhouse.operators.order_lines import (
+    DELETE,
+    GET,
+    INSERT,
+    PAIR,
+    UPDATE,
+    get_lines,
+    of_type,
+    origin,
+)
 from tallyhouse.operators.sequences import with_running_load
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -58,12 +67,13 @@ def update_order_lines(
     )
 
 
-def get_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def get_order_lines(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Answer each order lookup with the lines of that order, or with an error if it has none."""
+    lines = read_table(spark, data_dir, "order_lines", warehouse_dir)
     lookups = read_table(spark, data_dir, "order_requests").where(of_type(GET))
-    answers = get_lines(
-        read_table(spark, data_dir, "order_lines"), lookups.select("seq", "order_id").distinct()
-    )
+    answers = get_lines(lines, lookups.select("seq", "order_id").distinct())
     line_columns = ["line_id", "product_id", "qty", "unit_price", "discount", "line_total"]
     return answers.select("seq", "order_id", "outcome", *line_columns)
 
@@ -100,12 +110,16 @@ def order_request_replay(
     """
     book, requests = _open(spark, data_dir, warehouse_dir)
     book.replay(requests)
-    return _with_stock(book.lines(), book).select(
-        F.when(F.col("request_seq").isNull(), "stored").otherwise("request").alias("origin"),
-        F.coalesce("request_seq", "line_id").alias("origin_id"),
-        *_LINE_VALUES,
-        "stock_after",
-    )
+    return _with_stock(book.lines(), book).select(*origin(), *_LINE_VALUES, "stock_after")
+
+
+def live_order_lookups(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Apply a mixed log, answering each lookup with the lines as earlier requests left them."""
+    book, requests = _open(spark, data_dir, warehouse_dir)
+    book.serve(requests)
+    return book.lookups()
 
 
 def refused_order_requests(
@@ -113,7 +127,7 @@ def refused_order_requests(
 ) -> DataFrame:
     """Replay any pending requests, and list all that were refused, with the reason.
 
-    For a request refused for lack of stock, ``stock_after`` shows how much there was.
+    ``stock_after`` is the stock that the product had at that moment, if its stock is tracked.
     """
     book, requests = _open(spark, data_dir, warehouse_dir)
     book.replay(requests)

@@ -1,4 +1,4 @@
-"""Named views and functions over orders, for SQL callers in the same session."""
+"""Named views and functions over orders. Given a warehouse, the views show its changes."""
 
 from __future__ import annotations
 
@@ -8,49 +8,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_literal, during, register_date_formats
-from tallyhouse.functions.numbers import MONEY_TOTAL
+from tallyhouse.jobs import views
+from tallyhouse.jobs.orders import OrderBook
 from tallyhouse.operators.joins import in_range_of
+from tallyhouse.operators.order_lines import origin
 from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.warehouse import Warehouse
 
-CUSTOMER_ORDERS_VIEW = "customer_orders"
-YESTERDAY_ORDERS_VIEW = "yesterday_orders"
+_ALL_ORDERS_WITH_YESTERDAYS = """
+    SELECT every_day.*, request_seq, yesterday.line_id IS NOT NULL AS in_yesterday
+    FROM customer_orders every_day
+    LEFT JOIN yesterday_orders yesterday ON yesterday.line_id = every_day.line_id
+    LEFT JOIN order_lines ON order_lines.line_id = every_day.line_id AND request_seq IS NOT NULL"""
 
 
-def customer_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_orders_view(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish, as the view ``customer_orders``, lines with company, date, product and total.
 
     The total ignores the discount. Private buyers have no company.
     """
-    orders = read_table(spark, data_dir, "order_headers").join(
-        read_table(spark, data_dir, "customer_accounts"), "customer_id"
-    )
-    lines = read_table(spark, data_dir, "order_lines").join(orders, "order_id")
-    lines.join(read_table(spark, data_dir, "products"), "product_id").select(
-        "line_id",
-        F.col("store_name").alias("company_name"),
-        "order_id",
-        "order_date",
-        "product_id",
-        "product_name",
-        "qty",
-        "unit_price",
-        (F.col("unit_price") * F.col("qty")).cast(MONEY_TOTAL).alias("total_price"),
-    ).createOrReplaceTempView(CUSTOMER_ORDERS_VIEW)
-    return spark.table(CUSTOMER_ORDERS_VIEW)
+    return views.open_view(spark, data_dir, views.CUSTOMER_ORDERS, warehouse_dir)
 
 
 def yesterday_orders_view(
-    spark: SparkSession, data_dir: str, *, as_of: date = date(2020, 7, 14)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = views.DEFAULT_AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Publish, as ``yesterday_orders``, the rows of ``customer_orders`` of the day before."""
     yesterday = F.date_sub(day_literal(as_of), 1)
-    on_that_day = during("order_date", yesterday, yesterday)
-    orders = read_table(spark, data_dir, "order_headers").where(on_that_day)
-    # Lines have no date, so only the span of that day's order ids can narrow their scan.
-    near_that_day = in_range_of(orders, "order_id")
-    lines = customer_orders_view(spark, data_dir).where(on_that_day & near_that_day)
-    lines.createOrReplaceTempView(YESTERDAY_ORDERS_VIEW)
-    return spark.table(YESTERDAY_ORDERS_VIEW)
+    orders = read_table(spark, data_dir, "order_headers", warehouse_dir)
+    # Lines have no date, so only the span of that day's order ids can narrow their scan. The span
+    # holds for this result alone; the view must also show orders that are still to arrive.
+    near_that_day = in_range_of(
+        orders.where(during("order_date", yesterday, yesterday)), "order_id"
+    )
+    view = views.open_view(spark, data_dir, views.YESTERDAY_ORDERS, warehouse_dir, as_of)
+    return view.where(near_that_day)
+
+
+def live_order_views(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = views.DEFAULT_AS_OF,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Publish the views, apply pending requests, and read the orders as an SQL caller then does."""
+    book = OrderBook(Warehouse.open(spark, warehouse_dir), data_dir)
+    views.publish_views(book.warehouse, as_of)
+    book.serve(read_table(spark, data_dir, "order_requests"))
+    seen = views.run_sql(
+        spark, data_dir, statement=_ALL_ORDERS_WITH_YESTERDAYS, warehouse_dir=book.warehouse.root
+    )
+    return seen.select(*origin(), "*").drop("line_id", "request_seq")
 
 
 def order_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,15 @@ class OrderDesk:
             self.orders[line["order_id"]].append({**line, "origin": ("stored", line["line_id"])})
         self.prices = {product["product_id"]: product["list_price"] for product in products}
         self.stock = {product["product_id"]: product["stock_qty"] for product in products}
-        self.refused = set()
+        self.refused, self.removed, self.answers = {}, {}, []
 
     def take_all(self, requests: list[dict]) -> OrderDesk:
         for request in in_sequence(requests):
             if request["request_type"] in ("insert", "update", "delete", "delete_order"):
                 if not getattr(self, f"_{request['request_type']}")(request):
-                    self.refused.add(request["seq"])
+                    self.refused[request["seq"]] = self.stock.get(request["product_id"])
+            elif request["request_type"] == "get":
+                self._get(request)
         return self
 
     def final_lines(self) -> list[tuple]:
@@ -38,6 +40,13 @@ class OrderDesk:
             for line in lines
         ]
 
+    def _get(self, request: dict) -> None:
+        values = ("product_id", "qty", "unit_price", "discount")
+        lines = self.orders[request["order_id"]]
+        found = [("found", *line["origin"], *(line[name] for name in values)) for line in lines]
+        for answer in found or [("not_found", *[None] * 6)]:
+            self.answers.append((request["seq"], request["order_id"], *answer))
+
     def _insert(self, request: dict) -> bool:
         product, qty = request["product_id"], request["qty"]
         if request["order_id"] is None or product not in self.stock or qty is None or qty < 1:
@@ -68,6 +77,7 @@ class OrderDesk:
         return bool(named)
 
     def _delete_order(self, request: dict) -> bool:
+        self.removed[request["seq"]] = len(self.orders[request["order_id"]])
         self.orders[request["order_id"]].clear()
         return request["order_id"] is not None
 

@@ -8,10 +8,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse import read_table
 from tallyhouse.jobs.orders import REQUEST_LOG, OrderBook
-from tallyhouse.plans.orders import order_request_replay, refused_order_requests
+from tallyhouse.plans.orders import (
+    live_order_lookups,
+    live_order_views,
+    order_request_replay,
+    refused_order_requests,
+)
 from tallyhouse.sources.tables import SCHEMAS
 from tests.models import OrderDesk
-from tests.support import assert_rows, bag, frame, load, reopened, stopped_at_commit
+from tests.support import (
+    assert_rows,
+    bag,
+    frame,
+    load,
+    reopened,
+    rewritten_parts,
+    stopped_at_commit,
+)
 
 
 @pytest.fixture
@@ -47,7 +60,10 @@ def test_replay_equals_calling_one_by_one(spark, data_dir, warehouse):
     lines = order_request_replay(spark, data_dir, warehouse_dir=warehouse.root)
     assert_rows(lines, desk.final_lines())
     book = OrderBook(reopened(warehouse), data_dir)
-    assert_rows(refusals(book).select("seq"), [(seq,) for seq in desk.refused])
+    log = book.request_log()
+    assert_rows(log.where("reason IS NOT NULL").select("seq", "stock_after"), desk.refused.items())
+    order_deletes = log.where("request_type = 'delete_order'")
+    assert_rows(order_deletes.select("seq", "lines_affected"), desk.removed.items())
     assert_rows(book.products().select("product_id", "stock_qty"), desk.stock.items())
 
 
@@ -161,3 +177,65 @@ def test_a_request_that_missed_its_batch_is_applied_with_the_next(spark, shop, w
     book.insert(calls(spark, (5, "insert", 1, 7, 2)))
     book.insert(calls(spark, (5, "insert", 1, 7, 2), (3, "insert", 1, 7, 1)))
     assert stock_of(book) == 7
+
+
+def test_a_late_request_never_overwrites_a_later_one(spark, shop, warehouse):
+    book = OrderBook(warehouse, shop)
+    book.serve(calls(spark, (10, "update", 1, 7, 6)))
+    late = (1, "update", 1, 7, 9), (2, "delete_order", 1), (3, "get", 1), (4, "insert", 1, 7, 1)
+    book.serve(calls(spark, *late, (5, "update", 2, 7, 2)))
+    assert_rows(book.lines().select("line_id", "qty"), [(40, 6), (41, 2), (42, 1)])
+    assert_rows(refusals(book), [(seq, "late") for seq in (1, 2, 3, 4)])
+    assert_rows(book.lookups().select("seq", "outcome"), [(3, "late")])
+
+
+def test_a_cascade_after_a_replay_still_deletes_the_header(spark, shop, warehouse):
+    book = OrderBook(warehouse, shop)
+    requests = calls(spark, (1, "delete_order", 1), (2, "insert", 1, 7, 1))
+    book.replay(requests)
+    assert book.headers().count() == 2
+    book.delete_orders(requests)
+    assert_rows(book.headers().select("order_id"), [(2,)])
+    assert_rows(book.lines().select("line_id"), [(41,), (42,)])
+
+
+def test_served_lookups_and_views_equal_calling_one_by_one(spark, data_dir, warehouse):
+    desk = OrderDesk(load(data_dir, "order_lines"), load(data_dir, "products"))
+    log = load(data_dir, "order_requests")
+    desk.take_all(log)
+    OrderBook(warehouse, data_dir).serve(
+        read_table(spark, data_dir, "order_requests").where("seq < 2000")
+    )
+    assert_rows(live_order_lookups(spark, data_dir, warehouse_dir=warehouse.root), desk.answers)
+
+    customers = {row["customer_id"] for row in load(data_dir, "customer_accounts")}
+    deleted = {row["order_id"] for row in log if row["request_type"] == "delete_order"}
+    is_yesterday = {
+        row["order_id"]: str(row["order_date"].date()) == "2020-07-13"
+        for row in load(data_dir, "order_headers")
+        if row["customer_id"] in customers and row["order_id"] not in deleted
+    }
+    seen = live_order_views(spark, data_dir, warehouse_dir=warehouse.root)
+    assert_rows(
+        seen.select("origin", "origin_id", "order_id", "qty", "unit_price", "in_yesterday"),
+        [
+            (origin, origin_id, order, qty, price, is_yesterday[order])
+            for origin, origin_id, order, product, qty, price, *_ in desk.final_lines()
+            if order in is_yesterday and product in desk.stock
+        ],
+    )
+
+
+def test_a_one_row_change_leaves_all_other_parts_alone(spark, tables, warehouse):
+    ids = range(0, 8000, 500)
+    folder = tables(order_headers=[(n,) for n in ids], order_lines=[(n, n, 7, 1) for n in ids])
+    book = OrderBook(warehouse, folder)
+    book.update(calls(spark, *((n, "update", n, 7, 2) for n in range(0, 5000, 1000))))
+    book.update(calls(spark, (9000, "update", 1500, 7, 3)))
+    assert rewritten_parts(warehouse, "order_lines") == (1, 5)
+    book.delete(calls(spark, (9001, "delete", 7000, 7)))
+    assert rewritten_parts(warehouse, "order_lines") == (0, 6)
+    changed = dict.fromkeys(range(0, 5000, 1000), 2) | {1500: 3}
+    assert_rows(
+        book.lines().select("line_id", "qty"), [(n, changed.get(n, 1)) for n in ids if n != 7000]
+    )
