@@ -9,32 +9,10 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallyhouse.functions.dates import register_date_formats
+from tallyhouse.jobs.views import run_sql
 from tallyhouse.queries import QUERIES, Query
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import write_delimited
-from tallyhouse.sources.tables import read_table, tables_in
-from tallyhouse.sources.warehouse import Warehouse
-
-
-def run_sql(
-    spark: SparkSession, data_dir: str, *, statement: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Run a Spark SQL statement over the raw tables, and over a warehouse's tables if given one.
-
-    A stored table hides the raw table of the same name.
-    """
-    tables = {name: read_table(spark, data_dir, name) for name in tables_in(spark, data_dir)}
-    if warehouse_dir:
-        warehouse = Warehouse(spark, warehouse_dir)
-        tables |= {name: warehouse.read(name) for name in warehouse.table_names}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    register_date_formats(spark)
-    return spark.sql(statement)
-
 
 COMMANDS = {**QUERIES, "sql": run_sql}
 

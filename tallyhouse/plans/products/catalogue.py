@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.logic import holds, or_zero
 from tallyhouse.functions.numbers import is_triangle
 from tallyhouse.functions.text import has_code, is_yes, starts_with
+from tallyhouse.jobs.views import ACTIVE_PRODUCTS, open_view
 from tallyhouse.operators.joins import with_group_totals
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.sources.tables import read_table
 
-ACTIVE_PRODUCTS_VIEW = "active_products"
-
 
 def sorted_product_catalogue(spark: SparkSession, data_dir: str, *, prefix: str = "A") -> DataFrame:
     """Number all products in name order, and those that start with ``prefix`` among themselves."""
@@ -38,13 +37,15 @@ def product_attribute_checks(
     )
 
 
-def low_stock_not_on_order(spark: SparkSession, data_dir: str, *, below: int = 10) -> DataFrame:
+def low_stock_not_on_order(
+    spark: SparkSession, data_dir: str, *, below: int = 10, warehouse_dir: str | None = None
+) -> DataFrame:
     """List products that are nearly out of stock and have no units on order from vendors."""
     on_order = F.aggregate(
         "purchase_qtys", F.lit(0).cast("long"), lambda total, units: total + or_zero(units)
     )
     return (
-        read_table(spark, data_dir, "products")
+        read_table(spark, data_dir, "products", warehouse_dir)
         .where((F.col("stock_qty") < below) & (or_zero(on_order) == 0))
         .select("product_id", "product_name", "stock_qty")
     )
@@ -79,20 +80,11 @@ def vendor_catalogue(spark: SparkSession, data_dir: str, *, vendor: str | None =
     return listing if vendor is None else listing.where(F.col("vendor_name") == vendor)
 
 
-def active_products_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_products_view(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish, as the view ``active_products``, products still on sale, with one row per vendor."""
-    active = read_table(spark, data_dir, "products").where(
-        F.col("discontinued_date").isNull() & F.col("category").isNotNull()
-    )
-    _offers(active).select(
-        "product_id",
-        "product_name",
-        F.col("list_price").alias("unit_price"),
-        "vendor_code",
-        F.col("vendor_name").alias("company_name"),
-        "category",
-    ).createOrReplaceTempView(ACTIVE_PRODUCTS_VIEW)
-    return spark.table(ACTIVE_PRODUCTS_VIEW)
+    return open_view(spark, data_dir, ACTIVE_PRODUCTS, warehouse_dir)
 
 
 def _offers(products: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import audit_keys, keep_lowest_id
-from tallyhouse.operators.reshape import with_columns_swapped
-from tallyhouse.sources.tables import read_table
+from tallyhouse.jobs.repairs import delete_repeats, swap_stored_columns
+from tallyhouse.operators.constraints import audit_keys
+from tallyhouse.sources.tables import adopt_raw_table, read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 # The intended key columns of each audited table, and the table that each of them points into.
@@ -33,11 +33,10 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_contacts_by_email(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the customers without those who repeat the email of a customer with a lower id."""
+    """Delete the stored customers who repeat the email of a customer with a lower id."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    customers = read_table(spark, data_dir, "customer_accounts")
-    survivors = keep_lowest_id(customers, ["email"], "customer_id")
-    warehouse.commit(replace={"customer_accounts": survivors})
+    adopt_raw_table(warehouse, data_dir, "customer_accounts")
+    delete_repeats(warehouse, "customer_accounts", ["email"], "customer_id")
     stored = warehouse.read("customer_accounts")
     return stored.select("customer_id", "email", "first_name", "last_name")
 
@@ -45,8 +44,8 @@ def dedupe_contacts_by_email(
 def swap_columns(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the addresses with latitude and longitude swapped, to mend a mixed-up import."""
+    """Swap latitude and longitude of the stored addresses, to mend a mixed-up import."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    addresses = read_table(spark, data_dir, "addresses")
-    warehouse.commit(replace={"addresses": with_columns_swapped(addresses, "lat_n", "long_w")})
+    adopt_raw_table(warehouse, data_dir, "addresses")
+    swap_stored_columns(warehouse, "addresses", "lat_n", "long_w")
     return warehouse.read("addresses").select("address_id", "city", "lat_n", "long_w")
