@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 from tallyhouse.jobs.requests import RequestLog
 from tallyhouse.operators.allocation import allocate, seat_usage
 from tallyhouse.operators.constraints import has_null, require_primary_key
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.subject_changes import apply_changes, request_fault
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, stage
+from tallyhouse.sources.splits import Section, Split
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -83,14 +85,35 @@ def apply_subject_requests(
 ) -> None:
     """Apply a batch of change requests to the stored history, which starts as ``opening_history``.
 
-    Requests with a null id are set aside, and requests seen before are skipped.
+    Requests with a null id are set aside, and requests seen before are skipped. A student with a
+    late request is rewound to their opening history, so that it takes its proper turn.
     """
     pending = REQUEST_LOG.pending(warehouse, requests)
     if pending is None:
         return
     checked = checkpoint(pending.withColumn("reason", request_fault()))
-    history = warehouse.read(SUBJECT_HISTORY) if SUBJECT_HISTORY in warehouse else opening_history
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    if SUBJECT_HISTORY in warehouse:
+        history = _revised_history(warehouse, valid, opening_history)
+    else:
+        history = apply_changes(opening_history, valid)
     warehouse.commit(
-        replace={SUBJECT_HISTORY: apply_changes(history, checked.where(F.col("reason").isNull()))},
+        replace={SUBJECT_HISTORY: history},
         append=REQUEST_LOG.entries(checked),
+        split_by={SUBJECT_HISTORY: Split.by_hash(warehouse.spark, "student_id")},
     )
+
+
+def _revised_history(warehouse: Warehouse, requests: DataFrame, opening: DataFrame) -> Section:
+    """The parts of the stored history that hold the requests' students, with them applied."""
+    earliest = requests.groupBy("student_id").agg(F.min("seq").alias("earliest"))
+    compared = join_summary(
+        REQUEST_LOG.applied_after(warehouse, requests), earliest, ["student_id"]
+    )
+    overtaken = stage(
+        compared.where(F.col("seq") > F.col("earliest")).select("student_id").distinct()
+    )
+    redone = warehouse.read(REQUEST_LOG.applied).join(overtaken, "student_id", "left_semi")
+    reopened = opening.join(overtaken, "student_id", "left_semi").withColumn("seq", F.lit(None))
+    rewound = warehouse.section(SUBJECT_HISTORY, requests).with_keys_replaced(overtaken, reopened)
+    return rewound.holding(apply_changes(rewound.rows, checkpoint(requests.unionByName(redone))))

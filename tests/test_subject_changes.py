@@ -42,3 +42,11 @@ def test_batches_stops_and_reruns_apply_each_request_once(spark, odd_dir, wareho
     for _ in range(2):
         history = apply_subject_changes(spark, odd_dir, warehouse_dir=warehouse.root)
         assert_rows(history, expected_history(odd_dir))
+
+
+def test_late_requests_take_their_proper_turn(spark, odd_dir, warehouse):
+    requests = read_table(spark, odd_dir, "subject_requests")
+    opening = read_table(spark, odd_dir, "subject_allotments")
+    college.apply_subject_requests(warehouse, requests.where("xxhash64(seq) % 7 != 0"), opening)
+    history = apply_subject_changes(spark, odd_dir, warehouse_dir=warehouse.root)
+    assert_rows(history, expected_history(odd_dir))
