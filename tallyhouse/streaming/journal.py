@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import in_range_of, join_summary, literal_bounds
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, stage
+from tallyhouse.sources.splits import Section
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -40,6 +41,14 @@ def sort_out(
     return Arrivals(fresh, checkpoint(overtaken))
 
 
+def touched_by(
+    warehouse: Warehouse, table: str, fresh: DataFrame, key: str
+) -> tuple[Section, DataFrame]:
+    """The parts of ``table`` that a batch concerns, and its keys, measured for a broadcast."""
+    keys = stage(fresh.select(key).distinct())
+    return warehouse.section(table, keys), keys
+
+
 def rewind_points(fresh: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Per key with fresh rows: ``rewind_to``, the place of the earliest."""
     return fresh.groupBy(*key).agg(F.min(order).alias("rewind_to"))

@@ -9,9 +9,10 @@ from tallyhouse.functions.logic import holds
 from tallyhouse.jobs.dimensions import PERSON
 from tallyhouse.operators.dimensions import extend_versions
 from tallyhouse.session import checkpoint
+from tallyhouse.sources.splits import Split
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.journal import rewind_points, sort_out
+from tallyhouse.streaming.journal import rewind_points, sort_out, touched_by
 from tallyhouse.streaming.runner import Changes, catch_up
 
 VERSIONS, JOURNAL = "person_versions", "person_versions_journal"
@@ -40,9 +41,15 @@ def merge_extract_rows(warehouse: Warehouse, batch: DataFrame) -> Changes:
     if overtaken is None:
         versions = extend_versions(None, fresh, PERSON)
     else:
-        standing = _undo(warehouse.read(VERSIONS), rewind_points(fresh, key, as_of))
-        versions = extend_versions(standing, fresh.unionByName(overtaken), PERSON)
-    return Changes(replace={VERSIONS: versions}, append={JOURNAL: fresh})
+        section, people = touched_by(warehouse, VERSIONS, fresh, "person_id")
+        standing = _undo(section.of_keys(people), rewind_points(fresh, key, as_of))
+        revised = extend_versions(standing, fresh.unionByName(overtaken), PERSON)
+        versions = section.with_keys_replaced(people, revised)
+    return Changes(
+        replace={VERSIONS: versions},
+        append={JOURNAL: fresh},
+        split_by={VERSIONS: Split.by_hash(warehouse.spark, "person_id")},
+    )
 
 
 def _undo(versions: DataFrame, points: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.splits import Section, Split
 from tallyhouse.sources.warehouse import Warehouse, no_rows
 
 
 class Changes(NamedTuple):
-    """The tables that a micro-batch replaces, and those that it appends to."""
+    """What a micro-batch replaces and appends to, and how a table that it creates is split."""
 
-    replace: Mapping[str, DataFrame]
+    replace: Mapping[str, DataFrame | Section]
     append: Mapping[str, DataFrame]
+    split_by: Mapping[str, Split] | None = None
 
 
 Merge = Callable[[Warehouse, DataFrame], Changes]

@@ -12,9 +12,10 @@ from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.order_lines import INSERT, check_inserts, of_type
 from tallyhouse.operators.stock import admit_inserts
 from tallyhouse.session import checkpoint
+from tallyhouse.sources.splits import Split
 from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.journal import not_yet_in, sort_out
+from tallyhouse.streaming.journal import not_yet_in, sort_out, touched_by
 from tallyhouse.streaming.runner import Changes, catch_up
 
 LEVELS, LEDGER, REJECTS = "stock_levels", "stock_levels_ledger", "stock_levels_rejects"
@@ -50,21 +51,27 @@ def merge_inserts(warehouse: Warehouse, inserts: DataFrame, products: DataFrame)
 
     if overtaken is None:
         entries = _decide(fresh)
-        totals = _add_up(["product_id"], entries)
+        levels = _as_levels(_add_up(["product_id"], entries))
     else:
-        entries, totals = _revise(fresh, overtaken, warehouse.read(LEVELS))
-
-    left = (F.col("stock_qty") - F.col("units_taken")).alias("stock_left")
+        section, requested = touched_by(warehouse, LEVELS, fresh, "product_id")
+        entries, totals = _revise(fresh, overtaken, section.of_keys(requested))
+        levels = section.with_keys_replaced(requested, _as_levels(totals))
     return Changes(
-        replace={LEVELS: totals.select("product_id", *_COUNTERS, left)},
+        replace={LEVELS: levels},
         append={LEDGER: entries, REJECTS: not_yet_in(warehouse, REJECTS, invalid, "seq")},
+        split_by={LEVELS: Split.by_hash(warehouse.spark, "product_id")},
     )
 
 
+def _as_levels(totals: DataFrame) -> DataFrame:
+    left = (F.col("stock_qty") - F.col("units_taken")).alias("stock_left")
+    return totals.select("product_id", *_COUNTERS, left)
+
+
 def _revise(
     fresh: DataFrame, overtaken: DataFrame, levels: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The new ledger entries, and the totals of all products after them.
+    """The new ledger entries, and the totals of their products after them.
 
     The ledger is only appended to. Overtaken decisions are reversed and made again, and where they
     differ the difference is booked, so the entries of a request add up to the decision in force.

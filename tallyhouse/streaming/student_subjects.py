@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.subject_changes import flag_changes, request_fault, with_previous_request
 from tallyhouse.session import checkpoint
+from tallyhouse.sources.splits import Split
 from tallyhouse.sources.tables import read_table, stream_table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.journal import not_yet_in, sort_out
+from tallyhouse.streaming.journal import not_yet_in, sort_out, touched_by
 from tallyhouse.streaming.runner import Changes, catch_up
 
 CURRENT = "student_subjects"
@@ -52,25 +53,31 @@ def merge_requests(warehouse: Warehouse, batch: DataFrame, history: DataFrame) -
 
     if overtaken is None:
         verdicts = checkpoint(flag_changes(history, with_previous_request(fresh)))
-        parts = _as_totals(verdicts)
+        current = _add_up(_as_totals(verdicts))
     else:
-        stored, revoked = warehouse.read(CURRENT), _latest_verdicts(overtaken)
+        section, students = touched_by(warehouse, CURRENT, fresh, "student_id")
+        stored, revoked = section.of_keys(students), _latest_verdicts(overtaken)
+        history = history.join(students, "student_id", "left_semi")
         verdicts = checkpoint(flag_changes(history, _resume(fresh, revoked, stored)))
-        parts = _as_totals(verdicts).unionByName(_take_back(stored, revoked))
-
-    current = parts.groupBy("student_id").agg(
-        F.sum("request_count").alias("request_count"),
-        F.sum("change_count").alias("change_count"),
-        F.max_by("subject_id", "last_change_seq").alias("subject_id"),
-        F.max("last_change_seq").alias("last_change_seq"),
-        F.max("last_request").alias("last_request"),
-    )
+        totals = _add_up(_as_totals(verdicts).unionByName(_take_back(stored, revoked)))
+        current = section.with_keys_replaced(students, totals)
     return Changes(
         replace={CURRENT: current},
         append={
             JOURNAL: verdicts.withColumn("revision", F.lit(warehouse.version).cast("long")),
             REJECTS: not_yet_in(warehouse, REJECTS, invalid, "seq"),
         },
+        split_by={CURRENT: Split.by_hash(warehouse.spark, "student_id")},
+    )
+
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("student_id").agg(
+        F.sum("request_count").alias("request_count"),
+        F.sum("change_count").alias("change_count"),
+        F.max_by("subject_id", "last_change_seq").alias("subject_id"),
+        F.max("last_change_seq").alias("last_change_seq"),
+        F.max("last_request").alias("last_request"),
     )
 
 
@@ -84,10 +91,8 @@ def _resume(fresh: DataFrame, revoked: DataFrame, stored: DataFrame) -> DataFram
     points = revoked.select("student_id", "seq", "previous_subject").union(
         stored.select("student_id", F.col("last_request.seq") + 1, "last_request.subject_id")
     )
-    standing = (
-        points.join(fresh.select("student_id").distinct(), "student_id", "left_semi")
-        .groupBy("student_id")
-        .agg(F.min_by("previous_subject", "seq").alias("standing"))
+    standing = points.groupBy("student_id").agg(
+        F.min_by("previous_subject", "seq").alias("standing")
     )
     requests = with_previous_request(fresh.unionByName(revoked.select(*_REQUEST)))
     return (

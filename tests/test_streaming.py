@@ -1,6 +1,6 @@
 """Streams give the same result however their rows are split, delayed, repeated or restarted."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -16,6 +16,7 @@ from tests.support import (
     deliver,
     load,
     reopened,
+    rewritten_parts,
     stopped_at_commit,
 )
 
@@ -63,6 +64,24 @@ def test_shuffled_batches_and_restarts_change_nothing(
     assert reopened(warehouse).version == 4
 
 
+@pytest.mark.parametrize(
+    "stream, table, row",
+    [
+        (STREAMS[0], person_versions.VERSIONS, lambda n: (n % 99, NOON + timedelta(n), "", "", n)),
+        (STREAMS[1], stock_levels.LEVELS, lambda n: (n, NOON, "insert", 1, n % 99, 1)),
+        (STREAMS[2], student_subjects.CURRENT, lambda n: (n, NOON, str(n % 99), str(n))),
+    ],
+)
+def test_a_one_row_batch_rewrites_one_part(spark, tmp_path, warehouse, stream, table, row):
+    query, source, _ = stream
+    deliver(tmp_path, "products", [(n,) for n in range(99)])
+    deliver(tmp_path, "subject_allotments", [])
+    for batch in (range(99), [99]):
+        deliver(tmp_path, source, list(map(row, batch)))
+    query(spark, str(tmp_path), warehouse_dir=warehouse.root, files_per_batch=1)
+    assert rewritten_parts(warehouse, table) == (1, 15)
+
+
 def test_a_late_insert_takes_its_turn_and_a_bad_one_is_set_aside_once(spark, tmp_path, warehouse):
     def arrive(*requests):
         rows = [(seq, NOON, "insert", 1, 7, qty) for seq, qty in requests]
