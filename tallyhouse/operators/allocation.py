@@ -5,16 +5,22 @@ second choice must beat a weak student's first. Deferred acceptance (Gale and Sh
 the one-at-a-time result when all subjects rank students alike, and it runs in parallel: everyone
 applies for their best remaining choice, each subject holds its best applicants, and the others
 move on. A student who is turned away never gets that subject, so the passes come to an end.
+
+Every few passes, holders whom nobody can displace any more are retired along with their seats, so
+later passes rank only the contested seats of contested subjects.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import holds, or_zero
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.slices import SLICE, rank_across_slices, slice_groups
-from tallyhouse.session import stage
+from tallyhouse.session import Stages, stage
 
 _PASSES_PER_STAGE = 6
 # Ascending order on these columns is the order in which students choose.
@@ -41,14 +47,15 @@ def allocate(choices: DataFrame, subjects: DataFrame) -> DataFrame:
     run_passes = _passes_over_whole_subjects if groups.hot is None else _pass_over_slices
 
     turned_away = F.col("_place") > F.col("seats")
-    applicants = _choice_lists(groups.rows)
+    applicants, retired, stages = _choice_lists(groups.rows), [], Stages()
     while True:
-        ranked = stage(run_passes(applicants))
-        held, moving = ranked.where(~turned_away), _move_on(ranked.where(turned_away))
+        ranked = stages.advance(run_passes(applicants))
+        moving = _move_on(ranked.where(turned_away))
         if moving.isEmpty():
-            gpa = F.nanvl(0 - F.col("_demerit"), F.lit(None))
-            return held.select("student_id", "subject_id", "preference", gpa.alias("gpa"))
-        applicants = held.select(*_PRIORITY, "_choices").unionByName(_in_reach(moving, ranked))
+            return reduce(DataFrame.union, retired, _as_allotments(ranked.where(~turned_away)))
+        judged = stages.advance(_with_safety(ranked, moving))
+        retired.append(stage(_as_allotments(judged.where("_is_safe"))))
+        applicants = _still_contending(judged)
 
 
 def seat_usage(allotments: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -101,10 +108,38 @@ def _move_on(ranked: DataFrame) -> DataFrame:
     return ranked.where(F.size("_choices") > struck).select(*_PRIORITY, remaining.alias("_choices"))
 
 
-def _in_reach(moving: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Strike all choices already filled by better students, so that long lists need few passes."""
+def _with_safety(ranked: DataFrame, moving: DataFrame) -> DataFrame:
+    """Add ``_is_safe``: whether a student holds a seat, and outranks all who may yet ask for it.
+
+    A student is displaced only by a better one, so nobody above the best who is moving will move.
+    """
+    priority = F.struct(*_PRIORITY)
+    later_choices = F.slice("_choices", 2, F.size("_choices"))["subject_id"]
+    rivals = (
+        ranked.where(priority >= moving.select(F.min(priority)).scalar())
+        .select(priority.alias("_rival"), F.explode(later_choices).alias("subject_id"))
+        .groupBy("subject_id")
+        .agg(F.min("_rival").alias("_rival"))
+    )
+    is_safe = (F.col("_place") <= F.col("seats")) & ~holds(F.col("_rival") < priority)
+    return join_summary(ranked, rivals, ["subject_id"], "left").withColumn("_is_safe", is_safe)
+
+
+def _still_contending(judged: DataFrame) -> DataFrame:
+    """Those who are not safe, with the seats left of each choice that is still within reach."""
     priority = F.struct(*_PRIORITY)
-    last_admitted = ranked.where(F.col("_place") == F.col("seats"))
-    cutoffs = last_admitted.select("subject_id", priority.alias("_cutoff"))
-    entries = moving.select(*_PRIORITY, F.inline("_choices")).join(cutoffs, "subject_id", "left")
-    return _choice_lists(entries.where(~holds(priority > F.col("_cutoff"))))
+    subjects = judged.groupBy("subject_id").agg(
+        F.count_if("_is_safe").alias("_taken"),
+        F.max(F.when(F.col("_place") == F.col("seats"), priority)).alias("_cutoff"),
+    )
+    entries = _move_on(judged.where(~F.col("_is_safe"))).select(*_PRIORITY, F.inline("_choices"))
+    return _choice_lists(
+        join_summary(entries, subjects, ["subject_id"], "left")
+        .where(~holds(priority > F.col("_cutoff")))
+        .withColumn("seats", F.col("seats") - or_zero("_taken"))
+    )
+
+
+def _as_allotments(holders: DataFrame) -> DataFrame:
+    gpa = F.nanvl(0 - F.col("_demerit"), F.lit(None))
+    return holders.select("student_id", "subject_id", "preference", gpa.alias("gpa"))

@@ -1,11 +1,13 @@
 """Seat allocation and the enrolment tables."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse import read_table
 from tallyhouse.jobs import college
+from tallyhouse.operators import allocation
 from tallyhouse.plans.college import allocate_seats, seat_cutoff_report
 from tests.models import choose_in_turn, grade
 from tests.support import assert_rows, load, reopened, stopped_at_commit
@@ -90,6 +92,22 @@ def test_a_long_chain_of_displacements_runs_to_its_end(spark, tables):
     assert_rows(allotted, choose_in_turn(students, subjects))
 
 
+def test_later_passes_rank_only_contested_seats(spark, tables):
+    subjects = [subject("calm", 99), *(subject(f"s{n}", 1) for n in range(10))]
+    students = [student("top", 99.0, "s0"), *(student(f"c{n}", n, "calm") for n in range(90))]
+    students += [student(f"{n}", 50.5 - n, f"s{n}", f"s{n + 1}") for n in range(10)]
+    run_passes, ranked = allocation._passes_over_whole_subjects, []
+
+    def counting(applicants):
+        ranked.append(applicants.count())
+        return run_passes(applicants)
+
+    with patch.object(allocation, "_passes_over_whole_subjects", counting):
+        allotted = allocate_seats(spark, tables(students=students, subjects=subjects))
+    assert_rows(allotted, choose_in_turn(students, subjects))
+    assert ranked == [101, 5]
+
+
 def test_enrolment_sets_bad_and_surplus_preferences_aside(spark, tables, warehouse):
     applicant = student("a", 9.0, "X", "?", None)
     applicant["preferences"] += [applicant["preferences"][0]] * 2
