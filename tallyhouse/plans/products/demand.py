@@ -13,6 +13,7 @@ from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.groups import rows_at_minimum
 from tallyhouse.operators.timelines import daily_rises
 from tallyhouse.plans.inputs import dated_lines, lines_of_products, ship_to_addresses
+from tallyhouse.session import checkpoint
 from tallyhouse.sources.tables import read_table
 
 
@@ -153,7 +154,7 @@ def first_year_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = dated_lines(spark, data_dir).select(
         "line_id", "product_id", F.year("order_day").alias("first_year"), "qty", "unit_price"
     )
-    return rows_at_minimum(sales, ["product_id"], "first_year")
+    return rows_at_minimum(checkpoint(sales), ["product_id"], "first_year")
 
 
 def products_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
