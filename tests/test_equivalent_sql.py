@@ -35,6 +35,8 @@ def test_only_estimates_and_the_mixed_replay_lack_sql():
     assert set(QUERIES) - set(WITH_SQL) == {
         "approx_active_customers",
         "approx_order_value_quantiles",
+        "live_order_lookups",
+        "live_order_views",
         "order_request_replay",
         "refused_order_requests",
         "repeat_order_propensity",
