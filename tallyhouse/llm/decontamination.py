@@ -26,6 +26,7 @@ from tallyhouse.session import stage
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
 
 _LONGEST_STRIDE = 4
+_SHORT_WORD_BYTES = 3
 
 
 def find_contamination(
@@ -44,9 +45,10 @@ def find_contamination(
     in ``m`` of the ``n`` items weighs ``ln(1 + n / m)``, and one found in none as if ``m`` were 1,
     so wording that many items share proves little. An item shorter than a shingle is one shingle.
 
-    Texts that are null or have no words match nothing. Keys and item ids are only carried along:
-    they may be null, and repeated documents give repeated rows. Repeated items count once. Other
-    columns are ignored, and if either table is empty, so is the result.
+    Texts that are null or have no words match nothing, nor does an item that is a single word of
+    up to three bytes. Keys and item ids are only carried along: they may be null, and repeated
+    documents give repeated rows. Repeated items count once. Other columns are ignored, and if
+    either table is empty, so is the result.
     """
     texts = docs.select(F.col(text).alias("text"))
     matches = _matches_by_text(texts, benchmark, shingle_words, min_similarity, radius)
@@ -76,7 +78,7 @@ def _matches_by_text(
     """Verified matches by the ``digest`` of a text, so that its copies are verified only once."""
     if shingle_words < 1 or radius < 0 or not 0 < min_similarity <= 1:
         raise ValueError("Shingles need a word, the radius is from 0, the similarity up to 1.")
-    worded = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
+    worded = benchmark.select("item_id", _words("text").alias("words")).where(_firm_hashes() > 0)
     items = stage(worded.distinct().withColumn("item", F.monotonically_increasing_id()))
     passages = _passages(texts, _candidates(texts, items, radius))
     similar = _similarities(passages, items, shingle_words).where(
@@ -96,8 +98,7 @@ def _matches_by_text(
 
 def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """The places, by ``digest`` and ``start_word``, where the index suspects an ``item``."""
-    length = F.size("words")
-    capped = F.least(length, F.lit(WINDOW_SIZES[-1] + _LONGEST_STRIDE))
+    capped = F.least(_firm_hashes(), F.lit(WINDOW_SIZES[-1] + _LONGEST_STRIDE))
     lengths = [row[0] for row in items.select(capped).distinct().collect()] or [1]
     stride = max(1, min(_LONGEST_STRIDE, min(lengths) // 3))
     size_for = {n: max(size for size in WINDOW_SIZES if size + stride - 1 <= n) for n in lengths}
@@ -105,13 +106,18 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
 
     own_size = F.map_from_arrays(F.lit(list(size_for)), F.lit(list(size_for.values())))[capped]
     sized = items.select(
-        "item", length.alias("length"), own_size.alias("own_size"), _hashes("words")
+        "item",
+        F.size("words").alias("length"),
+        _firm_hashes().alias("firm"),
+        own_size.alias("own_size"),
+        _hashes(),
     )
     targets = stage(window_fingerprints(sized, sizes, stride=1)).where(
-        (F.col("size") == F.col("own_size")) & (F.col("start") + F.col("size") <= F.col("length"))
+        (F.col("size") == F.col("own_size")) & (F.col("start") + F.col("size") <= F.col("firm"))
     )
 
-    hashed = texts.select(_digest("text").alias("digest"), _hashes(_words("text")))
+    worded = texts.select(_digest("text").alias("digest"), _words("text").alias("words"))
+    hashed = worded.select("digest", _hashes())
     hits = within_radius(window_fingerprints(hashed, sizes, stride), targets, radius)
     hits = stage(hits.select("digest", "start", "size", "target", "distance"))
     places = targets.withColumnsRenamed({"fingerprint": "target", "start": "start_in_item"})
@@ -185,8 +191,25 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(or_empty(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _hashes(words: str | Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
+def _hashes() -> Column:
+    """A hash per word of ``words``.
+
+    A short word is hashed with the next, or the commonest words would make all windows look alike.
+    """
+
+    def hashed(word: Column, place: Column) -> Column:
+        return F.xxhash64(word, F.when(_is_short(word), F.get("words", place + 1)))
+
+    return F.transform("words", hashed).alias("hashes")
+
+
+def _firm_hashes() -> Column:
+    """How many of an item's hashes are the same whatever text follows it."""
+    return F.size("words") - _is_short(F.try_element_at("words", F.lit(-1))).cast("int")
+
+
+def _is_short(word: Column) -> Column:
+    return F.octet_length(word) <= _SHORT_WORD_BYTES
 
 
 def _digest(text: str) -> Column:

@@ -77,15 +77,17 @@ def test_planted_items_are_found_as_by_comparing_every_passage(spark):
     preamble = made_up_words(rng, 20)
     items = [made_up_words(rng, length) for length in (12, 14, 18, 33, 50, 150)]
     items += [preamble + made_up_words(rng, 8) for _ in range(2)]
+    items.append("to be or not to be is it a new or an old one".split())
     texts = [*ODD_TEXTS, " ".join(preamble), " ".join(items[4][:25]), " ".join(sorted(items[3]))]
     for item in items:
         texts += [" ".join(made_up_words(rng, lead) + item) for lead in range(4)]
+        texts += [" ".join([*made_up_words(rng, lead), *item, "more"]) for lead in range(4)]
     texts.append(",\n".join(items[1] + ["and"] + items[2] + items[1]).upper())
     texts.append(" ".join(["so", *items[5][:70], "changed", *items[5][71:], "end"]))
     texts.append(" ".join([*items[4][:-1], "changed"]))
 
     rows = [*enumerate(texts), (None, texts[-1]), (len(texts) - 1, texts[-1])]
-    benchmark = [(n, " ".join(item)) for n, item in enumerate(items)] * 2 + [(8, None), (9, "?!")]
+    benchmark = [(n, " ".join(item)) for n, item in enumerate(items)] * 2 + [(20, None), (21, "?!")]
     docs = frame(spark, rows, f"{TEXTS}, digest string, item_id long")
     found = records(find_contamination(docs, frame(spark, benchmark, ITEMS)))
     compared = [
