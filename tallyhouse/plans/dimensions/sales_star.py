@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import MONEY_TOTAL
 from tallyhouse.jobs import star_schema
 from tallyhouse.operators.dimensions import current_rows
-from tallyhouse.operators.joins import join_summary
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -53,13 +52,12 @@ def star_sales_report(
     """Load the star, and report monthly sales by email preference, both when ordered and now."""
     warehouse = _load_star(spark, data_dir, warehouse_dir, period)
     versions, promotion = warehouse.read(star_schema.DIM_PERSON), F.col("email_promotion")
-    preferences = versions.select("person_sk", "person_id", promotion.alias("promotion_then")).join(
-        current_rows(versions).select("person_id", promotion.alias("promotion_now")), "person_id"
-    )
+    then = versions.select("person_sk", promotion.alias("promotion_then"))
+    now = current_rows(versions).select("person_id", promotion.alias("promotion_now"))
     # An order has one day, customer and version, so the joins need see only one row for each.
     orders = (
         warehouse.read(star_schema.FACT_SALES)
-        .groupBy("order_id", "sk_date", "customer_id", "person_sk")
+        .groupBy("order_id", "sk_date", "customer_id", "person_id", "person_sk")
         .agg(
             F.count("*").alias("lines"),
             F.sum("qty").alias("qty"),
@@ -67,7 +65,8 @@ def star_sales_report(
         )
     )
     return (
-        join_summary(orders, preferences, ["person_sk"], "left")
+        orders.join(then, "person_sk", "left")
+        .join(now, "person_id", "left")
         .join(warehouse.read(star_schema.DIM_DATE), "sk_date")
         .groupBy("fiscal_year_period", "promotion_then", "promotion_now")
         .agg(
