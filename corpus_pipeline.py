@@ -28,6 +28,8 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # A text that shares no n-gram with a language has a cosine of 0 with it, give or take 0.022.
 MIN_LANGUAGE_SCORE = 0.06
+# Shorter texts than this are held to a lower score.
+SENTENCE_LENGTH = 40
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Languages are learned from the rows that have a ``lang``. If none has, every text is dropped.
     """
     docs = docs.select(*COLUMNS)
-    return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE)
+    return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE, SENTENCE_LENGTH)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

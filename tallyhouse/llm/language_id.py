@@ -179,11 +179,20 @@ def with_language(docs: DataFrame, model: LanguagePrototypes, text: str = "text"
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguagePrototypes, min_score: float, text: str = "text"
+    docs: DataFrame,
+    model: LanguagePrototypes,
+    min_score: float,
+    full_length: int = 1,
+    text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least ``min_score``."""
-    rows = boxed(docs, found=model.identify(text))
-    is_known = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)
+    """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
+
+    A word or two score low in any language, so a text of fewer than ``full_length`` characters
+    need only reach its share of ``min_score``.
+    """
+    floor = min_score * F.least(F.length(text) / full_length, F.lit(1.0))
+    rows = boxed(docs, found=model.identify(text), floor=floor)
+    is_known = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= F.col("floor"))
     return unboxed(rows.where(is_known))
 
 

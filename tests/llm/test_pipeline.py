@@ -37,6 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
         (5002, "1234 5678", None, None),
         (5003, sample[0][1].replace(" ", "  "), "en", None),
         (5004, f"{sample[1][1]} {items[0][1]}", None, "src1"),
+        (5005, "A.", "en", "src1"),
+        (5006, "Avec.", "fr", "src1"),
+        (5007, "ο καιρός είναι καλός και τα παιδιά παίζουν στον κήπο", None, "src1"),
     ]
     data_dir = write_corpus(tmp_path, documents=sample + added, benchmark=items)
     docs, ids = read_corpus_table(spark, data_dir, "documents"), {}
@@ -47,7 +50,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tmp_path
 
     identified, distinct, clean, mixed, sharded = ids.values()
     text_of = {row[0]: row[1] for row in sample + added}
-    assert set(text_of) - set(identified) == {5001, 5002}
+    assert set(text_of) - set(identified) == {5001, 5002, 5007}
     assert 5003 not in distinct and len({text_of[n] for n in distinct}) == distinct.total()
     assert set(distinct - clean) == {n for n in distinct if any(t in text_of[n] for _, t in items)}
     assert 5004 in distinct - clean
