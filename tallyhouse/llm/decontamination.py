@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, with built-in Spark expressions only.
 
-1. Each item is given a window size just under its own length, and the SimHash of the words of
-   every such window in it goes into a Hamming index.
+1. Each item is given a window size just under its own length, and one just under the stretch that
+   an edited copy must leave intact. The SimHash of every such window goes into a Hamming index.
 2. Windows of all those sizes slide over each whole document, a few words at a time. The stride is
-   short enough that one window lies inside any copy of an item, so no exact copy is missed.
+   short enough that one window lies inside any copy of an item, and one inside any such stretch.
 3. The index returns every item window within the radius, which tells where the item would begin.
 4. The passage of exactly the item's length at that place is compared with the item by weighted
    Jaccard similarity of their word shingles. Only that decides.
@@ -23,7 +23,7 @@ from tallyhouse.operators.joins import broadcast_if_few, join_summary
 from tallyhouse.session import stage
 
 # Sizes are odd, so that no vote on a bit is tied. A longer item has many windows of the last size.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47)
+WINDOW_SIZES = (1, 3, 5, 7, 9, 11, 15, 23, 31, 47)
 
 _LONGEST_STRIDE = 4
 _SHORT_WORD_BYTES = 3
@@ -80,10 +80,10 @@ def _matches_by_text(
         raise ValueError("Shingles need a word, the radius is from 0, the similarity up to 1.")
     worded = benchmark.select("item_id", _words("text").alias("words")).where(_firm_hashes() > 0)
     items = stage(worded.distinct().withColumn("item", F.monotonically_increasing_id()))
-    passages = _passages(texts, _candidates(texts, items, radius))
-    similar = _similarities(passages, items, shingle_words).where(
-        F.col("similarity") >= min_similarity
-    )
+    spans = F.array(_firm_hashes(), _intact_hashes(shingle_words, min_similarity))
+    passages = _passages(texts, _candidates(texts, items, spans, radius))
+    compared = _similarities(passages, items, shingle_words)
+    similar = compared.where(F.col("similarity") >= min_similarity)
 
     found = F.struct("similarity", "start_word", "distance")
     best = F.max_by(found, F.struct("similarity", -F.col("start_word"))).alias("best")
@@ -96,24 +96,30 @@ def _matches_by_text(
     return broadcast_if_few(matches, matches.count())
 
 
-def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """The places, by ``digest`` and ``start_word``, where the index suspects an ``item``."""
-    capped = F.least(_firm_hashes(), F.lit(WINDOW_SIZES[-1] + _LONGEST_STRIDE))
-    lengths = [row[0] for row in items.select(capped).distinct().collect()] or [1]
+def _candidates(texts: DataFrame, items: DataFrame, spans: Column, radius: int) -> DataFrame:
+    """The places, by ``digest`` and ``start_word``, where the index suspects an ``item``.
+
+    ``spans`` lists, for each item, the lengths of the runs of its hashes that must not be missed.
+    """
+    longest = F.lit(WINDOW_SIZES[-1] + _LONGEST_STRIDE)
+    spans = F.transform(spans, lambda span: F.least(span, longest))
+    lengths = [row[0] for row in items.select(F.explode(spans)).distinct().collect()] or [1]
     stride = max(1, min(_LONGEST_STRIDE, min(lengths) // 3))
     size_for = {n: max(size for size in WINDOW_SIZES if size + stride - 1 <= n) for n in lengths}
     sizes = sorted(set(size_for.values()))
 
-    own_size = F.map_from_arrays(F.lit(list(size_for)), F.lit(list(size_for.values())))[capped]
+    size_of = F.map_from_arrays(F.lit(list(size_for)), F.lit(list(size_for.values())))
     sized = items.select(
         "item",
         F.size("words").alias("length"),
         _firm_hashes().alias("firm"),
-        own_size.alias("own_size"),
+        F.transform(spans, lambda span: size_of[span]).alias("own_sizes"),
         _hashes(),
     )
-    targets = stage(window_fingerprints(sized, sizes, stride=1)).where(
-        (F.col("size") == F.col("own_size")) & (F.col("start") + F.col("size") <= F.col("firm"))
+    targets = (
+        stage(window_fingerprints(sized, sizes, stride=1))
+        .where(F.array_contains("own_sizes", F.col("size")))
+        .where(F.col("start") + F.col("size") <= F.col("firm"))
     )
 
     worded = texts.select(_digest("text").alias("digest"), _words("text").alias("words"))
@@ -182,9 +188,8 @@ def _similarities(passages: DataFrame, items: DataFrame, shingle_words: int) ->
 def _shingle_counts(df: DataFrame, by: list[str], shingle_words: int, name: str) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
     shingle = F.array_join(F.slice("words", F.col("first"), shingle_words), " ").alias("shingle")
-    return df.withColumn("first", F.explode(starts)).groupBy(*by, shingle).agg(
-        F.count("*").alias(name)
-    )
+    shingled = df.withColumn("first", F.explode(starts))
+    return shingled.groupBy(*by, shingle).agg(F.count("*").alias(name))
 
 
 def _words(text: str) -> Column:
@@ -208,6 +213,21 @@ def _firm_hashes() -> Column:
     return F.size("words") - _is_short(F.try_element_at("words", F.lit(-1))).cast("int")
 
 
+def _intact_hashes(shingle_words: int, min_similarity: float) -> Column:
+    """How many of an item's hashes in a row are left in any passage that is similar enough.
+
+    The new shingles of an edit weigh as much as any, so less than ``1 - min_similarity`` of the
+    item's shingles can be lost. Each break in the item loses at least ``shingle_words - 1``, which
+    limits the number of stretches that the other shingles can be spread over.
+    """
+    shingles = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
+    lost = F.greatest(F.ceil(F.round(shingles * (1 - min_similarity), 9)) - 1, F.lit(0))
+    stretches = F.floor(lost / max(shingle_words - 1, 1)) + 1
+    words = F.ceil((shingles - lost) / stretches) + shingle_words - 1
+    # The hash of the last word of a stretch may depend on the word after it.
+    return F.when(lost > 0, F.greatest(words - 1, F.lit(1))).otherwise(_firm_hashes()).cast("int")
+
+
 def _is_short(word: Column) -> Column:
     return F.octet_length(word) <= _SHORT_WORD_BYTES
 

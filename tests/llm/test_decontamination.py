@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.llm import hamming, queries
 from tallyhouse.llm.decontamination import WINDOW_SIZES, drop_contaminated, find_contamination
-from tests.llm.support import ODD_TEXTS, TEXTS, made_up_words
+from tests.llm.support import ODD_TEXTS, TEXTS, made_up_words, numbered_texts
 from tests.support import assert_rows, frame, load, records
 
 ITEMS = "item_id long, text string"
@@ -27,9 +27,8 @@ def shingles(words):
 
 def best_similarity(words, item, items):
     """Compare an item with the passage at every place in a text."""
-    spread, wanted = Counter(
-        shingle for each in items for shingle in shingles(each)
-    ), shingles(item)
+    spread = Counter(shingle for each in items for shingle in shingles(each))
+    wanted = shingles(item)
 
     def weight(counts):
         return sum(n * math.log1p(len(items) / max(spread[s], 1)) for s, n in counts.items())
@@ -101,6 +100,38 @@ def test_planted_items_are_found_as_by_comparing_every_passage(spark):
     )
 
 
+def edited(rng, item):
+    """Copies with a word changed, added or left out, and with words missing at either end."""
+    for at in rng.sample(range(len(item)), 4):
+        yield [*item[:at], "changed", *item[at + 1 :]]
+        yield [*item[:at], "added", *item[at:]]
+        yield [*item[:at], *item[at + 1 :]]
+    for cut in (1, 2, len(item) // 10, len(item) // 8, len(item) // 4):
+        yield from (item[cut:], item[:-cut])
+
+
+def test_edited_copies_are_found_as_by_comparing_every_passage(spark):
+    rng = random.Random(4)
+    opening = made_up_words(rng, 12)
+    items = [made_up_words(rng, length) for length in (15, 18, 26, 34, 42, 50, 51, 58, 90)]
+    items += [opening + made_up_words(rng, length) for length in (14, 22, 38)]
+    quotes = [
+        (n, made_up_words(rng, rng.randint(20, 30)) + copy + made_up_words(rng, 25))
+        for n, item in enumerate(items)
+        for copy in edited(rng, item)
+    ]
+    expected = [
+        (doc_id, n)
+        for doc_id, (n, words) in enumerate(quotes)
+        if round(best_similarity(words, items[n], items), 9) >= 0.8
+    ]
+    docs = numbered_texts(spark, [" ".join(words) for _, words in quotes])
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = find_contamination(docs, benchmark).select("doc_id", "item_id")
+    assert len(quotes) / 3 < len(expected) < len(quotes)
+    assert_rows(found, expected)
+
+
 def test_short_items_and_long_texts_are_dropped_and_clean_rows_stay(spark):
     filler = " ".join(made_up_words(random.Random(3), 150_000))
     clean = [(1, text, "x") for text in [*ODD_TEXTS, filler, "red green", "red green"]]
