@@ -35,7 +35,7 @@ SENTENCE_LENGTH = 40
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the corpus's languages.
 
-    Languages are learned from the rows that have a ``lang``. If none has, every text is dropped.
+    Languages are learned from the rows that have a ``lang``. If none has, texts with a letter stay.
     """
     docs = docs.select(*COLUMNS)
     return keep_identified(docs, learn_languages(docs), MIN_LANGUAGE_SCORE, SENTENCE_LENGTH)

@@ -12,6 +12,7 @@ numbers, so the model does not depend on how the corpus is partitioned.
 from __future__ import annotations
 
 import hashlib
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ _BLANK = ord(" ")
 _CHUNK_BYTES = 2**19
 _CHUNK_TEXTS = 256
 _GRAMS_AT_ONCE = 512
+_COUNTS_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
@@ -48,29 +50,26 @@ class ProfileSpace:
     def profiles(self, texts: list[str], groups: np.ndarray | None = None) -> np.ndarray:
         """One profile per text or, given a matrix of ``groups`` by texts, their sum per group.
 
-        Case is ignored, and every run of other characters than letters is one blank. An n-gram
-        weighs the bit length of its count, so that a repeated word cannot drown the rest.
+        Case is ignored, accents and vowel signs on a letter are letters too, and every run of
+        other characters is one blank. An n-gram weighs the bit length of its count, so that a
+        repeated word cannot drown the rest.
         """
         symbols, owners = _letters(texts, padding=self.gram_letters - 1)
         letter_numbers, alphabet = _numbered(symbols)
         gram_numbers, starts = self._grams(letter_numbers, symbols != _BLANK, len(alphabet))
         examples = np.zeros(gram_numbers.max(initial=-1) + 1, np.int64)
         examples[gram_numbers] = starts
-        shape = (len(texts), len(examples))
-        counts = np.bincount(owners[starts] * shape[1] + gram_numbers, minlength=np.prod(shape))
-        weights = np.frexp(counts.astype(np.float32))[1].astype(np.float32).reshape(shape)
-        if groups is not None:
-            weights = groups.astype(np.float32) @ weights
 
         signs = self._letter_vectors(alphabet)
         rotated = [np.roll(signs, place, axis=1) for place in range(self.gram_letters)]
-        bundles = np.zeros((len(weights), self.dimensions), np.float32)
-        for first in range(0, len(examples), _GRAMS_AT_ONCE):
-            some = slice(first, first + _GRAMS_AT_ONCE)
+        bundles = np.zeros((len(texts if groups is None else groups), self.dimensions), np.float32)
+        for some, weights in _gram_weights(owners[starts], gram_numbers, len(texts)):
             bound = rotated[0][letter_numbers[examples[some]]]
             for place in range(1, self.gram_letters):
                 bound *= rotated[place][letter_numbers[examples[some] + place]]
-            bundles += weights[:, some] @ bound.astype(np.float32)
+            if groups is not None:
+                weights = groups.astype(np.float32) @ weights
+            bundles += weights @ bound.astype(np.float32)
         return bundles.astype(np.float64)
 
     def _grams(
@@ -188,8 +187,11 @@ def keep_identified(
     """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
 
     A word or two score low in any language, so a text of fewer than ``full_length`` characters
-    need only reach its share of ``min_score``.
+    need only reach its share of ``min_score``. A model that has learned no language has nothing
+    to reject a text by, so all texts with a letter stay.
     """
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     floor = min_score * F.least(F.length(text) / full_length, F.lit(1.0))
     rows = boxed(docs, found=model.identify(text), floor=floor)
     is_known = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= F.col("floor"))
@@ -203,6 +205,26 @@ def _chunks(texts: pa.Array) -> Iterator[slice]:
             yield slice(start, min(start + _CHUNK_TEXTS, chunk.stop))
 
 
+def _gram_weights(
+    owners: np.ndarray, grams: np.ndarray, texts: int
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few n-gram numbers at a time, with the weight of each in every text.
+
+    In a script of thousands of letters nearly all n-grams differ, so they are counted in lots.
+    """
+    distinct, lot = grams.max(initial=-1) + 1, max(_COUNTS_AT_ONCE // texts, 1)
+    for low in range(0, distinct, lot):
+        width = min(lot, distinct - low)
+        cells = owners * width + (grams - low)
+        if width < distinct:
+            cells = cells[(grams >= low) & (grams < low + width)]
+        counts = np.bincount(cells, minlength=texts * width).reshape(texts, width)
+        weights = np.frexp(counts.astype(np.float32))[1].astype(np.float32)
+        for first in range(0, width, _GRAMS_AT_ONCE):
+            last = min(first + _GRAMS_AT_ONCE, width)
+            yield slice(low + first, low + last), weights[:, first:last]
+
+
 def _letters(texts: list[str], padding: int) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts' letters and blanks, and the text that each belongs to.
 
@@ -210,10 +232,7 @@ def _letters(texts: list[str], padding: int) -> tuple[np.ndarray, np.ndarray]:
     """
     lowered = [f"{text.lower()} " for text in texts]
     points = np.frombuffer("".join(lowered).encode("utf-32-le"), "<u4")
-    is_known_letter = np.bincount(points) > 0
-    for point in np.flatnonzero(is_known_letter).tolist():
-        is_known_letter[point] = chr(point).isalpha()
-    is_letter = is_known_letter[points]
+    is_letter = _in_words(points)
     kept = np.flatnonzero(is_letter | np.roll(is_letter, 1))
     ends = np.searchsorted(kept, np.cumsum([len(text) for text in lowered]))
     blanks = np.full(padding, _BLANK, points.dtype)
@@ -222,6 +241,18 @@ def _letters(texts: list[str], padding: int) -> tuple[np.ndarray, np.ndarray]:
     return symbols, np.repeat(np.arange(len(texts)), [len(part) + 2 * padding for part in parts])
 
 
+def _in_words(points: np.ndarray) -> np.ndarray:
+    """Whether each code point is a letter, or a combining mark on one."""
+    occurs = np.bincount(points) > 0
+    categories = np.zeros(len(occurs), np.uint8)
+    for point in np.flatnonzero(occurs).tolist():
+        categories[point] = ord(unicodedata.category(chr(point))[0])
+    category = categories[points]
+    if (is_mark := category == ord("M")).any():
+        category = category[np.maximum.accumulate(np.where(is_mark, 0, np.arange(len(points))))]
+    return category == ord("L")
+
+
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's place among the distinct values, and those values."""
     encoded = pa.array(values).dictionary_encode()

@@ -2,8 +2,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import language_id, queries
 from tallyhouse.llm.language_id import ProfileSpace, keep_identified, learn_languages, with_language
 from tests.llm.support import ODD_TEXTS, TEXTS
 from tests.support import assert_rows, frame, load, records
@@ -20,15 +21,13 @@ LABELLED = [
 
 def plain_profile(space, text):
     padding = " " * (space.gram_letters - 1)
-    words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+    words = regex.findall(r"\p{L}[\p{L}\p{M}]*", text.lower())
     padded, profile = padding + " ".join(words) + padding, np.zeros(space.dimensions)
     for gram, count in Counter(zip(*(padded[n:] for n in range(space.gram_letters)))).items():
         if set(gram) != {" "}:
             letters = space._letter_vectors(np.array([ord(letter) for letter in gram]))
-            bound = np.prod(
-                [np.roll(vector, place) for place, vector in enumerate(letters)], axis=0
-            )
-            profile += count.bit_length() * bound
+            rotated = [np.roll(vector, place) for place, vector in enumerate(letters)]
+            profile += count.bit_length() * np.prod(rotated, axis=0)
     return profile
 
 
@@ -40,6 +39,29 @@ def test_profiles_are_bundles_of_bound_rotated_letter_vectors(letters):
     assert not space.profiles(["", "1"]).any()
 
 
+def test_marks_belong_to_the_letter_before_them_and_are_nothing_alone():
+    space = ProfileSpace(dimensions=64)
+    texts = ["\u0301a", "किताबें", "कुतुब", "cafe\u0301 1\u0301"]
+    assert np.array_equal(space.profiles(texts), [plain_profile(space, text) for text in texts])
+    assert not space.profiles(["a", "\u0301", "❤\ufe0f"])[1:].any()
+
+
+def test_a_large_alphabet_is_counted_in_lots_with_the_same_result(monkeypatch):
+    space, rng = ProfileSpace(dimensions=64), np.random.default_rng(1)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x4E40, 700))) * 2 for _ in range(3)]
+    expected = np.array([plain_profile(space, text) for text in texts])
+    groups = np.array([[True, False, True], [False, True, False]])
+    monkeypatch.setattr(language_id, "_COUNTS_AT_ONCE", 2000)
+    assert np.array_equal(space.profiles(texts), expected)
+    assert np.array_equal(space.profiles(texts, groups), groups @ expected)
+
+
+def test_without_labels_only_texts_without_a_letter_are_rejected(spark):
+    rows = [(1, "some words", None), (None, "сад", None), (3, "12 + 30", None), (4, None, None)]
+    docs = frame(spark, rows, f"{TEXTS}, lang string")
+    assert_rows(keep_identified(docs, learn_languages(docs), 0.1), rows[:2])
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in load(sample_dir, "documents")}
     rows = records(queries.predicted_languages(spark, sample_dir))
