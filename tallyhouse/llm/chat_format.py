@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.slices import with_sum_before
+from tallyhouse.session import stage
+
 _ESCAPE = "\\"
 _MARKER = re.compile(r"<[^<>\\\n]+>")
 
@@ -100,25 +103,36 @@ def format_conversations(
     like any other. Other columns are ignored, and an empty table gives an empty result.
 
     Records are rendered before the shuffle, and only joined after it. The result holds a whole
-    conversation in one value, so that must fit in a task. ``template.render`` gives the same text
-    record by record, without any shuffle, for a conversation of any length.
+    conversation in one value, so that must fit in a task. ``format_segments`` has no such limit.
     """
-    pieces = records.select(
-        F.col(key).alias("key"),
-        F.struct(
-            F.col(order).isNull().alias("is_unordered"),
-            F.col(order).alias("position"),
-            template.render(F.col("turns")).alias("rendered"),
-        ).alias("piece"),
-    )
-    rendered = F.sort_array(F.collect_list("piece"))["rendered"]
-    joined = pieces.groupBy("key").agg(rendered.alias("rendered"))
-    return joined.select(
-        F.col("key").alias(key),
-        F.array_join("rendered.formatted", "").alias("formatted"),
-        F.array_join("rendered.loss_mask", "").alias("loss_mask"),
-        F.size(F.filter("rendered.formatted", F.isnull)).cast("long").alias("unmapped_records"),
+    return _joined(_pieces(records, template, key, order), key)
+
+
+def format_segments(
+    records: DataFrame,
+    segment_chars: int = 2**20,
+    template: ChatTemplate = ChatTemplate(),
+    key: str = "conv_id",
+    order: str = "turn",
+) -> DataFrame:
+    """Like ``format_conversations``, but cut between records into rows of bounded size.
+
+    A ``segment`` holds the records that start within the same ``segment_chars`` characters of a
+    conversation. Its number rises from 0, with gaps after a longer record, and the segments in that
+    order make up the whole text and mask. A very long conversation is spread over many tasks.
+    """
+    if segment_chars < 1:
+        raise ValueError("A segment has at least one character.")
+    pieces = stage(_pieces(records, template, key, order)).withColumns(
+        {
+            # Inside a struct, a null key can be joined on like any other.
+            "conversation": F.struct("key"),
+            "chars": F.greatest(F.length("piece.rendered.formatted"), F.lit(1)),
+        }
     )
+    placed = with_sum_before(pieces, ["conversation"], "piece", "chars", "start")
+    segments = placed.withColumn("segment", F.expr(f"start div {segment_chars:d}"))
+    return _joined(segments, key, "segment")
 
 
 def conversation_digests(
@@ -145,6 +159,30 @@ def conversation_digests(
     )
 
 
+def _pieces(records: DataFrame, template: ChatTemplate, key: str, order: str) -> DataFrame:
+    """Each record's ``key``, and its rendered turns in a ``piece`` that sorts into place."""
+    return records.select(
+        F.col(key).alias("key"),
+        F.struct(
+            F.col(order).isNull().alias("is_unordered"),
+            F.col(order).alias("position"),
+            template.render(F.col("turns")).alias("rendered"),
+        ).alias("piece"),
+    )
+
+
+def _joined(pieces: DataFrame, key: str, *within: str) -> DataFrame:
+    rendered = F.sort_array(F.collect_list("piece"))["rendered"]
+    joined = pieces.groupBy("key", *within).agg(rendered.alias("rendered"))
+    return joined.select(
+        F.col("key").alias(key),
+        *within,
+        F.array_join("rendered.formatted", "").alias("formatted"),
+        F.array_join("rendered.loss_mask", "").alias("loss_mask"),
+        F.size(F.filter("rendered.formatted", F.isnull)).cast("long").alias("unmapped_records"),
+    )
+
+
 def _escaped(text: Column, controls: tuple[str, ...]) -> Column:
     for number, control in enumerate(controls):
         text = F.replace(text, F.lit(control), F.lit(f"{_ESCAPE}{number}"))
