@@ -121,10 +121,10 @@ class PrefixCounter:
         for symbol in symbols:
             state = next_state(state, symbol)
             piece = self._longest.item(state)
-            while (
-                length := self._lengths.item(piece)
-            ) > 1 and not may_follow(last[-length], piece):
+            length = self._lengths.item(piece)
+            while length > 1 and not may_follow(last[-length], piece):
                 piece = self._shorter.item(piece)
+                length = self._lengths.item(piece)
             counts.append(counts[-length] + self._costs.item(piece))
             last.append(piece)
         return counts[1:]

@@ -290,9 +290,8 @@ def _slack(squared: np.ndarray, longest: float, distances: np.ndarray) -> np.nda
 
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    squared = _squared_lengths(vectors)[:, None] - 2 * (vectors @ pivots.T) + _squared_lengths(
-        pivots
-    )
+    products = vectors @ pivots.T
+    squared = _squared_lengths(vectors)[:, None] - 2 * products + _squared_lengths(pivots)
     return np.sqrt(squared.clip(min=0))
 
 

@@ -100,13 +100,14 @@ class WarcArchive:
         found = stage(self.records(self.index().join(record_ids, "record_id", "left_semi")))
         needed = found.select(F.col("refers_to_record").alias("record_id"))
         entries = self.index().join(needed, "record_id", "left_semi").dropDuplicates(["record_id"])
-        originals = self.records(entries).select("record_id", "payload").toDF(
-            "refers_to_record", "original"
+        originals = self.records(entries).select(
+            F.col("record_id").alias("refers_to_record"), F.col("payload").alias("original")
+        )
+        return (
+            found.join(originals, "refers_to_record", "left")
+            .withColumn("payload", F.coalesce("original", "payload"))
+            .select(*_RECORDS.names)
         )
-        resolved = found.join(originals, "refers_to_record", "left")
-        return resolved.withColumn(
-            "payload", F.coalesce("original", "payload")
-        ).select(*_RECORDS.names)
 
     def digests(self) -> DataFrame:
         """Audit every record: the size and SHA-1 of its full payload, and the page it refers to."""
@@ -119,15 +120,12 @@ class WarcArchive:
         measures, is_revisit = ("payload_bytes", "payload_digest"), F.col("record_type") == REVISIT
         responses = measured.where(~is_revisit)
         originals = responses.select(
-            F.col("record_id").alias("refers_to_record"), F.col("page_id").alias(
-                "refers_to"
-            ), *measures
-        )
-        revisits = join_summary(
-            measured.where(is_revisit).drop(*measures), originals.distinct(), [
-                "refers_to_record"
-            ], "left"
+            F.col("record_id").alias("refers_to_record"),
+            F.col("page_id").alias("refers_to"),
+            *measures,
         )
+        unmeasured = measured.where(is_revisit).drop(*measures)
+        revisits = join_summary(unmeasured, originals.distinct(), ["refers_to_record"], "left")
         return responses.unionByName(revisits, allowMissingColumns=True).select(
             "page_id", *measures, "record_type", "refers_to", "record_id"
         )
@@ -171,9 +169,8 @@ def write_archive(
         .drop("n")
     )
     original = F.when(F.col("original.record_id") != F.col("record_id"), F.col("original"))
-    planned = rows.join(
-        repeated, "content", "left"
-    ).withColumn("original", original).drop("content")
+    matched = rows.join(repeated, "content", "left").drop("content")
+    planned = matched.withColumn("original", original)
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundles, folder, date, frame_bytes, bundle_bytes)
