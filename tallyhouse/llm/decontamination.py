@@ -100,6 +100,7 @@ def _candidates(texts: DataFrame, items: DataFrame, spans: Column, radius: int)
     """The places, by ``digest`` and ``start_word``, where the index suspects an ``item``.
 
     ``spans`` lists, for each item, the lengths of the runs of its hashes that must not be missed.
+    Windows of the first are sought within ``radius``. Those of the others are known to be intact.
     """
     longest = F.lit(WINDOW_SIZES[-1] + _LONGEST_STRIDE)
     spans = F.transform(spans, lambda span: F.least(span, longest))
@@ -124,7 +125,9 @@ def _candidates(texts: DataFrame, items: DataFrame, spans: Column, radius: int)
 
     worded = texts.select(_digest("text").alias("digest"), _words("text").alias("words"))
     hashed = worded.select("digest", _hashes())
-    hits = within_radius(window_fingerprints(hashed, sizes, stride), targets, radius)
+    windows = window_fingerprints(hashed, sizes, stride)
+    item_sized = F.col("size") == F.col("own_sizes")[0]
+    hits = within_radius(windows, targets.where(item_sized), radius, targets.where(~item_sized))
     hits = stage(hits.select("digest", "start", "size", "target", "distance"))
     places = targets.withColumnsRenamed({"fingerprint": "target", "start": "start_in_item"})
     start_word = F.greatest(F.col("start") - F.col("start_in_item"), F.lit(0)).alias("start_word")

@@ -38,13 +38,17 @@ def window_fingerprints(df: DataFrame, sizes: Sequence[int], stride: int) -> Dat
     )
 
 
-def within_radius(probes: DataFrame, targets: DataFrame, radius: int) -> DataFrame:
+def within_radius(
+    probes: DataFrame, targets: DataFrame, radius: int, exact: DataFrame | None = None
+) -> DataFrame:
     """Add to ``probes`` each ``target`` fingerprint of the same ``size`` within ``radius`` bits.
 
     This is multi-index hashing (Norouzi, Punjani and Fleet, 2012). Of the four blocks of two such
     fingerprints, one differs in at most ``radius // 4`` bits. Targets are filed under every value
     that near to each of their blocks, so four lookups find them all; a pair comes once for each
     block that finds it. The index is broadcast if its counted rows are few, and shuffled if not.
+
+    ``exact`` are further targets that only an equal probe is sure to find. Each is filed once.
     """
     flips = [
         sum(1 << bit for bit in bits)
@@ -57,14 +61,18 @@ def within_radius(probes: DataFrame, targets: DataFrame, radius: int) -> DataFra
         .withColumn("flip", F.explode(F.expr(f"array({', '.join(map(str, flips))})")))
         .select("target", F.col("block_key").bitwiseXOR(F.col("flip")).alias("block_key"))
     )
-    if targets.count() * _BLOCKS * len(flips) <= BROADCAST_INDEX_ROWS:
+    index_rows = targets.count() * _BLOCKS * len(flips)
+    if exact is not None:
+        filed = exact.select("size", "fingerprint").distinct().select("fingerprint", _block_keys(1))
+        index, index_rows = index.union(filed), index_rows + exact.count()
+    if index_rows <= BROADCAST_INDEX_ROWS:
         index = F.broadcast(index)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target")))
     found = probes.select("*", _block_keys()).join(index, "block_key").drop("block_key")
     return found.withColumn("distance", distance).where(F.col("distance") <= radius)
 
 
-def _block_keys() -> Column:
+def _block_keys(blocks: int = _BLOCKS) -> Column:
     """One number per block of ``fingerprint``, made of the window size, the block and its bits."""
     size = F.shiftleft(F.col("size").cast("long"), _BLOCK_BITS + _BLOCKS.bit_length() - 1)
     keys = (
@@ -72,7 +80,7 @@ def _block_keys() -> Column:
         .bitwiseAND(2**_BLOCK_BITS - 1)
         .bitwiseOR(block << _BLOCK_BITS)
         .bitwiseOR(size)
-        for block in range(_BLOCKS)
+        for block in range(blocks)
     )
     return F.explode(F.array(*keys)).alias("block_key")
 
