@@ -15,7 +15,7 @@ answer with new rates. A pair seen once always has one table, so it takes no par
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -331,7 +331,8 @@ def _send_tokens(
 
 
 def _ask_for_words(side: int, address: int, parcels: pa.Table) -> Iterator[pa.Table]:
-    named = [pc.unique(some[name]) for some in _token_lots(parcels) for name in ("context", "word")]
+    lots = _token_lots(parcels, "context", "word")
+    named = [pc.unique(words) for lot in lots for words in lot.values()]
     yield _to_shards(REQUESTS, side, address, {"word": pc.unique(pa.chunked_array(named)).sort()})
 
 
@@ -358,7 +359,7 @@ class _Scorer:
         words = {name: _with_zeros(values) for name, values in words.items()}
         names = (pa.concat_arrays([once[name], often[name]]) for name in ("context", "word"))
         shape = (len(vocabulary) + 1,) * 2
-        codes = pa.array(np.ravel_multi_index(_places_in(vocabulary, *names), shape))
+        find_pairs = _finder(np.ravel_multi_index(_places_in(vocabulary, *names), shape))
         counts = _with_zeros(np.concatenate([once["count"], often["count"]]))
         alone = np.ones((len(once["count"]), samples), np.int64)
         tables = _with_zeros(np.concatenate([alone, often["tables"].reshape(-1, samples)]))
@@ -366,9 +367,9 @@ class _Scorer:
         yield parcels.slice(0, 0)
         for tokens in _token_lots(parcels):
             places = _places_in(vocabulary, tokens["context"], tokens["word"])
-            (pairs,) = _places_in(codes, pa.array(np.ravel_multi_index(places, shape)))
+            pairs = find_pairs(np.ravel_multi_index(places, shape))
             context, word = (take(words, rows) for rows in places)
-            chance = self._mean_predictive(context, word, counts[pairs], tables[pairs])
+            chance = self._mean_predictive(context, word, counts[pairs], tables.take(pairs, axis=0))
             add_one = (word["count"] + 1) / (self.totals[0].tokens + self.totals[0].words + 1)
             sums = _sums_by_id(
                 {
@@ -409,10 +410,10 @@ def _add_up(parcels: pa.Table) -> pa.Table:
     return pa.table(_sums_by_id(SUMS.unpack(parcels)))
 
 
-def _token_lots(parcels: pa.Table) -> Iterator[Records]:
+def _token_lots(parcels: pa.Table, *only: str) -> Iterator[Records]:
     own = TOKENS.among(parcels)
     for lot in runs(np.cumsum(own["records"].to_numpy()) // _TOKENS_AT_ONCE):
-        yield TOKENS.unpack(own[lot])
+        yield TOKENS.unpack(own[lot], *only)
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, list[int]]:
@@ -463,6 +464,18 @@ def _places_in(known: pa.Array, *columns: pa.Array) -> list[np.ndarray]:
     return np.split(places.to_numpy(), len(columns))
 
 
+def _finder(known: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Like ``_places_in``, for distinct numbers that are sorted once and searched many times."""
+    order = np.append(np.argsort(known), len(known))
+    in_order = np.append(known, np.iinfo(np.int64).max)[order]
+
+    def places_of(numbers: np.ndarray) -> np.ndarray:
+        nearest = np.searchsorted(in_order, numbers)
+        return np.where(in_order[nearest] == numbers, order[nearest], len(known))
+
+    return places_of
+
+
 def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros(size, np.int64)
     np.add.at(sums, places, values)

@@ -62,13 +62,14 @@ class Kind:
         """The parcels of this kind."""
         return parcels.filter(pc.equal(parcels["kind"], self.name))
 
-    def unpack(self, parcels: pa.Table) -> dict[str, Values]:
-        """The records of all parcels of this kind, by column."""
+    def unpack(self, parcels: pa.Table, *only: str) -> dict[str, Values]:
+        """The records of all parcels of this kind, by column: all, or ``only`` those named."""
         own, decompressor = self.among(parcels), zstandard.ZstdDecompressor()
         sizes, contents = own["records"].to_pylist(), own["columns"].to_pylist()
         return {
             name: _from_bytes([decompressor.decompress(each[n]) for each in contents], sizes, holds)
             for n, (name, holds) in enumerate(self.columns.items())
+            if name in only or not only
         }
 
 
@@ -107,7 +108,7 @@ def words_of(lines: bytes) -> pa.Array:
 def take(records: Records, rows: np.ndarray) -> dict[str, Values]:
     """The given rows of every column."""
     return {
-        name: values[rows] if isinstance(values, np.ndarray) else values.take(rows)
+        name: values.take(rows, axis=0) if isinstance(values, np.ndarray) else values.take(rows)
         for name, values in records.items()
     }
 
@@ -115,8 +116,9 @@ def take(records: Records, rows: np.ndarray) -> dict[str, Values]:
 def _to_bytes(values: Values, order: np.ndarray, parts: Sequence[slice]) -> Iterable[bytes]:
     if isinstance(values, np.ndarray):
         # With like bytes side by side, the unused high bytes of small numbers compress away.
-        planes = np.column_stack([values[order]]).view(np.uint8).T
-        return (planes[:, part].tobytes() for part in parts)
+        planes = np.column_stack([values.take(order, axis=0)]).view(np.uint8).T
+        # On a strided view, tobytes alone is several times slower.
+        return (planes[:, part].flatten().tobytes() for part in parts)
     _, offsets, lines = values.take(order).cast(pa.large_binary()).buffers()
     starts = np.frombuffer(offsets, np.int64)
     return (lines[starts[part.start] : starts[part.stop]] for part in parts)
