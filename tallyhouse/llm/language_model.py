@@ -32,6 +32,7 @@ from tallyhouse.llm.batches import runs, scramble, text_chunks
 from tallyhouse.llm.parcels import (
     INTEGER,
     INTEGERS,
+    LIST,
     PARCELS,
     REAL,
     WORD,
@@ -57,7 +58,7 @@ WORDS = Kind(
     {"word": WORD, "count": INTEGER, "hosted": INTEGERS, "served": INTEGERS, "tables": INTEGERS},
 )
 RATES = Kind("rates", {"word": WORD, "opening": REAL, "mass": REAL})
-TOKENS = Kind("tokens", {"context": WORD, "word": WORD, "id": INTEGER})
+TOKENS = Kind("tokens", {"context": WORD, "word": WORD, "ids": LIST})
 REQUESTS = Kind("requests", {"word": WORD, "block": INTEGER})
 SUMS = Kind("sums", dict.fromkeys(("id", "n_tokens", "n_known", "base_score", "score"), INTEGER))
 
@@ -65,7 +66,9 @@ _CHUNK_BYTES = 6 * 2**20
 _BLOCK_BYTES = 16 * 2**20
 _SMALL_BLOCK_BYTES = 2**20
 _ENOUGH_BLOCKS = 64
-_TOKENS_AT_ONCE = 2**18
+_PAIRS_AT_ONCE = 2**17
+# Tokens of the same pair share a record, but no more than this, which bounds a lot of records.
+_TOKENS_PER_RECORD = 16
 # Logarithms are summed as whole multiples of this, so the order of the terms does not matter.
 _LOG_UNIT = 2.0**-32
 
@@ -323,11 +326,17 @@ def _send_tokens(
     for batch in batches:
         for chunk in text_chunks(batch["text"], _CHUNK_BYTES):
             vocabulary, contexts, words, lengths = _tokenize(batch["text"][chunk])
-            order = np.argsort(contexts * len(vocabulary) + words)
+            codes = contexts * len(vocabulary) + words
+            order = np.argsort(codes)
             ids = np.repeat(batch["id"][chunk].to_numpy(), lengths)[order]
             blocks, pairs = _placed(side, vocabulary, contexts[order], words[order])
-            addresses = blocks + side**2 * (_spread(ids) % lane_counts[blocks])
-            yield from TOKENS.pack(addresses, {**pairs, "id": ids}).to_batches()
+            addresses = blocks + side**2 * (_spread(ids) % lane_counts[blocks]) if lanes else blocks
+            is_first = _changes(codes[order]) | _changes(addresses)
+            is_first[::_TOKENS_PER_RECORD] = True
+            firsts = np.flatnonzero(is_first)
+            lists = pa.LargeListArray.from_arrays(np.append(firsts, len(ids)), ids)
+            tokens = {**take(pairs, firsts), "ids": lists}
+            yield from TOKENS.pack(addresses[firsts], tokens).to_batches()
 
 
 def _ask_for_words(side: int, address: int, parcels: pa.Table) -> Iterator[pa.Table]:
@@ -371,13 +380,14 @@ class _Scorer:
             context, word = (take(words, rows) for rows in places)
             chance = self._mean_predictive(context, word, counts[pairs], tables.take(pairs, axis=0))
             add_one = (word["count"] + 1) / (self.totals[0].tokens + self.totals[0].words + 1)
+            ids, uses = tokens["ids"].flatten().to_numpy(), tokens["ids"].value_lengths().to_numpy()
             sums = _sums_by_id(
                 {
-                    "id": tokens["id"],
-                    "n_tokens": np.ones_like(tokens["id"]),
-                    "n_known": np.sign(word["count"]),
-                    "base_score": _whole_logs(add_one),
-                    "score": _whole_logs(chance),
+                    "id": ids,
+                    "n_tokens": np.ones_like(ids),
+                    "n_known": np.sign(word["count"]).repeat(uses),
+                    "base_score": _whole_logs(add_one).repeat(uses),
+                    "score": _whole_logs(chance).repeat(uses),
                 }
             )
             yield SUMS.pack(_spread(sums["id"]) % self.side**2, sums)
@@ -412,7 +422,7 @@ def _add_up(parcels: pa.Table) -> pa.Table:
 
 def _token_lots(parcels: pa.Table, *only: str) -> Iterator[Records]:
     own = TOKENS.among(parcels)
-    for lot in runs(np.cumsum(own["records"].to_numpy()) // _TOKENS_AT_ONCE):
+    for lot in runs(np.cumsum(own["records"].to_numpy()) // _PAIRS_AT_ONCE):
         yield TOKENS.unpack(own[lot], *only)
 
 
@@ -449,7 +459,7 @@ def _spread(ids: np.ndarray) -> np.ndarray:
 
 
 def _numbered(*columns: pa.Array) -> tuple[pa.Array | np.ndarray, ...]:
-    """The sorted distinct words of equally long columns, and each column as places in them."""
+    """The sorted distinct values of equally long columns, and each column as places in them."""
     encoded = pa.concat_arrays(columns).dictionary_encode()
     order = pc.sort_indices(encoded.dictionary).to_numpy()
     ranks = np.empty(len(order), np.int64)
@@ -483,8 +493,13 @@ def _sums(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _sums_by_id(records: Records) -> Records:
-    ids, places = np.unique(records["id"], return_inverse=True)
-    return {**{name: _sums(places, records[name], len(ids)) for name in records}, "id": ids}
+    ids, places = _numbered(pa.array(records["id"]))
+    sums = {name: _sums(places, records[name], len(ids)) for name in records if name != "id"}
+    return {"id": ids.to_numpy(), **sums}
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
 
 
 def _pushed(newest: np.ndarray, kept: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from tallyhouse.llm.batches import runs
 PARCELS = "address long, records long, columns array<binary>, totals array<double>, kind string"
 
 # What a column holds per record. A word is bytes that end in a line break and have no other.
-WORD, INTEGER, INTEGERS, REAL = "word", "integer", "integers", "real"
+# Every record has equally many "integers", whereas a "list" of them may have any length.
+WORD, INTEGER, INTEGERS, LIST, REAL = "word", "integer", "integers", "list", "real"
 
 Values = np.ndarray | pa.Array
 Records = Mapping[str, Values]
@@ -115,18 +117,34 @@ def take(records: Records, rows: np.ndarray) -> dict[str, Values]:
 
 def _to_bytes(values: Values, order: np.ndarray, parts: Sequence[slice]) -> Iterable[bytes]:
     if isinstance(values, np.ndarray):
-        # With like bytes side by side, the unused high bytes of small numbers compress away.
-        planes = np.column_stack([values.take(order, axis=0)]).view(np.uint8).T
-        # On a strided view, tobytes alone is several times slower.
-        return (planes[:, part].flatten().tobytes() for part in parts)
+        numbers = values.take(order, axis=0)
+        return (_planes(numbers[part]) for part in parts)
+    if isinstance(values, pa.LargeListArray):
+        lists = values.take(order)
+        lengths = lists.value_lengths().to_numpy()
+        return (_planes(np.append(lengths[part], lists[part].flatten())) for part in parts)
     _, offsets, lines = values.take(order).cast(pa.large_binary()).buffers()
     starts = np.frombuffer(offsets, np.int64)
     return (lines[starts[part.start] : starts[part.stop]] for part in parts)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """With like bytes side by side, the unused high bytes of small numbers compress away."""
+    # On a strided view, tobytes alone is several times slower.
+    return numbers.reshape(len(numbers), -1).view(np.uint8).T.flatten().tobytes()
+
+
 def _from_bytes(parts: Sequence[bytes], sizes: Sequence[int], holds: str) -> Values:
     if holds == WORD:
         return words_of(b"".join(parts))
+    if holds == LIST:
+        # Each part has the lengths of its lists, and then their entries.
+        counts = [len(part) // 8 for part in parts]
+        numbers, is_length = _from_bytes(parts, counts, INTEGER), np.zeros(sum(counts), bool)
+        for start, size in zip(accumulate(counts, initial=0), sizes):
+            is_length[start : start + size] = True
+        offsets = np.append(0, numbers[is_length].cumsum())
+        return pa.LargeListArray.from_arrays(offsets, numbers[~is_length])
     planes = [np.frombuffer(part, np.uint8).reshape(-1, size) for part, size in zip(parts, sizes)]
     joined = np.concatenate(planes, axis=1) if planes else np.zeros((8, 0), np.uint8)
     numbers = np.ascontiguousarray(joined.T).view(np.float64 if holds == REAL else np.int64)

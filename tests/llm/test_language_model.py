@@ -4,10 +4,12 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries, seating
 from tallyhouse.llm.language_model import SEATED_PAIRS, WORDS, Sampler, fit_word_model
+from tallyhouse.llm.parcels import INTEGER, LIST, Kind
 from tests.llm.support import ODD_TEXTS, TEXTS, numbered_texts, sql_rows, write_corpus
 from tests.support import frame, load, records
 
@@ -51,6 +53,16 @@ def test_drawn_distributions_average_to_the_predictive_one():
     assert (masses / masses.sum(axis=1)[:, None]).mean(axis=0) == pytest.approx(expected, abs=0.005)
 
 
+def test_lists_of_any_length_survive_packing():
+    kind, lists = Kind("lists", {"n": INTEGER, "ids": LIST}), [[-(2**63), 7], [], [2**63 - 1], [0]]
+    sent = {"n": np.arange(4), "ids": pa.array(lists, pa.large_list(pa.int64()))}
+    parcels = kind.pack(np.array([5, 2, 5, 0]), sent)
+    received = kind.unpack(parcels)
+    assert received["ids"].to_pylist() == [lists[n] for n in received["n"]]
+    assert sorted(received["n"]) == [0, 1, 2, 3]
+    assert len(kind.unpack(parcels[:0], "ids")["ids"]) == 0
+
+
 def pairs_of(text):
     words = [word + b"\n" for word in [b"", *(text or "").encode().lower().split(), b""]]
     return list(zip(words, words[1:]))
