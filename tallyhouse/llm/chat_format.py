@@ -13,6 +13,7 @@ from tallyhouse.session import stage
 
 _ESCAPE = "\\"
 _MARKER = re.compile(r"<[^<>\\\n]+>")
+_STRIP_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,7 @@ class ChatTemplate:
 
     def loss_text(self, formatted: str = "formatted", loss_mask: str = "loss_mask") -> Column:
         """All text under the loss mask, unescaped, with nothing between its stretches."""
-        trained = F.zip_with(
-            F.split(formatted, ""),
-            F.split(loss_mask, ""),
-            lambda character, loss: F.when(loss == "1", character),
-        )
+        trained = F.zip_with(_strips(formatted), _strips(loss_mask), _under_mask)
         return _unescaped(F.array_join(trained, ""), self._text_controls)
 
     @property
@@ -183,6 +180,23 @@ def _joined(pieces: DataFrame, key: str, *within: str) -> DataFrame:
     )
 
 
+def _strips(text: str) -> Column:
+    """A text in short, equal strips, since Spark finds a character by scanning from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRIP_CHARS}}}+"), 0)
+
+
+def _under_mask(text: Column, mask: Column) -> Column:
+    """The characters of ``text`` at which ``mask`` has a 1, taken a run of ones at a time."""
+
+    def add_run(so_far: Column, run: Column) -> Column:
+        end, ones = so_far["end"] + F.length(run), F.length(F.substring_index(run, "0", -1))
+        taken = F.concat(so_far["taken"], F.substr(text, end - ones + 1, ones))
+        return F.struct(end.alias("end"), taken.alias("taken"))
+
+    nothing = F.struct(F.lit(0).alias("end"), F.lit("").alias("taken"))
+    return F.aggregate(F.regexp_extract_all(mask, F.lit("0*1*"), 0), nothing, add_run)["taken"]
+
+
 def _escaped(text: Column, controls: tuple[str, ...]) -> Column:
     for number, control in enumerate(controls):
         text = F.replace(text, F.lit(control), F.lit(f"{_ESCAPE}{number}"))

@@ -113,3 +113,18 @@ def test_every_conversation_is_read_back_exactly(spark, sample_dir, tmp_path, te
     )
     assert_rows(digests.drop("formatted_chars"), expected)
     assert "Python" not in physical_plan(digests)
+
+
+def test_any_mask_selects_exactly_its_characters(spark):
+    rng, rows = random.Random(5), []
+    for length in (0, 1, 1023, 1024, 1025, 9000):
+        for longest_run in (1, 3, 3000):
+            text = "".join(rng.choices("a0é漢🙂\n\r\x85 ", k=length))
+            runs = (rng.choice("01") * rng.randint(1, longest_run) for _ in text)
+            rows.append((len(rows), text, "".join(runs)[:length]))
+    expected = [
+        (key, "".join(character for character, loss in zip(text, mask) if loss == "1"))
+        for key, text, mask in rows
+    ]
+    table = frame(spark, [*rows, (-1, None, None)], "id long, formatted string, loss_mask string")
+    assert_rows(table.select("id", ChatTemplate().loss_text()), [*expected, (-1, None)])
