@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.jobs.requests import RequestLog
 from tallyhouse.operators import order_lines
+from tallyhouse.operators.joins import KeySieve
 from tallyhouse.operators.order_lines import (
     CHANGES,
     DELETE,
     DELETE_ORDER,
     GET,
     INSERT,
+    PAIR,
     UPDATE,
     OrderChanges,
     OrderTables,
@@ -55,7 +57,8 @@ class OrderBook:
     Each method picks the requests of its types from a batch, skips those seen before, and publishes
     the changed tables together with the request log, so they agree whenever the job is stopped.
     A request is refused as ``late`` if a later one of those types has already changed its lines.
-    Only the ranges of order ids that a batch names are read and rewritten.
+    Only the ranges of order ids that a batch names are read and rewritten, and of those only the
+    orders that it names are joined to it.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
@@ -123,8 +126,7 @@ class OrderBook:
         if pending is None:
             return
         pending, late = self._set_late_aside(pending, types)
-        lines = warehouse.section(LINES, pending)
-        headers = Section(warehouse.read(HEADERS, lines.parts), lines.parts)
+        lines, headers = self._concerned(pending, types)
         changes = operator(OrderTables(lines.rows, headers.rows, self.products()), pending)
 
         outcomes = _as_log_rows(changes.outcomes).unionByName(_as_log_rows(late))
@@ -147,6 +149,17 @@ class OrderBook:
         split_by = {STOCK: Split.by_hash(warehouse.spark, "product_id")}
         warehouse.commit(replace=replace, append=append, marks=marks, split_by=split_by)
 
+    def _concerned(self, pending: DataFrame, types: Sequence[str]) -> tuple[Section, Section]:
+        """The parts of lines and headers that a batch names, with rows it cannot reach set aside."""
+        lines = self.warehouse.section(LINES, pending)
+        headers = Section(self.warehouse.read(HEADERS, lines.parts), lines.parts)
+        if {DELETE_ORDER, GET} & {*types}:
+            orders = KeySieve(pending, ["order_id"])
+            lines, headers = (s.divided(*orders.split(s.rows)) for s in (lines, headers))
+        elif {UPDATE, DELETE} & {*types}:
+            lines = lines.divided(*KeySieve(pending, PAIR).split(lines.rows))
+        return lines, headers
+
     def _set_late_aside(
         self, pending: DataFrame, types: Sequence[str]
     ) -> tuple[DataFrame, DataFrame]:

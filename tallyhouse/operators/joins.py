@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key is hot, and that leave rows without a partner in place."""
 
 from __future__ import annotations
 
@@ -7,8 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.logic import holds
+from tallyhouse.session import stage
+
 BROADCAST_ROWS = 100_000
 
+_SIEVE_WORDS = 2**20
+
+
+class KeySieve:
+    """Tells, without a shuffle, which rows cannot match ``keys`` in the whole-number columns ``on``.
+
+    It is a Bloom filter kept as a table of at most 2**20 words of 64 bits, so it can be broadcast
+    however many keys there are. More keys only let more rows pass in vain. Nulls match each other.
+    """
+
+    def __init__(self, keys: DataFrame, on: Sequence[str]):
+        hashed = f"xxhash64({', '.join(f'CAST(`{key}` AS bigint)' for key in on)})"
+        bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 48, 56))
+        self._word, self._bits = F.expr(f"{hashed} & {_SIEVE_WORDS - 1}"), F.expr(" | ".join(bits))
+        by_word = keys.groupBy(self._word.alias("_sieve_word"))
+        self._words = stage(by_word.agg(F.bit_or(self._bits).alias("_sieve_bits")))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match a key, among them all that do, and the rest."""
+        tested = rows.join(F.broadcast(self._words), self._word == F.col("_sieve_word"), "left")
+        passes = holds(F.col("_sieve_bits").bitwiseAND(self._bits) == self._bits)
+        near, far = (tested.where(p).drop("_sieve_word", "_sieve_bits") for p in (passes, ~passes))
+        return near, far
+
+
+def join_sparse(rows: DataFrame, extras: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join ``extras`` that concern a small share of ``rows``, and shuffle only that share.
+
+    The columns ``on`` are whole numbers. ``rows`` is read twice.
+    """
+    extras = stage(extras)
+    near, far = KeySieve(extras, on).split(rows)
+    return near.join(extras, list(on), "left").unionByName(far, allowMissingColumns=True)
+
 
 def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a narrow table whose rows were counted and are few; otherwise let it shuffle."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import holds, or_zero
 from tallyhouse.functions.numbers import MONEY
-from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.joins import KeySieve, join_summary
 from tallyhouse.operators.slices import with_last_before
 from tallyhouse.operators.stock import ADD, RESIZE, TOUCH, admit_inserts, settle_events
 from tallyhouse.session import checkpoint, run_together, stage
@@ -253,6 +253,8 @@ def _answers(
 ) -> DataFrame:
     """For each lookup, its order's lines as the earlier ``changes`` left them, or ``not_found``."""
     seq, born, values = F.col("seq"), F.col("_born"), [*PAIR, *_PATCHABLE]
+    looked_up = KeySieve(lookups, ["order_id"])
+    changes, lines, added = (looked_up.split(rows)[0] for rows in (changes, lines, added))
     every_line = lines.select(*values, *origin(), F.lit(_LONG_AGO).alias("_born")).union(
         added.select(*values, F.lit("request"), seq, seq)
     )

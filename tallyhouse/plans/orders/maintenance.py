@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import or_zero
 from tallyhouse.jobs.orders import HEADERS, LINES, OrderBook
-from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.joins import join_sparse, join_summary
 from tallyhouse.operators.order_lines import (
     DELETE,
     GET,
@@ -19,6 +19,7 @@ from tallyhouse.operators.order_lines import (
     origin,
 )
 from tallyhouse.operators.sequences import with_running_load
+from tallyhouse.session import stage
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -62,7 +63,7 @@ def update_order_lines(
     book.update(requests)
     applied = book.request_log().where(of_type(UPDATE) & F.col("reason").isNull())
     patches = applied.groupBy(*PAIR).agg(F.count("*").alias("patches"))
-    return _with_stock(join_summary(book.lines(), patches, PAIR, "left"), book).select(
+    return _with_stock(join_sparse(book.lines(), patches, PAIR), book).select(
         "line_id", *_LINE_VALUES, or_zero("patches").alias("patches"), "stock_after"
     )
 
@@ -155,4 +156,4 @@ def _open(
 
 def _with_stock(lines: DataFrame, book: OrderBook) -> DataFrame:
     stock = book.products().select("product_id", F.col("stock_qty").alias("stock_after"))
-    return join_summary(lines, stock, ["product_id"], "left")
+    return join_summary(lines, stage(stock), ["product_id"], "left")

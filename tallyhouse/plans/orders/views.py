@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_literal, during, register_date_formats
+from tallyhouse.functions.logic import holds
 from tallyhouse.jobs import views
 from tallyhouse.jobs.orders import OrderBook
-from tallyhouse.operators.joins import in_range_of
+from tallyhouse.operators.joins import in_range_of, join_sparse
 from tallyhouse.operators.order_lines import origin
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
-_ALL_ORDERS_WITH_YESTERDAYS = """
-    SELECT every_day.*, request_seq, yesterday.line_id IS NOT NULL AS in_yesterday
-    FROM customer_orders every_day
-    LEFT JOIN yesterday_orders yesterday ON yesterday.line_id = every_day.line_id
-    LEFT JOIN order_lines ON order_lines.line_id = every_day.line_id AND request_seq IS NOT NULL"""
+_ALL_ORDERS = "SELECT * FROM customer_orders"
+_INSERTED_LINES = "SELECT line_id, request_seq FROM order_lines WHERE request_seq IS NOT NULL"
 
 
 def customer_orders_view(
@@ -40,15 +38,9 @@ def yesterday_orders_view(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Publish, as ``yesterday_orders``, the rows of ``customer_orders`` of the day before."""
-    yesterday = F.date_sub(day_literal(as_of), 1)
     orders = read_table(spark, data_dir, "order_headers", warehouse_dir)
-    # Lines have no date, so only the span of that day's order ids can narrow their scan. The span
-    # holds for this result alone; the view must also show orders that are still to arrive.
-    near_that_day = in_range_of(
-        orders.where(during("order_date", yesterday, yesterday)), "order_id"
-    )
     view = views.open_view(spark, data_dir, views.YESTERDAY_ORDERS, warehouse_dir, as_of)
-    return view.where(near_that_day)
+    return view.where(_near_day_before(orders, as_of))
 
 
 def live_order_views(
@@ -62,9 +54,17 @@ def live_order_views(
     book = OrderBook(Warehouse.open(spark, warehouse_dir), data_dir)
     views.publish_views(book.warehouse, as_of)
     book.serve(read_table(spark, data_dir, "order_requests"))
-    seen = views.run_sql(
-        spark, data_dir, statement=_ALL_ORDERS_WITH_YESTERDAYS, warehouse_dir=book.warehouse.root
+    orders = views.run_sql(
+        spark, data_dir, statement=_ALL_ORDERS, warehouse_dir=book.warehouse.root
+    )
+    yesterdays = (
+        spark.table(views.YESTERDAY_ORDERS)
+        .where(_near_day_before(book.headers(), as_of))
+        .select("line_id", F.lit(True).alias("in_yesterday"))
     )
+    marks = spark.sql(_INSERTED_LINES).join(yesterdays, "line_id", "full")
+    seen = join_sparse(orders, marks, ["line_id"])
+    seen = seen.withColumn("in_yesterday", holds(F.col("in_yesterday")))
     return seen.select(*origin(), "*").drop("line_id", "request_seq")
 
 
@@ -78,3 +78,10 @@ def order_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         "format_date_us(ship_date) AS ship_date_us",
         "format_date_compact(ship_date) AS ship_date_compact",
     )
+
+
+def _near_day_before(orders: DataFrame, as_of: date) -> Column:
+    # Lines have no date, so only the span of that day's order ids can narrow their scan. The span
+    # holds for one result alone; the view must also show orders that are still to arrive.
+    yesterday = F.date_sub(day_literal(as_of), 1)
+    return in_range_of(orders.where(during("order_date", yesterday, yesterday)), "order_id")

@@ -126,9 +126,15 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     They otherwise fill the executors' disks until the next garbage collection. This suits
     actions whose results are staged, so that their shuffles are never read again.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        yield
+
+
+@contextmanager
+def session_setting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting another value for the enclosed actions."""
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:

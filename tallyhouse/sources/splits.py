@@ -51,14 +51,22 @@ class Split(NamedTuple):
 
 
 class Section(NamedTuple):
-    """The ``rows`` of some ``parts`` of a table; of the whole table if ``parts`` is ``None``."""
+    """The ``rows`` of some ``parts`` of a table; of the whole table if ``parts`` is ``None``.
+
+    ``untouched`` are further rows of those parts, which a change carries over as they were read.
+    """
 
     rows: DataFrame
     parts: frozenset[int] | None = None
+    untouched: DataFrame | None = None
+
+    def divided(self, rows: DataFrame, untouched: DataFrame) -> Section:
+        """The same parts, divided into the ``rows`` that a change concerns and all others."""
+        return Section(rows, self.parts, untouched)
 
     def holding(self, rows: DataFrame) -> Section:
         """The same parts with other rows, to be committed in their place."""
-        return Section(rows, self.parts)
+        return self._replace(rows=rows)
 
     def of_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``."""

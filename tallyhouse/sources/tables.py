@@ -107,7 +107,8 @@ def read_current(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
         rows = warehouse.read(name).select(*rows.columns)
     if name != "products" or STOCK not in warehouse:
         return rows
-    levels = warehouse.read(STOCK).withColumnRenamed("stock_qty", "level")
+    # Grouping shows the planner that a product has one level, so it drops the join if none is read.
+    levels = warehouse.read(STOCK).groupBy("product_id").agg(F.max("stock_qty").alias("level"))
     current = F.coalesce("level", "stock_qty")
     return rows.join(levels, "product_id", "left").withColumn("stock_qty", current).drop("level")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
@@ -91,6 +92,29 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, folder: Path, action) -> int:
+    """How many rows ``action`` writes to shuffles, by an event log that is kept in ``folder``."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark._jsc.sc()
+    plain = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        plain.set(f"spark.eventLog.{option}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    counts = re.findall(r'"Shuffle Records Written":(\d+)', (folder / "events").read_text())
+    return sum(map(int, counts))
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}
