@@ -11,8 +11,9 @@ from tallyhouse.functions.dates import day_literal, during, register_date_format
 from tallyhouse.functions.logic import holds
 from tallyhouse.jobs import views
 from tallyhouse.jobs.orders import OrderBook
-from tallyhouse.operators.joins import in_range_of, join_sparse
+from tallyhouse.operators.joins import in_range_of
 from tallyhouse.operators.order_lines import origin
+from tallyhouse.session import stage
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -57,15 +58,12 @@ def live_order_views(
     orders = views.run_sql(
         spark, data_dir, statement=_ALL_ORDERS, warehouse_dir=book.warehouse.root
     )
-    yesterdays = (
-        spark.table(views.YESTERDAY_ORDERS)
-        .where(_near_day_before(book.headers(), as_of))
-        .select("line_id", F.lit(True).alias("in_yesterday"))
+    yesterdays = spark.table(views.YESTERDAY_ORDERS).where(_near_day_before(book.headers(), as_of))
+    other_days = orders.where(~holds(_on_day_before(as_of)))
+    seen = other_days.withColumn("in_yesterday", F.lit(False)).unionByName(
+        stage(yesterdays).withColumn("in_yesterday", F.lit(True))
     )
-    marks = spark.sql(_INSERTED_LINES).join(yesterdays, "line_id", "full")
-    seen = join_sparse(orders, marks, ["line_id"])
-    seen = seen.withColumn("in_yesterday", holds(F.col("in_yesterday")))
-    return seen.select(*origin(), "*").drop("line_id", "request_seq")
+    return _with_origin(seen, spark.sql(_INSERTED_LINES))
 
 
 def order_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +78,22 @@ def order_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_origin(lines: DataFrame, inserted: DataFrame) -> DataFrame:
+    """Replace ``line_id`` by each line's origin, given the ``request_seq`` of inserted lines."""
+    # The order book numbers inserted lines after all others. A test for that span reaches the scan
+    # beneath a view's joins, so each line passes through them once and only new ones move again.
+    is_new = holds(in_range_of(inserted, "line_id"))
+    new = lines.where(is_new).join(inserted, "line_id", "left")
+    traced = new.unionByName(lines.where(~is_new), allowMissingColumns=True)
+    return traced.select(*origin(), "*").drop("line_id", "request_seq")
+
+
+def _on_day_before(as_of: date) -> Column:
+    yesterday = F.date_sub(day_literal(as_of), 1)
+    return during("order_date", yesterday, yesterday)
+
+
 def _near_day_before(orders: DataFrame, as_of: date) -> Column:
     # Lines have no date, so only the span of that day's order ids can narrow their scan. The span
     # holds for one result alone; the view must also show orders that are still to arrive.
-    yesterday = F.date_sub(day_literal(as_of), 1)
-    return in_range_of(orders.where(during("order_date", yesterday, yesterday)), "order_id")
+    return in_range_of(orders.where(_on_day_before(as_of)), "order_id")

@@ -111,8 +111,12 @@ def shuffled_rows(spark, folder: Path, action) -> int:
     finally:
         context.removeSparkListener(log)
         log.stop()
-    counts = re.findall(r'"Shuffle Records Written":(\d+)', (folder / "events").read_text())
-    return sum(map(int, counts))
+    return task_total(folder, "Shuffle Records Written")
+
+
+def task_total(folder: Path, metric: str) -> int:
+    """The sum of a task metric over the event log that :func:`shuffled_rows` kept in ``folder``."""
+    return sum(map(int, re.findall(rf'"{metric}":(\d+)', (folder / "events").read_text())))
 
 
 @contextmanager

@@ -9,7 +9,14 @@ from tallyhouse.operators import joins
 from tallyhouse.plans import orders
 from tallyhouse.sources.splits import PARTS_SETTING
 from tallyhouse.sources.tables import SCHEMAS
-from tests.support import assert_rows, frame, settings, shuffled_rows, write_tables
+from tests.support import (
+    assert_rows,
+    frame,
+    settings,
+    shuffled_rows,
+    task_total,
+    write_tables,
+)
 
 ORDERS, LINES = 120_000, 240_000
 LONG_AGO, YESTERDAY, TODAY = datetime(2019, 1, 1), datetime(2020, 7, 13), datetime(2020, 7, 14)
@@ -92,6 +99,14 @@ def test_live_views_shuffle_lines_only_to_their_order_and_product(spark, large_s
     assert moved < 2.1 * (LINES + ORDERS)
 
 
+def test_live_views_pass_each_line_through_their_joins_once(spark, large_shop, measured, tmp_path):
+    seen, _ = measured(lambda: orders.live_order_views(spark, large_shop))
+    assert seen.count() == LINES - 1
+    # A line is fetched for its order and its product; an order for its customer, its stored lines
+    # and its new ones. Every further pass would be sorted, and spilled, again.
+    assert task_total(tmp_path / "log", "Total Records Read") < 2.1 * LINES + 3 * ORDERS
+
+
 def test_lookups_do_not_shuffle_orders_that_nobody_looks_up(spark, tables, measured):
     folder = tables(
         order_lines=[(n, 1 if n else 2, 7, 1) for n in range(20_000)],
