@@ -58,7 +58,7 @@ class OrderBook:
     the changed tables together with the request log, so they agree whenever the job is stopped.
     A request is refused as ``late`` if a later one of those types has already changed its lines.
     Only the ranges of order ids that a batch names are read and rewritten, and of those only the
-    orders that it names are joined to it.
+    rows that it may change or look up are joined to it.
     """
 
     def __init__(self, warehouse: Warehouse, data_dir: str):
@@ -127,7 +127,9 @@ class OrderBook:
             return
         pending, late = self._set_late_aside(pending, types)
         lines, headers = self._concerned(pending, types)
-        changes = operator(OrderTables(lines.rows, headers.rows, self.products()), pending)
+        all_lines = warehouse.read(LINES, lines.parts)
+        tables = OrderTables(lines.rows, headers.rows, self.products(), all_lines)
+        changes = operator(tables, pending)
 
         outcomes = _as_log_rows(changes.outcomes).unionByName(_as_log_rows(late))
         replace, append, marks = {}, REQUEST_LOG.entries(outcomes), {}
@@ -150,14 +152,20 @@ class OrderBook:
         warehouse.commit(replace=replace, append=append, marks=marks, split_by=split_by)
 
     def _concerned(self, pending: DataFrame, types: Sequence[str]) -> tuple[Section, Section]:
-        """The parts of lines and headers that a batch names, with rows it cannot reach set aside."""
+        """The parts of lines and headers that a batch names, with rows it cannot alter set aside.
+
+        Inserts and lookups alter no stored row, and only order deletes reach beyond their pair.
+        """
         lines = self.warehouse.section(LINES, pending)
         headers = Section(self.warehouse.read(HEADERS, lines.parts), lines.parts)
-        if {DELETE_ORDER, GET} & {*types}:
-            orders = KeySieve(pending, ["order_id"])
-            lines, headers = (s.divided(*orders.split(s.rows)) for s in (lines, headers))
-        elif {UPDATE, DELETE} & {*types}:
-            lines = lines.divided(*KeySieve(pending, PAIR).split(lines.rows))
+        sieves = []
+        if DELETE_ORDER in types:
+            sieves.append(KeySieve(pending.where(of_type(DELETE_ORDER)), ["order_id"]))
+            headers = headers.divided(*sieves[0].split(headers.rows))
+        if {UPDATE, DELETE} & {*types}:
+            sieves.append(KeySieve(pending.where(of_type(UPDATE, DELETE)), PAIR))
+        if sieves:
+            lines = lines.divided(*sieves[0].split(lines.rows, *sieves[1:]))
         return lines, headers
 
     def _set_late_aside(

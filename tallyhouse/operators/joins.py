@@ -29,12 +29,20 @@ class KeySieve:
         by_word = keys.groupBy(self._word.alias("_sieve_word"))
         self._words = stage(by_word.agg(F.bit_or(self._bits).alias("_sieve_bits")))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may match a key, among them all that do, and the rest."""
-        tested = rows.join(F.broadcast(self._words), self._word == F.col("_sieve_word"), "left")
-        passes = holds(F.col("_sieve_bits").bitwiseAND(self._bits) == self._bits)
-        near, far = (tested.where(p).drop("_sieve_word", "_sieve_bits") for p in (passes, ~passes))
-        return near, far
+    def split(self, rows: DataFrame, *others: KeySieve) -> tuple[DataFrame, DataFrame]:
+        """The rows that may match a key, among them all that do, and the rest.
+
+        The keys of any ``others`` count as well.
+        """
+        tested, passes = rows.withColumn("_passes", F.lit(False)), F.col("_passes")
+        for sieve in (self, *others):
+            has_bits = holds(F.col("_sieve_bits").bitwiseAND(sieve._bits) == sieve._bits)
+            tested = (
+                tested.join(F.broadcast(sieve._words), sieve._word == F.col("_sieve_word"), "left")
+                .withColumn("_passes", passes | has_bits)
+                .drop("_sieve_word", "_sieve_bits")
+            )
+        return tested.where(passes).drop("_passes"), tested.where(~passes).drop("_passes")
 
 
 def join_sparse(rows: DataFrame, extras: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -32,11 +32,14 @@ class OrderTables(NamedTuple):
     """What a batch works on. Lines and headers of orders that it does not name may be left out.
 
     ``products`` has each ``list_price`` and current ``stock_qty``, null if stock is not tracked.
+    Lookups read ``all_lines`` if it is given. ``lines`` then needs only those that the batch may
+    update or delete.
     """
 
     lines: DataFrame
     headers: DataFrame
     products: DataFrame
+    all_lines: DataFrame | None = None
 
 
 class OrderChanges(NamedTuple):
@@ -93,7 +96,7 @@ def insert_lines(tables: OrderTables, requests: DataFrame) -> OrderChanges:
 
 def update_lines(tables: OrderTables, requests: DataFrame) -> OrderChanges:
     """Set each request's non-null values on its lines; stock pays for added units, unchecked."""
-    (lines, _, products), requests = tables, checkpoint(requests)
+    lines, products, requests = tables.lines, tables.products, checkpoint(requests)
     patches = stage(_latest_patches(requests).join(_pair_sizes(lines, requests, PAIR), PAIR))
     added_units = F.col("stored_lines") * F.col("_new_qty") - F.col("stored_units")
     matches = patches.select(*PAIR, F.col("stored_lines").alias("lines_affected"))
@@ -118,7 +121,7 @@ def delete_lines(tables: OrderTables, requests: DataFrame) -> OrderChanges:
 
 def delete_orders(tables: OrderTables, requests: DataFrame) -> OrderChanges:
     """Remove each requested order with all its lines. Lines without a header are left alone."""
-    (lines, headers, _), requests = tables, checkpoint(requests)
+    lines, headers, requests = tables.lines, tables.headers, checkpoint(requests)
     firsts = requests.groupBy("order_id").agg(F.min("seq").alias("seq"))
     deleted = stage(firsts.join(headers.select("order_id"), "order_id"))
     sizes = lines.join(deleted, "order_id").groupBy("seq").agg(F.count("*").alias("_lines"))
@@ -151,7 +154,7 @@ def replay_requests(tables: OrderTables, requests: DataFrame, serve: bool = Fals
     the last delete that covers it, and takes the last value that a later update gave each column.
     To ``serve`` the log is also to answer its lookups and to delete the headers of deleted orders.
     """
-    lines, headers, products = tables
+    lines, headers, products, all_lines = tables
     names_nothing = (F.col("order_id").isNull() & ~of_type(GET)) | (
         F.col("product_id").isNull() & ~of_type(DELETE_ORDER, GET)
     )
@@ -197,7 +200,7 @@ def replay_requests(tables: OrderTables, requests: DataFrame, serve: bool = Fals
     return changes._replace(
         outcomes=changes.outcomes.unionByName(answered, allowMissingColumns=True),
         headers=headers.join(order_deletes.select("order_id"), "order_id", "left_anti"),
-        answers=_answers(lookups, valid, lines, added),
+        answers=_answers(lookups, valid, lines if all_lines is None else all_lines, added),
     )
 
 

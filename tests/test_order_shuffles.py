@@ -12,6 +12,7 @@ from tallyhouse.sources.tables import SCHEMAS
 from tests.support import (
     assert_rows,
     frame,
+    reopened,
     settings,
     shuffled_rows,
     task_total,
@@ -118,6 +119,30 @@ def test_lookups_do_not_shuffle_orders_that_nobody_looks_up(spark, tables, measu
     assert moved < 3.1 * 20_000
 
 
+def test_serving_leaves_the_other_lines_of_an_edited_order_in_place(
+    spark, tables, warehouse, measured
+):
+    folder = tables(
+        products=[{"product_id": 7, "list_price": 3, "stock_qty": 10}],
+        order_lines=[(n, 1 if n > 1 else 2, n, 1) for n in range(60_000)],
+        order_requests=[
+            (1, TODAY, "insert", 1, 7, 2),
+            (2, TODAY, "update", 1, 7, 4),
+            (3, TODAY, "delete", 1, 8),
+            (4, TODAY, "update", 2, 1, 5),
+            (5, TODAY, "get", 2),
+        ],
+    )
+    answers, moved = measured(
+        lambda: orders.live_order_lookups(spark, folder, warehouse_dir=warehouse.root)
+    )
+    assert_rows(answers.select("seq", "origin_id", "qty"), [(5, 0, 1), (5, 1, 5)])
+    book = OrderBook(reopened(warehouse), folder)
+    assert_rows(book.lines().groupBy("qty").count(), [(1, 59_997), (4, 2), (5, 1)])
+    assert_rows(book.products().select("stock_qty"), [(3,)])
+    assert moved < 600
+
+
 def test_updates_shuffle_unpatched_lines_only_to_their_stock(spark, large_shop, measured):
     lines, moved = measured(lambda: orders.update_order_lines(spark, large_shop))
     assert_rows(
