@@ -97,7 +97,7 @@ def insert_lines(tables: OrderTables, requests: DataFrame) -> OrderChanges:
 def update_lines(tables: OrderTables, requests: DataFrame) -> OrderChanges:
     """Set each request's non-null values on its lines; stock pays for added units, unchecked."""
     lines, products, requests = tables.lines, tables.products, checkpoint(requests)
-    patches = stage(_latest_patches(requests).join(_pair_sizes(lines, requests, PAIR), PAIR))
+    patches = stage(_latest_patches(requests).join(_pair_sizes(lines), PAIR))
     added_units = F.col("stored_lines") * F.col("_new_qty") - F.col("stored_units")
     matches = patches.select(*PAIR, F.col("stored_lines").alias("lines_affected"))
     return OrderChanges(
@@ -111,7 +111,7 @@ def delete_lines(tables: OrderTables, requests: DataFrame) -> OrderChanges:
     """Remove the lines of each requested pair. Only the first request for a pair finds any."""
     lines, requests = tables.lines, checkpoint(requests)
     firsts = requests.groupBy(*PAIR).agg(F.min("seq").alias("seq"))
-    deleted = stage(firsts.join(_pair_sizes(lines, requests, PAIR), PAIR))
+    deleted = stage(firsts.join(_pair_sizes(lines), PAIR))
     matches = deleted.select("seq", F.col("stored_lines").alias("lines_affected"))
     return OrderChanges(
         outcomes=_refuse_unmatched(requests.join(matches, "seq", "left"), "no_such_line"),
@@ -164,7 +164,7 @@ def replay_requests(tables: OrderTables, requests: DataFrame, serve: bool = Fals
         )
     )
     valid = checked.where(F.col("reason").isNull() & of_type(*CHANGES))
-    stored = stage(_pair_sizes(lines, valid.where(~of_type(INSERT)), on=["order_id"]))
+    stored = stage(_pair_sizes(lines))
     # Invalid requests are walked too, touching no line, to learn the stock at their moment.
     is_tracked = F.col("stock_qty").isNotNull()
     no_lines = {"action": TOUCH, "line_set": "", "stored_lines": 0, "stored_units": 0}
@@ -310,12 +310,10 @@ def _line_events(requests: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _pair_sizes(lines: DataFrame, requests: DataFrame, on: list[str]) -> DataFrame:
-    """The number of lines and units stored for each pair that matches a request ``on`` columns."""
-    return (
-        join_summary(lines, requests.select(*on).distinct(), on, "left_semi")
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("stored_lines"), F.sum("qty").alias("stored_units"))
+def _pair_sizes(lines: DataFrame) -> DataFrame:
+    """The number of lines and units stored for each pair, summed before anything is shuffled."""
+    return lines.groupBy(*PAIR).agg(
+        F.count("*").alias("stored_lines"), F.sum("qty").alias("stored_units")
     )
 
 

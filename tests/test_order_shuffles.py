@@ -150,3 +150,20 @@ def test_updates_shuffle_unpatched_lines_only_to_their_stock(spark, large_shop,
         [(0, 1, 0, 10, ORDERS), (1, 1, 0, 6, ORDERS - 2), (1, 4, 1, 6, 1), (1, 2, 1, 6, 1)],
     )
     assert moved < 1.1 * LINES
+
+
+def test_updates_count_their_lines_without_shuffling_them(spark, tables, warehouse, measured):
+    folder = tables(
+        products=[{"product_id": 7, "stock_qty": 10}],
+        order_lines=[(n, 1, 7, 1) for n in range(20_000)],
+    )
+
+    def update():
+        book = OrderBook(warehouse, folder)
+        book.update(frame(spark, [(1, TODAY, "update", 1, 7, 2)], SCHEMAS["order_requests"]))
+        return book.products().select("stock_qty")
+
+    stock, moved = measured(update)
+    assert_rows(stock, [(10 - 20_000,)])
+    # Once to be patched and once to be written.
+    assert moved < 2.1 * 20_000
